@@ -42,6 +42,7 @@ _COMMIT = T.StructType(
         T.StructField("widths_json", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("meta_json", T.StringType()),
     ]
 )
 
@@ -60,6 +61,7 @@ class TableState:
     schema: T.StructType
     widths: dict
     paths: tuple
+    meta: dict
 
 
 def _has(schema: T.StructType, name: str) -> bool:
@@ -101,7 +103,11 @@ class TableStore:
                 paths = paths + list(c.paths)
             schema = T.StructType.fromJson(json.loads(c.schema_json))
             widths = json.loads(c.widths_json or "{}")
-        return TableState(commits[-1].seq, schema, widths, tuple(paths))
+        return TableState(commits[-1].seq, schema, widths, tuple(paths), json.loads(commits[-1].meta_json or "{}"))
+
+    def commit_metas(self, name: str) -> list[dict]:
+        """The metadata of every commit of ``name``, oldest first."""
+        return [json.loads(c.meta_json or "{}") for c in self._commits(name)]
 
     def read(self, name: str) -> DataFrame:
         """The current version of ``name`` with its current schema."""
@@ -115,9 +121,10 @@ class TableStore:
         return df
 
     # -- writing -------------------------------------------------------------
-    def _commit(self, name: str, seq: int, op: str, paths: list[str], schema: T.StructType, widths: dict, rows: int | None):
+    def _commit(self, name: str, seq: int, op: str, paths: list[str], schema: T.StructType, widths: dict,
+                rows: int | None, meta: dict | None = None):
         record = (seq, op, paths, json.dumps(schema.jsonValue()), json.dumps(widths), rows,
-                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), json.dumps(meta or {}))
         target = f"{self._dir(name)}/_commits/{seq:010d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.json(target)
 
@@ -146,12 +153,16 @@ class TableStore:
         self._commit(name, 1, "create", [path], schema, widths or {}, None)
         return self.read(name)
 
-    def publish(self, name: str, df: DataFrame, widths: dict | None = None, verify_rows: bool = False) -> DataFrame:
+    def publish(
+        self, name: str, df: DataFrame, widths: dict | None = None, verify_rows: bool = False, meta: dict | None = None
+    ) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and make it visible.
 
         The data is written to a fresh folder first; only a complete write is
         recorded.  With ``verify_rows`` the written row count is compared with
-        the source's before the version is recorded.
+        the source's before the version is recorded.  ``meta`` (for instance a
+        watermark or a stream batch id) is recorded in the same commit, so it
+        becomes visible together with the data.
         """
         seq = self._next_seq(name)
         if widths is None and seq > 1:
@@ -164,10 +175,10 @@ class TableStore:
             expected = df.count()
             if rows != expected:
                 raise RuntimeError(f"copy of {name} has {rows} rows, source {expected}; not published")
-        self._commit(name, seq, "publish", [path], df.schema, widths or {}, rows)
+        self._commit(name, seq, "publish", [path], df.schema, widths or {}, rows, meta)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
         """Append ``df`` as one segment; returns the appended rows as stored."""
         st = self.state(name)
         names = [f.name for f in st.schema.fields]
@@ -176,7 +187,7 @@ class TableStore:
         aligned = df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, st.schema.fields)])
         seq = st.version + 1
         path = self._write(name, aligned, "segment", seq)
-        self._commit(name, seq, "append", [path], st.schema, st.widths, None)
+        self._commit(name, seq, "append", [path], st.schema, st.widths, None, meta)
         return self.spark.read.schema(st.schema).parquet(path)
 
     # -- schema changes --------------------------------------------------------

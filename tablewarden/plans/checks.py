@@ -98,7 +98,7 @@ def analyze_sql(spark: SparkSession, text: str) -> SqlAnalysis:
     """Parse and resolve a rule's query without running it."""
     try:
         return SqlAnalysis(text, spark.sql(wrap_as_subquery(text)), None)
-    except Exception as err:  # noqa: BLE001 - every failure is a rule outcome
+    except Exception as err:  # every failure is a rule outcome
         return SqlAnalysis(text, None, condition_of(err))
 
 
@@ -155,7 +155,7 @@ def null_rule_outcomes(spark: SparkSession, rules: DataFrame, tables: dict[str,
             try:
                 df.select(F.col("`" + r.column_name.replace("`", "``") + "`"))
                 condition = "UNRESOLVED_COLUMN"
-            except Exception as err:  # noqa: BLE001 - the failure is the outcome
+            except Exception as err:  # the failure is the outcome
                 condition = condition_of(err)
             outcomes.append((r.rule_id, None, condition))
             continue
@@ -204,11 +204,11 @@ def count_sql_texts(spark: SparkSession, analyses: list[SqlAnalysis]) -> dict[st
     try:
         for row in reduce(DataFrame.unionByName, counted).collect():
             results[ok[row.i].text] = (row.n, None)
-    except Exception:  # noqa: BLE001 - fall back to isolating the failing text
+    except Exception:  # fall back to isolating the failing text
         for i, a in enumerate(ok):
             try:
                 results[a.text] = (counted[i].first().n, None)
-            except Exception as err:  # noqa: BLE001 - the failure is the outcome
+            except Exception as err:  # the failure is the outcome
                 results[a.text] = (None, condition_of(err))
     return results
 
