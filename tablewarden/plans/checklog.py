@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewarden.functions.notes import parse_notes, rule_id_of
 from tablewarden.functions.text import byte_length, lower_trim, upper_trim
@@ -274,7 +275,7 @@ def write_archive(log: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    schema = CHECK_STATUS.add("env", "string").add("month", "string")
+    schema = T.StructType(CHECK_STATUS.fields + [T.StructField("env", T.StringType()), T.StructField("month", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
 

@@ -42,7 +42,9 @@ def warehouse_link(location: str, name: str = "warehouse") -> Link:
 def _declared(table: str, schema: T.StructType | None) -> T.StructType | None:
     if schema is not None:
         return schema
-    return DECLARED.get(table.lower())
+    declared = DECLARED.get(table.lower())
+    # A copy, so that a caller extending the schema cannot change the declaration.
+    return None if declared is None else T.StructType.fromJson(declared.jsonValue())
 
 
 def scan_linked(
