@@ -10,6 +10,8 @@ many changes costs one row on the join's build side, and the target side
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,8 @@ class DuplicateChangeError(ValueError):
 
 def assert_unique_keys(changes: DataFrame, keys: list[str]) -> None:
     """Fail when a key of ``changes`` is NULL or appears twice (runs one small job)."""
-    bad = (
-        changes.groupBy(*keys).count().where((F.col("count") > 1) | F.greatest(*[F.col(k).isNull() for k in keys]))
-        .limit(5).collect()
-    )
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    bad = changes.groupBy(*keys).count().where((F.col("count") > 1) | any_null).limit(5).collect()
     if bad:
         raise DuplicateChangeError(f"change set has duplicate or NULL keys: {[tuple(b) for b in bad]}")
 
