@@ -24,6 +24,7 @@ stops the others.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -141,7 +142,8 @@ def null_rule_outcomes(spark: SparkSession, rules: DataFrame, tables: dict[str,
     wanted = rules.where(F.col("check_type") == "NOT_NULL").select("rule_id", "table_name", "column_name").collect()
     by_lower = {name.lower(): df for name, df in tables.items()}
     outcomes: list[tuple] = []
-    needed: dict[str, dict[str, list[int]]] = {}
+    valid: list[tuple] = []
+    needed: dict[str, set[str]] = {}
     for r in wanted:
         if not r.table_name or not r.column_name:
             outcomes.append((r.rule_id, None, "INVALID_RULE"))
@@ -159,24 +161,28 @@ def null_rule_outcomes(spark: SparkSession, rules: DataFrame, tables: dict[str,
                 condition = condition_of(err)
             outcomes.append((r.rule_id, None, condition))
             continue
-        needed.setdefault(r.table_name.lower(), {}).setdefault(field.name, []).append(r.rule_id)
+        valid.append((r.rule_id, r.table_name.lower(), field.name))
+        needed.setdefault(r.table_name.lower(), set()).add(field.name)
     frames = [_outcome_frame(spark, outcomes)]
+    counts = []
     for table, columns in needed.items():
         df = by_lower[table]
         types = {f.name: f.dataType for f in df.schema.fields}
         names = sorted(columns)
-        counts = df.agg(
-            *[F.count_if(is_missing(F.col(c), text=isinstance(types[c], T.StringType))).alias(f"c{i}")
+        per_column = df.agg(
+            *[F.count_if(is_missing(F.col(f"`{c}`"), text=isinstance(types[c], T.StringType))).alias(f"c{i}")
               for i, c in enumerate(names)]
         )
-        pairs = [(rid, i) for i, c in enumerate(names) for rid in columns[c]]
-        stacked = counts.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(rid).cast("bigint").alias("rule_id"), F.col(f"c{i}").alias("violations"))
-                          for rid, i in pairs])
-            ).alias("o")
-        ).select("o.rule_id", "o.violations", F.lit(None).cast("string").alias("condition"))
-        frames.append(stacked)
+        stacked = per_column.unpivot([], [f"c{i}" for i in range(len(names))], "_slot", "violations")
+        slots = spark.createDataFrame([(f"c{i}", c) for i, c in enumerate(names)], "_slot string, column_key string")
+        counts.append(stacked.join(F.broadcast(slots), "_slot").select(F.lit(table).alias("table_key"), "column_key", "violations"))
+    if valid:
+        keyed = spark.createDataFrame(valid, "rule_id bigint, table_key string, column_key string")
+        all_counts = reduce(DataFrame.unionByName, counts)
+        frames.append(
+            keyed.join(F.broadcast(all_counts), ["table_key", "column_key"])
+            .select("rule_id", "violations", F.lit(None).cast("string").alias("condition"))
+        )
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -222,7 +228,10 @@ def sql_rule_outcomes(spark: SparkSession, rules: DataFrame) -> DataFrame:
     wanted = rules.where(F.col("check_type") == "SQL").select("rule_id", "sql_code").collect()
     texts = {r.rule_id: rule_sql_text(r.sql_code) for r in wanted}
     distinct = sorted({t for t in texts.values() if t is not None})
-    results = count_sql_texts(spark, [analyze_sql(spark, t) for t in distinct])
+    # Analysis runs on the driver only; the texts are analysed concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        analyses = list(pool.map(lambda t: analyze_sql(spark, t), distinct))
+    results = count_sql_texts(spark, analyses)
     outcomes = []
     for rid, text in texts.items():
         if text is None:
