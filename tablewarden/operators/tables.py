@@ -223,3 +223,24 @@ class TableStore:
         renamed = df.select(*[df[c].alias(new) if c == actual else df[c] for c in df.columns])
         widths = {(new if k == actual else k): v for k, v in st.widths.items()}
         return self.publish(name, renamed, widths=widths)
+
+
+# -- the table operations as functions of a table folder ------------------------------------------
+def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str, widths: dict | None = None) -> DataFrame:
+    """An empty typed table ``name`` under ``path``; fails when the name exists."""
+    return TableStore(spark, path).create_table(name, schema, widths)
+
+
+def publish_table(df: DataFrame, name: str, path: str, widths: dict | None = None) -> DataFrame:
+    """Make ``df`` the visible contents of ``name`` under ``path`` once fully written."""
+    return TableStore(df.sparkSession, path).publish(name, df, widths=widths)
+
+
+def add_column(spark: SparkSession, name: str, column: str, dtype: T.DataType, path: str, width: int | None = None) -> DataFrame:
+    """Append a nullable column to ``name``; existing rows read NULL."""
+    return TableStore(spark, path).add_column(name, column, dtype, width)
+
+
+def rename_column(spark: SparkSession, name: str, old: str, new: str, path: str) -> DataFrame:
+    """Rename a column of ``name`` keeping its values, type, width and position."""
+    return TableStore(spark, path).rename_column(name, old, new)

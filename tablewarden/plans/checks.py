@@ -295,6 +295,11 @@ def append_run(store: TableStore, log_name: str, rows: DataFrame) -> DataFrame:
     return store.append(log_name, accepted)
 
 
+def append_status(results: DataFrame, store: TableStore, name: str = "check_status") -> DataFrame:
+    """Conform check results and append them to the log ``name``; nothing is written if any row is rejected."""
+    return append_run(store, name, results.select(*LOG_COLUMNS))
+
+
 def execute_run(
     spark: SparkSession, root: str, store: TableStore, log_name: str, environment: str, at, rules: DataFrame | None = None
 ) -> DataFrame:

@@ -15,6 +15,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     * Adaptive query execution with skew-join splitting and partition
       coalescing, so that hot keys (a contract holding a tenth of all
       receipts) are split at run time.
+    * The RocksDB state store, so that streaming state (one row per report
+      run or hour window) lives on disk rather than in executor memory.
     """
     return (
         SparkSession.builder.master(master)
@@ -27,6 +29,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

@@ -69,3 +69,15 @@ def test_appending_twice_doubles_every_row(spark, scratch):
     store.append("log", _rules(spark))
     store.append("log", _rules(spark))
     assert store.read("log").groupBy("rule_id").count().where("count = 2").count() == 2
+
+
+def test_table_functions_create_publish_add_and_rename(spark, scratch):
+    from tablewarden.operators.tables import add_column, create_table, publish_table, rename_column
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    assert create_table(spark, "t", schema, scratch).count() == 0
+    with pytest.raises(TableExistsError):
+        create_table(spark, "t", schema, scratch)
+    publish_table(spark.createDataFrame([(1, "a")], schema), "t", scratch)
+    assert add_column(spark, "t", "SQL", T.StringType(), scratch, width=500).columns == ["id", "v", "SQL"]
+    assert rename_column(spark, "t", "SQL", "sql_code", scratch).first().asDict() == {"id": 1, "v": "a", "sql_code": None}
