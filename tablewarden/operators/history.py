@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.ordered import sequence_within_key
+
 
 def versions_from_events(
     events: DataFrame, key: str, order: list[str], opens_version: str, ts: str, value_columns: list[str]
@@ -13,14 +15,17 @@ def versions_from_events(
 
     ``events`` are the ordered events of each key (an initial state and its
     changes).  Every event ends the open version at its ``ts``; the events
-    where ``opens_version`` is true open a new one.  Returns one row per
+    where ``opens_version`` is true open a new one.  The numbering is
+    skew-safe (see :func:`sequence_within_key`): a key with a third of all
+    events is spread over several tasks.  Returns one row per
     opened version with ``version`` (1, 2, ...), ``valid_from`` and
     ``valid_to`` (NULL while open).
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    with_next = events.withColumn("valid_to", F.lead(ts).over(w))
-    opened = with_next.where(F.col(opens_version))
-    v = Window.partitionBy(key).orderBy(*order)
-    return opened.withColumn("version", F.row_number().over(v).cast("int")).select(
-        key, "version", *value_columns, F.col(ts).alias("valid_from"), "valid_to"
+    seq = sequence_within_key(
+        events.withColumn("_open_n", F.col(opens_version).cast("int")), [key], order, lead=[ts], running=["_open_n"]
+    )
+    opened = seq.where(F.col(opens_version))
+    return opened.select(
+        key, F.col("_run__open_n").cast("int").alias("version"), *value_columns,
+        F.col(ts).alias("valid_from"), F.col(f"_lead_{ts}").alias("valid_to"),
     )

@@ -10,7 +10,7 @@ of runs of one rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from tablewarden.functions.text import byte_length, lower_trim, upper_trim
 from tablewarden.functions.times import floor_to_second
 from tablewarden.operators.conform import conform_runs, mark_fitting
 from tablewarden.operators.dedup import distinct_rows, latest_per_key
+from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.checks import at_literal
 from tablewarden.plans.common import new_store, read
 from tablewarden.sources.schemas import CHECK_STATUS, WIDTHS
@@ -101,30 +102,27 @@ FROM (SELECT DISTINCT * FROM check_status) GROUP BY 1, 2, 3
 
 
 def fail_streaks(log: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive FAIL results of each check (gaps and islands)."""
+    """Maximal runs of consecutive FAIL results of each check (gaps and islands).
+
+    Positions and running failure counts come from
+    :func:`sequence_within_key`, so a check with very many runs is spread
+    over several tasks.
+    """
     rows = with_rule_id(distinct_rows(log)).where(F.col("rule_id").isNotNull())
-    rows = rows.withColumn("_fail", F.coalesce(upper_trim("check_result") == "FAIL", F.lit(False)))
-    check = Window.partitionBy("db_environment", "rule_id")
-    ordered = check.orderBy("checking_time", "check_result", "error_notes", "table_name", "check_type")
-    rows = (
-        rows.withColumn("_pos", F.row_number().over(ordered))
-        .withColumn("_fails_before", F.sum(F.col("_fail").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    )
+    rows = rows.withColumn("_fail", F.coalesce(upper_trim("check_result") == "FAIL", F.lit(False)).cast("int"))
+    order = ["checking_time", "check_result", "error_notes", "table_name", "check_type"]
+    seq = sequence_within_key(rows, ["db_environment", "rule_id"], order, running=["_fail"])
     # Within a streak, position minus the running count of failures is constant.
-    streaks = (
-        rows.where("_fail")
-        .groupBy("db_environment", "rule_id", (F.col("_pos") - F.col("_fails_before")).alias("_island"))
+    return (
+        seq.where(F.col("_fail") == 1)
+        .groupBy("db_environment", "rule_id", (F.col("_pos") - F.col("_run__fail")).alias("_island"))
         .agg(
             F.min("checking_time").alias("streak_start"),
             F.max("checking_time").alias("streak_end"),
             F.count(F.lit(1)).alias("runs"),
-            F.max(F.col("_pos")).alias("_end_pos"),
+            F.max(F.col("_pos") == F.col("_rows")).alias("open"),
         )
-    )
-    last_pos = rows.groupBy("db_environment", "rule_id").agg(F.max("_pos").alias("_max_pos"))
-    return streaks.join(last_pos, ["db_environment", "rule_id"]).select(
-        "db_environment", "rule_id", "streak_start", "streak_end", "runs",
-        (F.col("_end_pos") == F.col("_max_pos")).alias("open"),
+        .drop("_island")
     )
 
 
@@ -139,10 +137,10 @@ def flapping(log: DataFrame, min_runs: int = 10, min_flip_rate: float = 0.3) ->
         .where(F.col("rule_id").isNotNull() & F.col("check_result").isNotNull())
         .withColumn("_r", upper_trim("check_result"))
     )
-    ordered = Window.partitionBy("db_environment", "rule_id").orderBy("checking_time", "_r", "error_notes", "table_name", "check_type")
-    rows = rows.withColumn("_changed", (F.lag("_r").over(ordered) != F.col("_r")).cast("int"))
-    stats = rows.groupBy("db_environment", "rule_id").agg(
-        F.count(F.lit(1)).alias("runs"), F.coalesce(F.sum("_changed"), F.lit(0)).cast("bigint").alias("changes")
+    order = ["checking_time", "_r", "error_notes", "table_name", "check_type"]
+    seq = sequence_within_key(rows, ["db_environment", "rule_id"], order, lag=["_r"])
+    stats = seq.groupBy("db_environment", "rule_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("_lag__r") != F.col("_r")).alias("changes")
     )
     stats = stats.withColumn("flip_rate", F.col("changes") / (F.col("runs") - 1))
     return stats.where((F.col("runs") >= min_runs) & (F.col("flip_rate") >= min_flip_rate))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import is_missing, strip_white
-from tablewarden.functions.times import month_start, seconds_between, whole_days_between
+from tablewarden.functions.times import month_start, whole_days_between
 from tablewarden.operators.dedup import latest_per_key
 from tablewarden.plans.common import new_store, read
 from tablewarden.sources.schemas import RECEIPT_BASE

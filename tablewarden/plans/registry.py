@@ -20,7 +20,7 @@ from tablewarden.operators.history import versions_from_events
 from tablewarden.operators.tables import TableStore
 from tablewarden.plans.checks import analyze_sql, rule_sql_text, wrap_as_subquery
 from tablewarden.plans.common import new_store, read, register_checked_tables
-from tablewarden.sources.schemas import CHECK_RULES, CHECKED_TABLES, WIDTHS
+from tablewarden.sources.schemas import WIDTHS
 
 RULE_FIELDS = ["table_name", "check_type", "column_name", "sql_code"]
 _ORDER = ["changed_at", "change_id"]

@@ -11,11 +11,12 @@ window over the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import upper_trim
 from tablewarden.functions.times import seconds_between
+from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.common import new_store, read
 
 
@@ -197,8 +198,8 @@ def row_count_drops(events: DataFrame, ratio: float = 0.5) -> DataFrame:
         "run_id", F.col("success.code").alias("report_code"), upper_trim(F.col("success.env")).alias("db_environment"),
         F.col("success.t").alias("_t"), F.col("success.rows").alias("rows_loaded"),
     )
-    w = Window.partitionBy("report_code", "db_environment").orderBy("_t", "run_id")
-    s = s.withColumn("previous_run_id", F.lag("run_id").over(w)).withColumn("previous_rows_loaded", F.lag("rows_loaded").over(w))
+    s = sequence_within_key(s, ["report_code", "db_environment"], ["_t", "run_id"], lag=["run_id", "rows_loaded"])
+    s = s.withColumnRenamed("_lag_run_id", "previous_run_id").withColumnRenamed("_lag_rows_loaded", "previous_rows_loaded")
     return s.where(
         F.col("rows_loaded").isNotNull() & (F.col("previous_rows_loaded") > 0)
         & (F.col("rows_loaded") < F.lit(ratio) * F.col("previous_rows_loaded"))

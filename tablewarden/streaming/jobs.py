@@ -14,7 +14,6 @@ from tablewarden.operators.conform import mark_fitting, width_flags
 from tablewarden.operators.dedup import distinct_rows, latest_per_key
 from tablewarden.operators.tables import TableStore
 from tablewarden.plans.common import new_store, read
-from tablewarden.session import work_root
 from tablewarden.sources.links import stream_linked, warehouse_link
 from tablewarden.sources.schemas import CHECK_STATUS, MANAGE_CONTRACT, WIDTHS
 
