@@ -7,8 +7,9 @@
   from it; contracts with few receipts fall back to their department.
 * ``contract_duplicate_matching`` learns to recognise one agreement entered
   twice with typos.  Candidate pairs come from sorted neighbourhoods (each
-  contract is compared with its next few neighbours in several orderings, so
-  the number of pairs is linear in the table, never all pairs of a group);
+  contract is compared with its next few neighbours in two global
+  orderings, so the number of pairs is linear in the table, never all pairs
+  of a group);
   exact duplicates are found separately and exactly by
   ``contract_duplicate_clusters``.  A logistic regression is trained on
   pairs Spark derives from the table: each contract against a copy of
@@ -20,9 +21,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.common import read
 
 ROBUST = 1.4826
@@ -83,23 +85,22 @@ def matching_keys(contracts: DataFrame) -> DataFrame:
 def neighbour_pairs(keys: DataFrame, width: int = 4) -> DataFrame:
     """Candidate pairs ``(a < b)``: each contract and its next ``width`` neighbours per ordering.
 
-    Orderings: by number (blocked by its last two characters, which spreads
-    the common prefixes) and by name then day (blocked by the name's first
-    two letters).
+    Orderings: by normalised number, and by name then signing day.  Global
+    positions come from :func:`sequence_within_key` (range partitions, no
+    single task per block); neighbours are an equi-join on position offsets,
+    so every contract has at most ``2 * width`` candidates per ordering.
     """
-    orders = [
-        (F.substring(F.reverse(F.coalesce("num", F.lit(""))), 1, 2), [F.col("num"), F.col("contract_id")]),
-        (F.substring(F.coalesce("name", F.lit("")), 1, 2), [F.col("name"), F.col("day"), F.col("contract_id")]),
-    ]
+    orders = [["num", "contract_id"], ["name", "day", "contract_id"]]
     pairs = []
-    for block, order in orders:
-        w = Window.partitionBy(block).orderBy(*order)
-        with_next = keys.select("contract_id", *[F.lead("contract_id", k).over(w).alias(f"n{k}") for k in range(1, width + 1)])
-        for k in range(1, width + 1):
-            p = with_next.where(F.col(f"n{k}").isNotNull()).select(
-                F.least("contract_id", f"n{k}").alias("a"), F.greatest("contract_id", f"n{k}").alias("b")
-            )
-            pairs.append(p)
+    for order in orders:
+        positioned = sequence_within_key(keys.select(*dict.fromkeys(["contract_id", *order])), [], order).select("contract_id", "_pos")
+        ahead = positioned.select(
+            F.col("contract_id").alias("other"),
+            F.explode(F.array(*[F.col("_pos") - k for k in range(1, width + 1)])).alias("_pos"),
+        )
+        pairs.append(positioned.join(ahead, "_pos").select(
+            F.least("contract_id", "other").alias("a"), F.greatest("contract_id", "other").alias("b")
+        ))
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 

@@ -55,3 +55,22 @@ def test_matcher_is_accurate_on_held_out_pairs(spark):
     matches, accuracy = match_duplicates(read(spark, f"{DATA}/sf0.001", "manage_contract"))
     assert accuracy > 0.9
     assert matches.where("contract_id_a >= contract_id_b").count() == 0
+
+
+def test_neighbour_pairs_are_the_next_positions_in_each_ordering(spark):
+    import datetime as dt
+
+    from tablewarden.plans.learned import neighbour_pairs
+
+    d = dt.date(2024, 1, 1)
+    rows = [(i, f"N{i % 7:03d}", f"name{i % 5}", 1.0, d) for i in range(1, 30)] + [(99, None, None, None, None)]
+    keys = spark.createDataFrame(rows, "contract_id bigint, num string, name string, amt double, day date")
+    got = {tuple(r) for r in neighbour_pairs(keys, width=2).collect()}
+    expected = set()
+    for order in (lambda r: (r[1] is not None, r[1] or "", r[0]), lambda r: (r[2] is not None, r[2] or "", r[4] or d, r[0])):
+        ids = [r[0] for r in sorted(rows, key=order)]
+        for i in range(len(ids)):
+            for k in (1, 2):
+                if i + k < len(ids):
+                    expected.add((min(ids[i], ids[i + k]), max(ids[i], ids[i + k])))
+    assert got == expected
