@@ -130,6 +130,24 @@ def check_fail_streaks(spark: SparkSession, root: str) -> DataFrame:
     return fail_streaks(read(spark, root, "check_status"))
 
 
+CHECK_FAIL_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM check_status),
+k AS (SELECT *, TRY_CAST(regexp_extract(error_notes, '^rule ([0-9]+):', 1) AS BIGINT) AS rule_id,
+             coalesce(upper(trim(check_result)) = 'FAIL', false) AS f FROM d),
+s AS (SELECT *,
+        row_number() OVER (PARTITION BY db_environment, rule_id ORDER BY checking_time, check_result NULLS FIRST,
+                           error_notes NULLS FIRST, table_name NULLS FIRST, check_type NULLS FIRST) AS pos,
+        sum(CASE WHEN f THEN 1 ELSE 0 END) OVER (PARTITION BY db_environment, rule_id ORDER BY checking_time,
+                           check_result NULLS FIRST, error_notes NULLS FIRST, table_name NULLS FIRST, check_type NULLS FIRST
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fails,
+        count(*) OVER (PARTITION BY db_environment, rule_id) AS n
+      FROM k WHERE rule_id IS NOT NULL)
+SELECT db_environment, rule_id, min(checking_time) AS streak_start, max(checking_time) AS streak_end,
+       count(*) AS runs, max(pos) = max(n) AS open
+FROM s WHERE f GROUP BY db_environment, rule_id, pos - fails
+"""
+
+
 def flapping(log: DataFrame, min_runs: int = 10, min_flip_rate: float = 0.3) -> DataFrame:
     """Checks whose normalized result changes between consecutive runs too often."""
     rows = (
@@ -142,7 +160,7 @@ def flapping(log: DataFrame, min_runs: int = 10, min_flip_rate: float = 0.3) ->
     stats = seq.groupBy("db_environment", "rule_id").agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(F.col("_lag__r") != F.col("_r")).alias("changes")
     )
-    stats = stats.withColumn("flip_rate", F.col("changes") / (F.col("runs") - 1))
+    stats = stats.withColumn("flip_rate", F.when(F.col("runs") > 1, F.col("changes") / (F.col("runs") - 1)))
     return stats.where((F.col("runs") >= min_runs) & (F.col("flip_rate") >= min_flip_rate))
 
 
@@ -150,6 +168,20 @@ def check_flapping(spark: SparkSession, root: str) -> DataFrame:
     return flapping(read(spark, root, "check_status"))
 
 
+CHECK_FLAPPING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM check_status),
+k AS (SELECT *, TRY_CAST(regexp_extract(error_notes, '^rule ([0-9]+):', 1) AS BIGINT) AS rule_id,
+             upper(trim(check_result)) AS r FROM d WHERE check_result IS NOT NULL),
+s AS (SELECT db_environment, rule_id, r,
+             lag(r) OVER (PARTITION BY db_environment, rule_id ORDER BY checking_time, r NULLS FIRST,
+                          error_notes NULLS FIRST, table_name NULLS FIRST, check_type NULLS FIRST) AS p
+      FROM k WHERE rule_id IS NOT NULL),
+g AS (SELECT db_environment, rule_id, count(*) AS runs, count(*) FILTER (WHERE p <> r) AS changes FROM s GROUP BY 1, 2)
+SELECT db_environment, rule_id, runs, changes, changes / (runs - 1) AS flip_rate
+FROM g WHERE runs >= 10 AND changes / (runs - 1) >= 0.3
+"""
+
+
 def notes_fields(log: DataFrame) -> DataFrame:
     """The typed fields of every log row's notes."""
     p = parse_notes("error_notes")
@@ -193,6 +225,20 @@ def environment_result_diff(spark: SparkSession, root: str) -> DataFrame:
     return result_diff(read(spark, root, "check_status"))
 
 
+ENVIRONMENT_RESULT_DIFF_SQL = """
+WITH d AS (SELECT DISTINCT * FROM check_status),
+k AS (SELECT *, lower(trim(db_environment)) AS env,
+             TRY_CAST(regexp_extract(error_notes, '^rule ([0-9]+):', 1) AS BIGINT) AS rule_id FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY env, rule_id ORDER BY checking_time DESC, check_result DESC NULLS LAST,
+             error_notes DESC NULLS LAST, table_name DESC NULLS LAST, check_type DESC NULLS LAST,
+             db_environment DESC NULLS LAST) AS rn FROM k WHERE rule_id IS NOT NULL),
+l AS (SELECT env, rule_id, upper(trim(check_result)) AS result, checking_time FROM r WHERE rn = 1)
+SELECT p.rule_id, p.result AS prod_result, p.checking_time AS prod_time, u.result AS uat_result, u.checking_time AS uat_time
+FROM l p JOIN l u ON p.rule_id = u.rule_id
+WHERE p.env = 'prod' AND u.env = 'uat' AND p.result IS DISTINCT FROM u.result
+"""
+
+
 def stale(rules: DataFrame, log: DataFrame, at, days: int = 90) -> DataFrame:
     """Rules with no logged result in ``(at - days, at]``, with their last check time."""
     at_ts = at_literal(at)
@@ -248,6 +294,19 @@ def error_condition_summary(spark: SparkSession, root: str) -> DataFrame:
     return error_summary(read(spark, root, "check_status"))
 
 
+ERROR_CONDITION_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM check_status WHERE upper(trim(check_result)) = 'ERROR'),
+p AS (SELECT table_name, checking_time, error_notes, regexp_matches(error_notes, '^rule [0-9]+: ') AS ok,
+             regexp_extract(error_notes, '^rule [0-9]+: ((?s).*)$', 1) AS rest FROM e),
+q AS (SELECT *, CASE WHEN strpos(rest, ' | ') > 0 THEN substr(rest, 1, strpos(rest, ' | ') - 1) ELSE rest END AS head FROM p)
+SELECT table_name, CASE WHEN ok AND NOT regexp_matches(head, '^[0-9]+ rows$') THEN head END AS condition,
+       count(*) AS errors,
+       count(DISTINCT CASE WHEN ok THEN TRY_CAST(regexp_extract(error_notes, '^rule ([0-9]+):', 1) AS BIGINT) END) AS rules,
+       min(checking_time) AS first_seen, max(checking_time) AS last_seen
+FROM q GROUP BY 1, 2
+"""
+
+
 def archive_folders(log: DataFrame) -> DataFrame:
     """The log with ``env`` and ``month``, the names of its archive folders."""
     env = lower_trim("db_environment")
@@ -314,6 +373,22 @@ def table_health_summary(spark: SparkSession, root: str) -> DataFrame:
     return health(read(spark, root, "check_status"))
 
 
+TABLE_HEALTH_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM check_status),
+k AS (SELECT *, TRY_CAST(regexp_extract(error_notes, '^rule ([0-9]+):', 1) AS BIGINT) AS rule_id FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY db_environment, rule_id ORDER BY checking_time DESC,
+             check_result DESC NULLS LAST, error_notes DESC NULLS LAST, table_name DESC NULLS LAST,
+             check_type DESC NULLS LAST) AS rn FROM k WHERE rule_id IS NOT NULL)
+SELECT db_environment, table_name, count(*) AS rules,
+       count(*) FILTER (WHERE upper(trim(check_result)) = 'PASS') AS passing,
+       count(*) FILTER (WHERE upper(trim(check_result)) = 'FAIL') AS failing,
+       count(*) FILTER (WHERE upper(trim(check_result)) = 'ERROR') AS erroring,
+       (count(*) FILTER (WHERE upper(trim(check_result)) = 'PASS')) / count(*) AS health,
+       max(checking_time) AS last_checked
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""
+
+
 # -- conforming and appending -------------------------------------------------------------------
 def conform_status_text(spark: SparkSession, root: str) -> DataFrame:
     """Every log row with ``accepted``: all its text fits the declared byte widths."""
@@ -412,6 +487,15 @@ def column_width_violations(spark: SparkSession, root: str) -> DataFrame:
     return width_violations(tables, WIDTHS)
 
 
+# One SELECT per declared width, in DuckDB (strlen counts bytes, length characters).
+COLUMN_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {w} AS width, "
+    f"count(*) FILTER (WHERE strlen({c}) > {w}) AS over_bytes, count(*) FILTER (WHERE length({c}) > {w}) AS over_chars, "
+    f"CAST(max(strlen({c})) AS INTEGER) AS max_bytes FROM {t}"
+    for t, cols in WIDTHS.items() for c, w in cols.items()
+)
+
+
 # -- learned baselines -------------------------------------------------------------------------
 def violation_anomalies(log: DataFrame, threshold: float = 3.5, min_runs: int = 8) -> DataFrame:
     """Runs whose violation count is far from the rule's usual counts.

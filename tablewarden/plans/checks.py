@@ -194,6 +194,38 @@ def run_null_checks(
     return _log_rows(null_rules, null_rule_outcomes(spark, rules, tables), environment, at)
 
 
+def _missing_counts_sql() -> str:
+    from tablewarden.sources.schemas import DECLARED
+
+    parts = []
+    for t in CHECKED_TABLES:
+        for f in DECLARED[t].fields:
+            c = f'"{f.name}"'
+            cond = f"{c} IS NULL OR {c} = ''" if isinstance(f.dataType, T.StringType) else f"{c} IS NULL"
+            parts.append(f"SELECT '{t}' AS t, '{f.name.lower()}' AS c, count(*) FILTER (WHERE {cond}) AS n FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB: missing values of every column of the checked tables, joined to the NOT_NULL rules.
+NULL_CHECK_RUN_SQL = f"""
+WITH cols AS (
+{_missing_counts_sql()}
+),
+r AS (SELECT * FROM check_rules WHERE check_type = 'NOT_NULL'),
+o AS (
+  SELECT r.rule_id, r.table_name, r.check_type, c.n,
+         CASE WHEN r.table_name IS NULL OR r.table_name = '' OR r.column_name IS NULL OR r.column_name = '' THEN 'INVALID_RULE'
+              WHEN lower(r.table_name) NOT IN ({", ".join(f"'{t}'" for t in CHECKED_TABLES)}) THEN 'TABLE_OR_VIEW_NOT_FOUND'
+              WHEN c.n IS NULL THEN 'UNRESOLVED_COLUMN.WITH_SUGGESTION' END AS condition
+  FROM r LEFT JOIN cols c ON lower(r.table_name) = c.t AND lower(r.column_name) = c.c)
+SELECT 'test' AS db_environment, table_name, check_type,
+       CASE WHEN condition IS NOT NULL THEN 'ERROR' WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS check_result,
+       'rule ' || CAST(rule_id AS VARCHAR) || ': ' || coalesce(condition, CAST(n AS VARCHAR) || ' rows') AS error_notes,
+       TIMESTAMP '2024-02-01 08:30:15' AS checking_time
+FROM o
+"""
+
+
 def null_check_run(spark: SparkSession, root: str) -> DataFrame:
     """Every NOT_NULL rule of the registry run against the four checked tables."""
     return run_null_checks(spark, read(spark, root, "check_rules"), _checked(spark, root, None), RUN_ENVIRONMENT, RUN_AT)

@@ -58,7 +58,7 @@ def profit_outliers(receipts: DataFrame, contracts: DataFrame, threshold: float
     scored = j.select(
         "receipt_id", "contract_id", "department", "budget_profit", level.alias("level"),
         median.alias("median_profit"), mad.alias("mad"),
-        ((F.col("budget_profit") - median) / (F.lit(ROBUST) * mad)).alias("score"),
+        F.when(mad > 0, (F.col("budget_profit") - median) / (F.lit(ROBUST) * mad)).alias("score"),
     )
     return scored.where(F.col("level").isNotNull() & (F.col("mad") > 0) & (F.abs("score") > threshold))
 

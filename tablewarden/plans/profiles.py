@@ -13,7 +13,7 @@ from tablewarden.operators.sketches import heavy_hitters, sampled_missing_rates
 from tablewarden.plans.checks import at_literal
 from tablewarden.plans.common import read
 from tablewarden.session import fresh_dir
-from tablewarden.sources.schemas import CHECKED_TABLES
+from tablewarden.sources.schemas import CHECKED_TABLES, DECLARED
 
 
 def column_profile(table: str, df: DataFrame) -> DataFrame:
@@ -47,6 +47,29 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_tables({t: read(spark, root, t) for t in CHECKED_TABLES})
 
 
+def _profile_sql(table: str, f) -> str:
+    c = f'"{f.name}"'
+    text = isinstance(f.dataType, T.StringType)
+    floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+    missing = f"{c} IS NULL OR {c} = ''" if text else f"{c} IS NULL"
+    blank = f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s+$'))" if text else "CAST(0 AS BIGINT)"
+    nan = f"count(*) FILTER (WHERE isnan({c}))" if floating else "CAST(0 AS BIGINT)"
+    present = f"nullif({c}, '')" if text else c
+    return (
+        f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {missing}) AS null_count, {blank} AS blank_count, {nan} AS nan_count, "
+        f"count(DISTINCT {present}) AS distinct_count FROM {table}"
+    )
+
+
+# One SELECT per column of the four checked tables, in DuckDB.
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, f) for t in CHECKED_TABLES for f in DECLARED[t].fields)
+
+PROFILE_HISTORY_APPEND_SQL = (
+    "SELECT TIMESTAMP '2024-02-01 08:30:15' AS profiled_at, * FROM (\n" + COLUMN_NULL_PROFILE_SQL + "\n)"
+)
+
+
 def _profile_key(at) -> str:
     return str(at).replace(" ", "T").replace(":", "")
 

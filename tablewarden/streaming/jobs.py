@@ -73,6 +73,14 @@ def receipt_null_counts_stream(receipts: DataFrame) -> DataFrame:
              "rows", "null_contract", "null_amount", "null_profit")
 
 
+STREAM_RECEIPT_NULL_COUNTS_SQL = """
+SELECT date_trunc('hour', loaded_at) AS window_start, date_trunc('hour', loaded_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS "rows", count(*) FILTER (WHERE contract_id IS NULL) AS null_contract,
+       count(*) FILTER (WHERE amount IS NULL) AS null_amount, count(*) FILTER (WHERE budget_profit IS NULL) AS null_profit
+FROM receipt_base GROUP BY 1, 2
+"""
+
+
 def run_receipt_null_counts(job: StreamJob, receipts: DataFrame) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(job.store, "hourly_null_counts", job.name, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -127,6 +135,13 @@ def failures_stream(events: DataFrame) -> DataFrame:
     )
 
 
+STREAM_REPORT_FAILURES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM report_status WHERE upper(trim(status)) = 'FAILED'),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) AS rn FROM e)
+SELECT run_id, report_code, db_environment, status_time AS failed_at, message FROM r WHERE rn = 1
+"""
+
+
 def run_report_failures(job: StreamJob, events: DataFrame) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(job.store, "report_failures", job.name, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -163,6 +178,17 @@ def run_check_status_sink(job: StreamJob, results: DataFrame) -> DataFrame:
     return job.store.read("check_status")
 
 
+STREAM_CHECK_STATUS_SINK_SQL = """
+WITH f AS (SELECT *, coalesce(strlen(db_environment) <= 200, true) AND coalesce(strlen(table_name) <= 200, true)
+                  AND coalesce(strlen(check_type) <= 200, true) AND coalesce(strlen(check_result) <= 200, true)
+                  AND coalesce(strlen(error_notes) <= 1000, true) AS accepted FROM check_status)
+SELECT nullif(db_environment, '') AS db_environment, nullif(table_name, '') AS table_name,
+       nullif(check_type, '') AS check_type, nullif(check_result, '') AS check_result,
+       nullif(error_notes, '') AS error_notes, checking_time
+FROM f WHERE accepted
+"""
+
+
 def stream_check_status_sink(spark: SparkSession, root: str) -> DataFrame:
     job = StreamJob(spark, new_store(spark, "stream-log-sink"), "check_status_sink")
     return run_check_status_sink(job, stream_linked(spark, "check_status", warehouse_link(root)))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tablewarden.plans import checklog, contracts, receipts, registry, reports, worksheet
+from tablewarden.plans import checklog, checks, contracts, profiles, receipts, registry, reports, worksheet
+from tablewarden.streaming import jobs as streams
 from tests.conftest import DATA
 from tests.helpers import compare
 
@@ -15,7 +16,22 @@ JOBS = [
     (worksheet.report_status_snapshot, worksheet.REPORT_STATUS_SNAPSHOT_SQL),
     (worksheet.check_status_snapshot, worksheet.CHECK_STATUS_SNAPSHOT_SQL),
     (worksheet.linked_table_copy, worksheet.LINKED_TABLE_COPY_SQL),
+    (checks.null_check_run, checks.NULL_CHECK_RUN_SQL),
     (checklog.check_status_latest, checklog.CHECK_STATUS_LATEST_SQL),
+    (checklog.check_fail_streaks, checklog.CHECK_FAIL_STREAKS_SQL),
+    (checklog.check_flapping, checklog.CHECK_FLAPPING_SQL),
+    (checklog.environment_result_diff, checklog.ENVIRONMENT_RESULT_DIFF_SQL),
+    (checklog.error_condition_summary, checklog.ERROR_CONDITION_SUMMARY_SQL),
+    (checklog.table_health_summary, checklog.TABLE_HEALTH_SUMMARY_SQL),
+    (checklog.column_width_violations, checklog.COLUMN_WIDTH_VIOLATIONS_SQL),
+    (profiles.column_null_profile, profiles.COLUMN_NULL_PROFILE_SQL),
+    (profiles.profile_history_append, profiles.PROFILE_HISTORY_APPEND_SQL),
+    (streams.stream_receipt_null_counts, streams.STREAM_RECEIPT_NULL_COUNTS_SQL),
+    (streams.stream_report_failures, streams.STREAM_REPORT_FAILURES_SQL),
+    (streams.stream_check_status_sink, streams.STREAM_CHECK_STATUS_SINK_SQL),
+    (streams.stream_report_latest_status, reports.REPORT_LATEST_STATUS_SQL),
+    (streams.stream_receipt_orphans, receipts.RECEIPT_ORPHANS_SQL),
+    (streams.stream_contract_changes_merge, contracts.CONTRACT_CHANGES_MERGE_SQL),
     (checklog.check_status_dedup, checklog.CHECK_STATUS_DEDUP_SQL),
     (checklog.check_failure_trend, checklog.CHECK_FAILURE_TREND_SQL),
     (checklog.error_notes_parse, checklog.ERROR_NOTES_PARSE_SQL),
