@@ -308,6 +308,36 @@ def contract_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_diff(old, new)
 
 
+CONTRACT_SNAPSHOT_DIFF_SQL = (
+    "WITH n AS (\n" + CONTRACT_CHANGES_MERGE_SQL + "\n),\n"
+    "d AS (SELECT coalesce(o.contract_id, n.contract_id) AS contract_id, o.contract_id IS NULL AS added,\n"
+    "  n.contract_id IS NULL AS removed,\n"
+    "  list_filter([CASE WHEN o.contract_no IS DISTINCT FROM n.contract_no THEN 'contract_no' END, CASE WHEN o.contract_name IS DISTINCT FROM n.contract_name THEN 'contract_name' END, CASE WHEN o.customer_name IS DISTINCT FROM n.customer_name THEN 'customer_name' END, CASE WHEN o.department IS DISTINCT FROM n.department THEN 'department' END, CASE WHEN o.leader_name IS DISTINCT FROM n.leader_name THEN 'leader_name' END, CASE WHEN o.signed_date IS DISTINCT FROM n.signed_date THEN 'signed_date' END, CASE WHEN o.start_date IS DISTINCT FROM n.start_date THEN 'start_date' END, CASE WHEN o.end_date IS DISTINCT FROM n.end_date THEN 'end_date' END, CASE WHEN o.contract_amount IS DISTINCT FROM n.contract_amount THEN 'contract_amount' END, CASE WHEN o.currency IS DISTINCT FROM n.currency THEN 'currency' END, CASE WHEN o.status IS DISTINCT FROM n.status THEN 'status' END, CASE WHEN o.updated_at IS DISTINCT FROM n.updated_at THEN 'updated_at' END], lambda x: x IS NOT NULL) AS cols\n"
+    "  FROM manage_contract o FULL OUTER JOIN n ON o.contract_id = n.contract_id)\n"
+    "SELECT contract_id, CASE WHEN added THEN 'ADDED' WHEN removed THEN 'REMOVED' ELSE 'CHANGED' END AS change,\n"
+    "  CASE WHEN added OR removed THEN CAST([] AS VARCHAR[]) ELSE cols END AS columns\n"
+    "FROM d WHERE added OR removed OR len(cols) > 0"
+)
+
+# DuckDB: the transitive closure of the links (pairwise, for checking only).
+CONTRACT_DUPLICATE_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT contract_id AS node, 'no:' || upper(trim(contract_no)) AS link FROM manage_contract WHERE contract_no IS NOT NULL
+  UNION ALL
+  SELECT contract_id, 'deal:' || trim(customer_name) || '|' || CAST(contract_amount AS VARCHAR) || '|' || CAST(CAST(signed_date AS DATE) AS VARCHAR)
+  FROM manage_contract WHERE customer_name IS NOT NULL AND contract_amount IS NOT NULL AND signed_date IS NOT NULL),
+pairs AS (SELECT DISTINCT a.node AS x, b.node AS y FROM links a JOIN links b ON a.link = b.link),
+reach(x, y) AS (SELECT x, y FROM pairs UNION SELECT r.x, p.y FROM reach r JOIN pairs p ON r.y = p.x)
+SELECT x AS contract_id, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size
+FROM reach GROUP BY x HAVING count(DISTINCT y) >= 2
+"""
+
+LEADER_NAME_CONFORM_SQL = """
+SELECT contract_id, leader_name AS leader_name_raw,
+       nullif(nfc_normalize(regexp_replace(leader_name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')), '') AS leader_name
+FROM manage_contract
+"""
+
 ALLOWED_CURRENCIES = ("CNY", "USD", "EUR")
 
 

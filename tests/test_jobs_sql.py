@@ -48,6 +48,9 @@ JOBS = [
     (contracts.contract_leader_edit, contracts.CONTRACT_LEADER_EDIT_SQL),
     (contracts.contract_number_duplicates, contracts.CONTRACT_NUMBER_DUPLICATES_SQL),
     (contracts.contract_date_violations, contracts.CONTRACT_DATE_VIOLATIONS_SQL),
+    (contracts.contract_snapshot_diff, contracts.CONTRACT_SNAPSHOT_DIFF_SQL),
+    (contracts.contract_duplicate_clusters, contracts.CONTRACT_DUPLICATE_CLUSTERS_SQL),
+    (contracts.leader_name_conform, contracts.LEADER_NAME_CONFORM_SQL),
     (contracts.contract_leader_completeness, contracts.CONTRACT_LEADER_COMPLETENESS_SQL),
     (contracts.contracts_without_receipts, contracts.CONTRACTS_WITHOUT_RECEIPTS_SQL),
     (contracts.currency_domain_violations, contracts.CURRENCY_DOMAIN_VIOLATIONS_SQL),
