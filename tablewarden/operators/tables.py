@@ -30,7 +30,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 _COMMIT = T.StructType(
@@ -74,17 +74,29 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commits already read or written by this store (one writer per table).
+        self._known: dict[str, list] = {}
 
     # -- reading -------------------------------------------------------------
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _commits(self, name: str) -> list:
+        if name in self._known:
+            return self._known[name]
         try:
             rows = self.spark.read.schema(_COMMIT).json(f"{self._dir(name)}/_commits/*").collect()
         except AnalysisException:
             return []
-        return sorted(rows, key=lambda r: r.seq)
+        self._known[name] = sorted(rows, key=lambda r: r.seq)
+        return self._known[name]
+
+    def refresh(self, name: str | None = None) -> None:
+        """Forget cached commits (of ``name`` or all), to see another writer's commits."""
+        if name is None:
+            self._known.clear()
+        else:
+            self._known.pop(name, None)
 
     def exists(self, name: str) -> bool:
         return bool(self._commits(name))
@@ -127,6 +139,8 @@ class TableStore:
                   dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), json.dumps(meta or {}))
         target = f"{self._dir(name)}/_commits/{seq:010d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.json(target)
+        known = self._commits(name)
+        self._known[name] = known + [Row(**dict(zip(_COMMIT.fieldNames(), record)))]
 
     def _next_seq(self, name: str) -> int:
         commits = self._commits(name)

@@ -318,12 +318,14 @@ def archive_folders(log: DataFrame) -> DataFrame:
 def write_archive(log: DataFrame, path: str) -> None:
     """Write the log under ``path/env=<env>/month=<yyyy-MM>``.
 
-    Only the folders present in ``log`` are replaced; others stay.  The rows
-    are clustered by folder first so each task writes few files.
+    Only the folders present in ``log`` are replaced; others stay.  Rows are
+    range-partitioned by folder and time, so each task writes a contiguous
+    slice of few folders, and a folder holding a third of the log is split
+    over several tasks instead of one.
     """
     (
         archive_folders(log)
-        .repartition("env", "month")
+        .repartitionByRange("env", "month", "checking_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("env", "month")

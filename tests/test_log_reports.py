@@ -45,3 +45,18 @@ def test_flapping_matches_brute_force(spark):
         if len(rs) >= 10 and changes / (len(rs) - 1) >= 0.3:
             expected[(env, int(rid))] = (len(rs), changes)
     assert got == expected
+
+
+def test_archive_rewrites_only_the_folders_it_writes(spark, scratch):
+    from pyspark.sql import functions as F
+
+    log = read(spark, f"{DATA}/odd", "check_status")
+    path = f"{scratch}/archive"
+    checklog.write_archive(log, path)
+    one = checklog.archive_folders(log).where((F.col("env") == "prod") & (F.col("month") == "2021-01")).drop("env", "month")
+    checklog.write_archive(one.limit(3), path)
+    back = checklog.read_archive(spark, path)
+    untouched = back.where(~((F.col("env") == "prod") & (F.col("month") == "2021-01"))).count()
+    others = checklog.archive_folders(log).where(~((F.col("env") == "prod") & (F.col("month") == "2021-01"))).count()
+    assert untouched == others
+    assert back.where((F.col("env") == "prod") & (F.col("month") == "2021-01")).count() == min(3, one.count())

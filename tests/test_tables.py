@@ -81,3 +81,12 @@ def test_table_functions_create_publish_add_and_rename(spark, scratch):
     publish_table(spark.createDataFrame([(1, "a")], schema), "t", scratch)
     assert add_column(spark, "t", "SQL", T.StringType(), scratch, width=500).columns == ["id", "v", "SQL"]
     assert rename_column(spark, "t", "SQL", "sql_code", scratch).first().asDict() == {"id": 1, "v": "a", "sql_code": None}
+
+
+def test_a_second_store_sees_the_commits_of_the_first(spark, scratch):
+    first, second = TableStore(spark, scratch), TableStore(spark, scratch)
+    first.publish("r", _rules(spark))
+    assert second.read("r").count() == 2
+    first.append("r", _rules(spark))
+    second.refresh("r")
+    assert second.read("r").count() == 4
