@@ -54,9 +54,10 @@ def test_archive_rewrites_only_the_folders_it_writes(spark, scratch):
     path = f"{scratch}/archive"
     checklog.write_archive(log, path)
     one = checklog.archive_folders(log).where((F.col("env") == "prod") & (F.col("month") == "2021-01")).drop("env", "month")
+    assert one.count() > 3
     checklog.write_archive(one.limit(3), path)
     back = checklog.read_archive(spark, path)
     untouched = back.where(~((F.col("env") == "prod") & (F.col("month") == "2021-01"))).count()
     others = checklog.archive_folders(log).where(~((F.col("env") == "prod") & (F.col("month") == "2021-01"))).count()
     assert untouched == others
-    assert back.where((F.col("env") == "prod") & (F.col("month") == "2021-01")).count() == min(3, one.count())
+    assert back.where((F.col("env") == "prod") & (F.col("month") == "2021-01")).count() == 3
