@@ -192,6 +192,17 @@ class TableStore:
         self._commit(name, seq, "publish", [path], df.schema, widths or {}, rows, meta)
         return self.read(name)
 
+    def publish_paths(self, name: str, paths: list[str], schema: T.StructType, meta: dict | None = None) -> DataFrame:
+        """Make already written data folders the new version of ``name``.
+
+        Used to publish a version that reuses most folders of the previous one
+        and replaces a few (for instance the buckets a micro-batch touched).
+        """
+        seq = self._next_seq(name)
+        widths = self.state(name).widths if seq > 1 else {}
+        self._commit(name, seq, "publish", list(paths), schema, widths, None, meta)
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
         """Append ``df`` as one segment; returns the appended rows as stored."""
         st = self.state(name)

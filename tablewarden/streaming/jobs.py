@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,18 +267,61 @@ def apply_change_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
     return j.where(F.col("contract_id").isNotNull() | upsert | delete).select(*out)
 
 
+def _bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_buckets(store: TableStore, name: str, state: DataFrame, key: str, buckets: int) -> dict[int, str]:
+    """Write ``state`` into one folder per hash bucket of ``key``; returns bucket -> folder."""
+    folder = f"{store.root}/{name}/buckets-{uuid.uuid4().hex[:12]}"
+    keyed = state.withColumn("bucket", _bucket_of(key, buckets))
+    keyed.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    present = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+    return {b: f"{folder}/bucket={b}" for b in present}
+
+
+def _bucket_paths(paths) -> dict[int, str]:
+    return {int(p.rsplit("bucket=", 1)[1]): p for p in paths}
+
+
 def run_contract_changes_merge(job: StreamJob, contracts: DataFrame, changes: DataFrame) -> DataFrame:
-    if not job.store.exists("contract_state"):
-        job.store.publish("contract_state", contract_state(contracts), meta={"stream": job.name, "batch_id": -1})
+    """Apply arriving contract changes to a state table kept in hash buckets of contract_id.
+
+    Each micro-batch reads and rewrites only the buckets its contracts fall
+    in, then publishes a version that reuses every other bucket's folder, so
+    the cost of a batch follows its size, not the table's.
+    """
+    name = "contract_state"
+    if not job.store.exists(name):
+        # The bucket count follows the cluster's shuffle width and is fixed for the table's life.
+        buckets = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+        initial = contract_state(contracts)
+        paths = write_buckets(job.store, name, initial, "contract_id", buckets)
+        job.store.publish_paths(name, list(paths.values()), initial.schema,
+                                meta={"stream": job.name, "batch_id": -1, "buckets": buckets})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed(job.store, "contract_state", job.name, batch_id):
+        if committed(job.store, name, job.name, batch_id):
             return
-        job.store.publish("contract_state", apply_change_batch(job.store.read("contract_state"), batch),
-                          meta={"stream": job.name, "batch_id": batch_id})
+        batch = batch.persist()
+        try:
+            st = job.store.state(name)
+            buckets = st.meta["buckets"]
+            touched = sorted(r.b for r in batch.select(_bucket_of("contract_id", buckets).alias("b")).distinct().collect())
+            if not touched:
+                return
+            current = _bucket_paths(st.paths)
+            old = [current[b] for b in touched if b in current]
+            part = job.spark.read.schema(st.schema).parquet(*old) if old else job.spark.createDataFrame([], st.schema)
+            updated = write_buckets(job.store, name, apply_change_batch(part, batch), "contract_id", buckets)
+            kept = {b: p for b, p in current.items() if b not in touched}
+            job.store.publish_paths(name, list({**kept, **updated}.values()), st.schema,
+                                    meta={"stream": job.name, "batch_id": batch_id, "buckets": buckets})
+        finally:
+            batch.unpersist()
 
     run_available(changes, handle, job.checkpoint)
-    state = job.store.read("contract_state")
+    state = job.store.read(name)
     return state.where(~F.col("_deleted")).select(*[f.name for f in MANAGE_CONTRACT.fields])
 
 
