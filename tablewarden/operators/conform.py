@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import empty_to_null
@@ -68,15 +68,18 @@ def conform_runs(
     returned unchanged with the run's offending columns.
     """
     fits, offending = width_flags(df, widths, unit)
-    run = Window.partitionBy(*run_keys)
-    flagged = df.withColumn("_bad", F.max((~fits).cast("int")).over(run)).withColumn("_off", offending)
+    flagged = df.withColumn("_fits", fits).withColumn("_off", offending)
+    # The keys of runs with an over-wide value: deduplicated before the join, so a run of any
+    # size is one row there; NULL keys match NULL keys.
+    bad = flagged.where(~F.col("_fits")).select(*[F.col(k).alias(f"_bad_{k}") for k in run_keys]).distinct()
+    same_run = reduce(lambda a, b: a & b, [flagged[k].eqNullSafe(bad[f"_bad_{k}"]) for k in run_keys])
     accepted = conform_datetime(
-        flagged.where(F.col("_bad") == 0).select(
+        flagged.join(bad, same_run, "left_anti").select(
             *[empty_to_null(F.col(c)).alias(c) if c in widths else F.col(c) for c in df.columns]
         ),
         time_columns,
     )
-    rejected = flagged.where(F.col("_bad") == 1).select(*df.columns, F.col("_off").alias("offending_columns"))
+    rejected = flagged.join(bad, same_run, "left_semi").select(*df.columns, F.col("_off").alias("offending_columns"))
     return accepted, rejected
 
 

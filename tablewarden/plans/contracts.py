@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.text import is_blank, is_missing, nfc_trim, strip_white, upper_trim
 from tablewarden.operators.components import connected_components
 from tablewarden.operators.edits import edit_rows, latest_changes, merge_changes
-from tablewarden.operators.history import versions_from_events
+from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.common import new_store, read
 from tablewarden.sources.schemas import MANAGE_CONTRACT
 
@@ -77,21 +77,14 @@ def contract_history(contracts: DataFrame, changes: DataFrame) -> DataFrame:
         "contract_id", *CHANGED_FIELDS, F.col("changed_at").alias("ts"), F.lit(1).alias("_phase"), "change_seq",
         F.coalesce(F.upper("op") == "DELETE", F.lit(False)).alias("deleted"),
     )
-    events = initial.unionByName(feed).withColumn("_opens", F.lit(True))
-    numbered = versions_from_events(
-        events, "contract_id", ["_phase", "ts", "change_seq"], "_opens", "ts", [*CHANGED_FIELDS, "deleted", "_phase"]
+    # Version 0 is the stored row; each change adds one, so a version number is the running
+    # count of changes (contracts only in the feed start at 1).
+    events = initial.unionByName(feed).withColumn("_change", (F.col("_phase") == 1).cast("int"))
+    seq = sequence_within_key(events, ["contract_id"], ["_phase", "ts", "change_seq"], lead=["ts"], running=["_change"])
+    return seq.select(
+        "contract_id", F.col("_run__change").cast("int").alias("version"), *CHANGED_FIELDS,
+        F.col("ts").alias("valid_from"), F.col("_lead_ts").alias("valid_to"), "deleted",
     )
-    # Contracts in the table start at version 0; those only in the feed at 1.
-    has_initial = F.max(F.col("_phase") == 0).over(_by_key("contract_id"))
-    return numbered.withColumn("version", (F.col("version") - F.when(has_initial, 1).otherwise(0)).cast("int")).select(
-        "contract_id", "version", *CHANGED_FIELDS, "valid_from", "valid_to", "deleted"
-    )
-
-
-def _by_key(key: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(key)
 
 
 def contract_versions(spark: SparkSession, root: str) -> DataFrame:
