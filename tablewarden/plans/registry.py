@@ -238,3 +238,49 @@ def sql_lineage(spark: SparkSession, rules: DataFrame) -> DataFrame:
 
 def check_rules_sql_lineage(spark: SparkSession, root: str) -> DataFrame:
     return sql_lineage(spark, read(spark, root, "check_rules"))
+
+
+# -- coverage ------------------------------------------------------------------------------------
+def rule_coverage_of(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of the checked tables: how many NOT_NULL rules would check it.
+
+    A rule covers a column when its check_type is exactly ``NOT_NULL`` and its
+    table and column names match ignoring case (not surrounding spaces), the
+    way the checker resolves them.  Columns with ``rules = 0`` are unchecked.
+    """
+    spark = rules.sparkSession
+    columns = spark.createDataFrame(
+        [(t, c, t.lower(), c.lower()) for t, df in tables.items() for c in df.columns],
+        "table_name string, column_name string, _t string, _c string",
+    )
+    null_rules = rules.where(F.col("check_type") == "NOT_NULL").select(
+        F.lower("table_name").alias("_t"), F.lower("column_name").alias("_c"), "rule_id"
+    )
+    counted = null_rules.groupBy("_t", "_c").agg(F.count(F.lit(1)).alias("rules"), F.min("rule_id").alias("first_rule_id"))
+    return columns.join(counted, ["_t", "_c"], "left").select(
+        "table_name", "column_name", F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"), "first_rule_id"
+    )
+
+
+def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the four checked tables with the number of NOT_NULL rules covering each."""
+    from tablewarden.sources.schemas import CHECKED_TABLES
+
+    tables = {t: read(spark, root, t) for t in CHECKED_TABLES}
+    return rule_coverage_of(read(spark, root, "check_rules"), tables)
+
+
+def _coverage_sql() -> str:
+    from tablewarden.sources.schemas import CHECKED_TABLES, DECLARED
+
+    values = ", ".join(f"('{t}', '{f.name}')" for t in CHECKED_TABLES for f in DECLARED[t].fields)
+    return f"""
+WITH cols(table_name, column_name) AS (VALUES {values}),
+r AS (SELECT lower(table_name) AS t, lower(column_name) AS c, count(*) AS rules, min(rule_id) AS first_rule_id
+      FROM check_rules WHERE check_type = 'NOT_NULL' GROUP BY 1, 2)
+SELECT cols.table_name, cols.column_name, coalesce(r.rules, 0) AS rules, r.first_rule_id
+FROM cols LEFT JOIN r ON lower(cols.table_name) = r.t AND lower(cols.column_name) = r.c
+"""
+
+
+RULE_COVERAGE_SQL = _coverage_sql()
