@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewarden.functions.text import byte_length
+from tablewarden.functions.text import byte_length, strip_white
 from tablewarden.operators.edits import edit_rows, latest_changes, merge_changes
 from tablewarden.operators.history import versions_from_events
 from tablewarden.operators.tables import TableStore
@@ -177,7 +177,7 @@ def validate_rules(spark: SparkSession, rules: DataFrame, tables: dict[str, Data
         F.when(_blank("table_name"), "NO_TABLE")
         .when(~F.coalesce(F.col("check_type").isin("NOT_NULL", "SQL"), F.lit(False)), "BAD_TYPE")
         .when((F.col("check_type") == "NOT_NULL") & _blank("column_name"), "NO_COLUMN")
-        .when((F.col("check_type") == "SQL") & (F.col("sql_code").isNull() | (F.trim(F.col("sql_code")) == "")), "NO_SQL")
+        .when((F.col("check_type") == "SQL") & (F.col("sql_code").isNull() | (strip_white("sql_code") == "")), "NO_SQL")
         .when(~table_known, "UNKNOWN_TABLE")
         .when((F.col("check_type") == "NOT_NULL") & F.col("_known_column").isNull(), "UNKNOWN_COLUMN")
         .when(F.coalesce(byte_length("sql_code") > WIDTHS["check_rules"]["sql_code"], F.lit(False)), "TOO_LONG")
