@@ -1,4 +1,4 @@
-"""The inspections of the original worksheet, as Spark jobs.
+"""Inspections of the linked warehouse and full reads of the checker's tables.
 
 * contracts without a leader in the linked warehouse (null filter, pushed
   into the scan);

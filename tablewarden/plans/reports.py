@@ -108,10 +108,10 @@ FROM en JOIN st ON en.run_id = st.run_id
 
 def stuck_runs(events: DataFrame, hours: float = 6.0) -> DataFrame:
     """Runs with a RUNNING event, no end, and running since more than ``hours`` before the latest event."""
-    # The reference time is a single value, read once and used as a literal.
-    reference = events.agg(F.max("status_time")).first()[0]
+    # The latest event time is a single value, read once and used as a literal.
+    latest_event = events.agg(F.max("status_time")).first()[0]
     s = run_summary(events).where(F.col("running").isNotNull() & F.col("end").isNull())
-    s = s.withColumn("_ref", F.lit(reference.isoformat(sep=" ")).cast("timestamp_ntz"))
+    s = s.withColumn("_ref", F.lit(latest_event.isoformat(sep=" ")).cast("timestamp_ntz"))
     since = F.col("running.t")
     over = F.timestamp_diff("MICROSECOND", since, F.col("_ref")) > F.lit(int(hours * 3600 * 1_000_000))
     return s.where(over).select(

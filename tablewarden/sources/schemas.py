@@ -1,7 +1,7 @@
 """Declared schemas of the checked tables, the registry and the log.
 
 Text columns are ``StringType``; the widths the registry and the log declare
-(``VARCHAR2(n)`` in the original tables) are kept separately in ``WIDTHS`` and
+(``VARCHAR2(n)`` in the source database) are kept separately in ``WIDTHS`` and
 enforced in bytes by :func:`tablewarden.operators.conform.conform_text`.
 ``DATE`` columns are zone-less timestamps (``TimestampNTZType``).
 """

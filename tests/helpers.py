@@ -1,4 +1,4 @@
-"""Comparing a job's result with reference SQL run by DuckDB over the same tables.
+"""Comparing a job's result with SQL stating the expected result, run by DuckDB over the same tables.
 
 The SQL of a job states what it returns; DuckDB runs
 it over the same Parquet files, registered as views under their table names.

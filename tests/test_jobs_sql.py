@@ -1,8 +1,8 @@
-"""Each job with reference SQL, compared with DuckDB over the same tables."""
+"""Each job with SQL stating its expected result, compared with DuckDB over the same tables."""
 
 import pytest
 
-from tablewarden.plans import checklog, checks, contracts, profiles, receipts, registry, reports, worksheet
+from tablewarden.plans import checklog, checks, contracts, profiles, receipts, registry, reports, inspections
 from tablewarden.streaming import jobs as streams
 from tests.conftest import DATA
 from tests.helpers import compare
@@ -10,12 +10,12 @@ from tests.helpers import compare
 TABLES = ["manage_contract", "receipt_base", "report_status", "check_rules", "rule_changes", "check_status", "contract_changes"]
 
 JOBS = [
-    (worksheet.contracts_without_leader, worksheet.CONTRACTS_WITHOUT_LEADER_SQL),
-    (worksheet.receipt_profit_extract, worksheet.RECEIPT_PROFIT_EXTRACT_SQL),
-    (worksheet.check_rules_by_table, worksheet.CHECK_RULES_BY_TABLE_SQL),
-    (worksheet.report_status_snapshot, worksheet.REPORT_STATUS_SNAPSHOT_SQL),
-    (worksheet.check_status_snapshot, worksheet.CHECK_STATUS_SNAPSHOT_SQL),
-    (worksheet.linked_table_copy, worksheet.LINKED_TABLE_COPY_SQL),
+    (inspections.contracts_without_leader, inspections.CONTRACTS_WITHOUT_LEADER_SQL),
+    (inspections.receipt_profit_extract, inspections.RECEIPT_PROFIT_EXTRACT_SQL),
+    (inspections.check_rules_by_table, inspections.CHECK_RULES_BY_TABLE_SQL),
+    (inspections.report_status_snapshot, inspections.REPORT_STATUS_SNAPSHOT_SQL),
+    (inspections.check_status_snapshot, inspections.CHECK_STATUS_SNAPSHOT_SQL),
+    (inspections.linked_table_copy, inspections.LINKED_TABLE_COPY_SQL),
     (checks.null_check_run, checks.NULL_CHECK_RUN_SQL),
     (checklog.check_status_latest, checklog.CHECK_STATUS_LATEST_SQL),
     (checklog.check_fail_streaks, checklog.CHECK_FAIL_STREAKS_SQL),
@@ -80,7 +80,7 @@ JOBS = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_expected_sql(spark, job, sql, folder):
     root = f"{DATA}/{folder}"
     only_job, only_sql = compare(job(spark, root), sql, root, TABLES)
     assert not only_job and not only_sql, (list(only_job)[:3], list(only_sql)[:3])

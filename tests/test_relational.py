@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators.relational import filter_is_null, project_columns, sort_ascending
-from tablewarden.plans import worksheet
+from tablewarden.plans import inspections
 
 
 def test_null_filter_treats_empty_text_as_missing(spark):
@@ -30,17 +30,17 @@ def test_projection_rejects_unknown_columns(spark):
 
 
 def test_leader_filter_reaches_the_scan(spark, small):
-    plan = worksheet.contracts_without_leader(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = inspections.contracts_without_leader(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(IsNull(leader_name),EqualTo(leader_name,))]" in plan
 
 
 def test_profit_extract_reads_one_column(spark, small):
-    plan = worksheet.receipt_profit_extract(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = inspections.receipt_profit_extract(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<budget_profit:double>" in plan
 
 
 def test_registry_sort_order_holds_on_whole_table(spark, odd):
-    names = [r.table_name for r in worksheet.check_rules_by_table(spark, odd).collect()]
+    names = [r.table_name for r in inspections.check_rules_by_table(spark, odd).collect()]
     present = [n for n in names if n is not None]
     assert present == sorted(present)
     assert names[len(present):] == [None] * (len(names) - len(present))
@@ -54,7 +54,7 @@ def test_linked_copy_keeps_nan_null_and_microseconds(spark, scratch):
     ts = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
     rows = [(1, None, "r1", ts, None, float("nan"), "", None, None, ts), (1, None, "r1", ts, None, float("nan"), "", None, None, ts)]
     spark.createDataFrame(rows, RECEIPT_BASE).write.parquet(f"{scratch}/src/receipt_base.parquet")
-    copy = worksheet.copy_linked_table(spark, "receipt_base", Link("src", f"{scratch}/src"), TableStore(spark, f"{scratch}/dst"))
+    copy = inspections.copy_linked_table(spark, "receipt_base", Link("src", f"{scratch}/src"), TableStore(spark, f"{scratch}/dst"))
     got = copy.collect()
     assert len(got) == 2 and got[0].loaded_at == ts and got[0].budget_profit != got[0].budget_profit
     assert copy.where(F.col("amount").isNull()).count() == 2
