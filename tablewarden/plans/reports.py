@@ -37,9 +37,9 @@ REPORT_STATUS_DEDUP_SQL = "SELECT DISTINCT * FROM report_status"
 def latest_status(events: DataFrame) -> DataFrame:
     """Per run, the event with the greatest status_time (ties: greatest status_id)."""
     ev = distinct_events(events)
-    latest = F.max(F.struct("status_time", "status_id", "_status", "db_environment", "report_code"))
-    return ev.groupBy("run_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("events")).select(
-        "run_id", F.col("_l.report_code").alias("report_code"), F.col("_l._status").alias("status"),
+    latest = F.max(F.struct("status_time", "status_id", "_status", "db_environment"))
+    return ev.groupBy("run_id").agg(latest.alias("_l"), F.max("report_code").alias("report_code"), F.count(F.lit(1)).alias("events")).select(
+        "run_id", "report_code", F.col("_l._status").alias("status"),
         F.col("_l.status_time").alias("status_time"), F.col("_l.db_environment").alias("db_environment"), "events",
     )
 
@@ -51,16 +51,17 @@ def report_latest_status(spark: SparkSession, root: str) -> DataFrame:
 REPORT_LATEST_STATUS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM report_status),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY status_time DESC, status_id DESC) rn,
-             count(*) OVER (PARTITION BY run_id) AS events FROM e)
-SELECT run_id, report_code, upper(trim(status)) AS status, status_time, db_environment, events FROM r WHERE rn = 1
+             count(*) OVER (PARTITION BY run_id) AS events, max(report_code) OVER (PARTITION BY run_id) AS run_code FROM e)
+SELECT run_id, run_code AS report_code, upper(trim(status)) AS status, status_time, db_environment, events FROM r WHERE rn = 1
 """
 
 
 def run_summary(events: DataFrame) -> DataFrame:
-    """Per run: first event, first RUNNING event and end event (earliest SUCCESS/FAILED).
+    """Per run: its report code, first event, first RUNNING event and end event (earliest SUCCESS/FAILED).
 
-    Ties on time go to the greatest status_id: a struct of
-    ``(time, -status_id)`` takes the minimum.
+    A run's report code is the greatest non-NULL code of its events.  Ties
+    on time go to the greatest status_id: a struct of ``(time, -status_id)``
+    takes the minimum.
     """
     ev = distinct_events(events)
     packed = F.struct(
@@ -73,6 +74,7 @@ def run_summary(events: DataFrame) -> DataFrame:
         return F.min(F.when(cond, packed))
 
     return ev.groupBy("run_id").agg(
+        F.max("report_code").alias("run_code"),
         first_of(F.lit(True)).alias("first"),
         first_of(F.col("_status") == "RUNNING").alias("running"),
         first_of(F.col("_status").isin("SUCCESS", "FAILED")).alias("end"),
@@ -85,7 +87,7 @@ def run_durations(events: DataFrame) -> DataFrame:
     """Duration of each run from its earliest RUNNING to its end event, negative kept."""
     s = run_summary(events).where(F.col("running").isNotNull() & F.col("end").isNotNull())
     return s.select(
-        "run_id", F.col("end.code").alias("report_code"), F.col("end.s").alias("outcome"),
+        "run_id", F.col("run_code").alias("report_code"), F.col("end.s").alias("outcome"),
         F.col("running.t").alias("started_at"), F.col("end.t").alias("ended_at"),
         seconds_between(F.col("running.t"), F.col("end.t")).alias("duration_seconds"),
     )
@@ -96,7 +98,8 @@ def report_run_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPORT_RUN_DURATIONS_SQL = """
-WITH e AS (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status),
+WITH e AS (SELECT * EXCLUDE (report_code), max(report_code) OVER (PARTITION BY run_id) AS report_code
+           FROM (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status)),
 st AS (SELECT run_id, min(status_time) AS started_at FROM e WHERE s = 'RUNNING' GROUP BY run_id),
 en AS (SELECT * FROM (SELECT run_id, report_code, s AS outcome, status_time AS ended_at,
          row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) rn FROM e WHERE s IN ('SUCCESS', 'FAILED')) WHERE rn = 1)
@@ -115,7 +118,7 @@ def stuck_runs(events: DataFrame, hours: float = 6.0) -> DataFrame:
     since = F.col("running.t")
     over = F.timestamp_diff("MICROSECOND", since, F.col("_ref")) > F.lit(int(hours * 3600 * 1_000_000))
     return s.where(over).select(
-        "run_id", F.col("running.code").alias("report_code"), upper_trim(F.col("running.env")).alias("db_environment"),
+        "run_id", F.col("run_code").alias("report_code"), upper_trim(F.col("running.env")).alias("db_environment"),
         since.alias("running_since"), (seconds_between(since, F.col("_ref")) / 3600.0).alias("hours_stuck"),
     )
 
@@ -125,7 +128,8 @@ def report_stuck_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPORT_STUCK_RUNS_SQL = """
-WITH e AS (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status),
+WITH e AS (SELECT * EXCLUDE (report_code), max(report_code) OVER (PARTITION BY run_id) AS report_code
+           FROM (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status)),
 ref AS (SELECT max(status_time) AS t FROM report_status),
 run AS (SELECT * FROM (SELECT run_id, report_code, upper(trim(db_environment)) AS db_environment, status_time AS running_since,
           row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) rn FROM e WHERE s = 'RUNNING') WHERE rn = 1)
@@ -179,7 +183,8 @@ def report_daily_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPORT_DAILY_SUCCESS_RATE_SQL = """
-WITH e AS (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status),
+WITH e AS (SELECT * EXCLUDE (report_code), max(report_code) OVER (PARTITION BY run_id) AS report_code
+           FROM (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status)),
 f AS (SELECT * FROM (SELECT run_id, upper(trim(db_environment)) AS env, CAST(status_time AS DATE) AS d,
         row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) rn FROM e) WHERE rn = 1),
 en AS (SELECT * FROM (SELECT run_id, s, row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) rn
@@ -195,7 +200,7 @@ FROM f LEFT JOIN en ON f.run_id = en.run_id GROUP BY 1, 2
 def row_count_drops(events: DataFrame, ratio: float = 0.5) -> DataFrame:
     """Successful runs that loaded less than ``ratio`` of the previous successful run's rows."""
     s = run_summary(events).where(F.col("success").isNotNull()).select(
-        "run_id", F.col("success.code").alias("report_code"), upper_trim(F.col("success.env")).alias("db_environment"),
+        "run_id", F.col("run_code").alias("report_code"), upper_trim(F.col("success.env")).alias("db_environment"),
         F.col("success.t").alias("_t"), F.col("success.rows").alias("rows_loaded"),
     )
     s = sequence_within_key(s, ["report_code", "db_environment"], ["_t", "run_id"], lag=["run_id", "rows_loaded"])
@@ -212,7 +217,8 @@ def report_row_count_drops(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPORT_ROW_COUNT_DROPS_SQL = """
-WITH e AS (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status),
+WITH e AS (SELECT * EXCLUDE (report_code), max(report_code) OVER (PARTITION BY run_id) AS report_code
+           FROM (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status)),
 su AS (SELECT * FROM (SELECT run_id, report_code, upper(trim(db_environment)) AS env, status_time AS t, rows_loaded,
          row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) rn FROM e WHERE s = 'SUCCESS') WHERE rn = 1),
 p AS (SELECT *, lag(run_id) OVER w AS previous_run_id, lag(rows_loaded) OVER w AS previous_rows_loaded
@@ -247,7 +253,8 @@ def report_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPORT_DURATION_OUTLIERS_SQL = """
-WITH e AS (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status),
+WITH e AS (SELECT * EXCLUDE (report_code), max(report_code) OVER (PARTITION BY run_id) AS report_code
+           FROM (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status)),
 st AS (SELECT run_id, min(status_time) AS started_at FROM e WHERE s = 'RUNNING' GROUP BY run_id),
 en AS (SELECT * FROM (SELECT run_id, report_code, status_time AS ended_at,
          row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) rn FROM e WHERE s IN ('SUCCESS', 'FAILED')) WHERE rn = 1),

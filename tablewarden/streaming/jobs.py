@@ -104,9 +104,10 @@ def stream_receipt_null_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- latest status per report run ------------------------------------------------------------------
 def latest_status_stream(events: DataFrame) -> DataFrame:
     """Per run, the latest event so far and the set of distinct event ids seen."""
-    latest = F.max(F.struct("status_time", "status_id", upper_trim("status").alias("s"), "db_environment", "report_code"))
-    return events.groupBy("run_id").agg(latest.alias("_l"), F.collect_set("status_id").alias("_ids")).select(
-        "run_id", F.col("_l.report_code").alias("report_code"), F.col("_l.s").alias("status"),
+    latest = F.max(F.struct("status_time", "status_id", upper_trim("status").alias("s"), "db_environment"))
+    return events.groupBy("run_id").agg(latest.alias("_l"), F.max("report_code").alias("report_code"),
+                                        F.collect_set("status_id").alias("_ids")).select(
+        "run_id", "report_code", F.col("_l.s").alias("status"),
         F.col("_l.status_time").alias("status_time"), F.col("_l.db_environment").alias("db_environment"),
         F.size("_ids").cast("bigint").alias("events"),
     )
@@ -128,18 +129,20 @@ def stream_report_latest_status(spark: SparkSession, root: str) -> DataFrame:
 # -- failed report runs ------------------------------------------------------------------------------
 def failures_stream(events: DataFrame) -> DataFrame:
     """Per run with a FAILED event: its earliest failure so far (ties: greatest status_id)."""
-    failed = events.where(upper_trim("status") == "FAILED")
-    first = F.min(F.struct("status_time", (-F.col("status_id")).alias("k"), "report_code", "db_environment", "message"))
-    return failed.groupBy("run_id").agg(first.alias("_f")).select(
-        "run_id", F.col("_f.report_code").alias("report_code"), F.col("_f.db_environment").alias("db_environment"),
+    failed = upper_trim("status") == "FAILED"
+    first = F.min(F.when(failed, F.struct("status_time", (-F.col("status_id")).alias("k"), "db_environment", "message")))
+    runs = events.groupBy("run_id").agg(first.alias("_f"), F.max("report_code").alias("report_code"))
+    return runs.where(F.col("_f").isNotNull()).select(
+        "run_id", "report_code", F.col("_f.db_environment").alias("db_environment"),
         F.col("_f.status_time").alias("failed_at"), F.col("_f.message").alias("message"),
     )
 
 
 STREAM_REPORT_FAILURES_SQL = """
-WITH e AS (SELECT DISTINCT * FROM report_status WHERE upper(trim(status)) = 'FAILED'),
-r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) AS rn FROM e)
-SELECT run_id, report_code, db_environment, status_time AS failed_at, message FROM r WHERE rn = 1
+WITH e AS (SELECT DISTINCT *, max(report_code) OVER (PARTITION BY run_id) AS run_code FROM report_status),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) AS rn
+      FROM e WHERE upper(trim(status)) = 'FAILED')
+SELECT run_id, run_code AS report_code, db_environment, status_time AS failed_at, message FROM r WHERE rn = 1
 """
 
 
