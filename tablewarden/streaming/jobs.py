@@ -373,6 +373,28 @@ def run_stream_check(job: StreamJob, rules: DataFrame, receipts: DataFrame, envi
     return ids.join(totals, "rule_id", "left").select("rule_id", F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"))
 
 
+def _receipt_missing_sql() -> str:
+    from tablewarden.sources.schemas import RECEIPT_BASE
+
+    parts = []
+    for f in RECEIPT_BASE.fields:
+        c = f'"{f.name}"'
+        cond = f"{c} IS NULL OR {c} = ''" if isinstance(f.dataType, T.StringType) else f"{c} IS NULL"
+        parts.append(f"SELECT '{f.name.lower()}' AS c, count(*) FILTER (WHERE {cond}) AS n FROM receipt_base")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB: per runnable NOT_NULL rule on receipt_base, its missing values over the whole table.
+STREAM_CHECK_RUN_SQL = f"""
+WITH cols AS (
+{_receipt_missing_sql()}
+)
+SELECT r.rule_id, c.n AS missing
+FROM check_rules r JOIN cols c ON lower(r.column_name) = c.c
+WHERE r.check_type = 'NOT_NULL' AND lower(r.table_name) = 'receipt_base'
+"""
+
+
 def stream_check_run(spark: SparkSession, root: str) -> DataFrame:
     job = StreamJob(spark, new_store(spark, "stream-check-run"), "check_run")
     receipts = stream_linked(spark, "receipt_base", warehouse_link(root))

@@ -29,6 +29,7 @@ JOBS = [
     (streams.stream_receipt_null_counts, streams.STREAM_RECEIPT_NULL_COUNTS_SQL),
     (streams.stream_report_failures, streams.STREAM_REPORT_FAILURES_SQL),
     (streams.stream_check_status_sink, streams.STREAM_CHECK_STATUS_SINK_SQL),
+    (streams.stream_check_run, streams.STREAM_CHECK_RUN_SQL),
     (streams.stream_report_latest_status, reports.REPORT_LATEST_STATUS_SQL),
     (streams.stream_receipt_orphans, receipts.RECEIPT_ORPHANS_SQL),
     (streams.stream_contract_changes_merge, contracts.CONTRACT_CHANGES_MERGE_SQL),
