@@ -120,3 +120,18 @@ def test_check_run_grows_the_log_by_the_registry(spark, small):
     rows = checks.check_run(spark, small)
     assert rows.count() == read(spark, small, "check_rules").count()
     assert rows.where(F.col("check_result").isNull()).count() == 0
+
+
+def test_append_status_conforms_results_into_the_log(spark, scratch, tables):
+    from tablewarden.plans.checks import append_status
+    from tablewarden.sources.links import scan_table
+
+    store = TableStore(spark, scratch)
+    store.create_table("check_status", CHECK_STATUS, WIDTHS["check_status"])
+    results = run_rules(spark, _rules(spark), tables, "", "2024-02-01 08:30:15.750")
+    appended = append_status(results, store)
+    assert appended.count() == len(RULES)
+    assert appended.where(F.col("db_environment").isNotNull()).count() == 0
+    assert {r.checking_time for r in appended.collect()} == {dt.datetime(2024, 2, 1, 8, 30, 15)}
+    store.view("check_status")
+    assert scan_table(spark, "check_status").count() == len(RULES)
