@@ -19,15 +19,33 @@ def floor_to_second(c: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c))
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp's wall-clock value.
+
+    The fields are read as UTC, so differences never depend on the session
+    zone (``timestamp_diff`` on zone-less values goes through it and is off
+    by an hour across a daylight-saving change).
+    """
+    c = col(c)
+    return F.unix_micros(
+        F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                         F.extract(F.lit("SECOND"), c), F.lit("UTC"))
+    )
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in whole microseconds."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in seconds, microseconds as the fraction."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double") / F.lit(1_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """``floor((end - start) / 86,400 s)``, negative when end comes first."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(86_400_000_000)).cast("bigint")
 
 
 def month_start(c: str | Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import is_missing, strip_white
-from tablewarden.functions.times import month_start, whole_days_between
+from tablewarden.functions.times import micros_between, month_start, whole_days_between
 from tablewarden.operators.dedup import latest_per_key
 from tablewarden.plans.common import new_store, read
 from tablewarden.sources.schemas import RECEIPT_BASE
@@ -198,7 +198,7 @@ FROM receipt_base WHERE budget_profit < 0 AND NOT isnan(budget_profit) GROUP BY
 
 def late_loads(receipts: DataFrame, days: int = 30) -> DataFrame:
     """Receipts loaded more than ``days`` after their receipt date, with whole days of delay."""
-    late = F.timestamp_diff("MICROSECOND", F.col("receipt_date"), F.col("loaded_at")) > F.lit(days * DAY_SECONDS * 1_000_000)
+    late = micros_between("receipt_date", "loaded_at") > F.lit(days * DAY_SECONDS * 1_000_000)
     return receipts.where(late).select(
         "receipt_id", "contract_id", "receipt_date", "loaded_at", whole_days_between("receipt_date", "loaded_at").alias("delay_days")
     )

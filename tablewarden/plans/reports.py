@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import upper_trim
-from tablewarden.functions.times import seconds_between
+from tablewarden.functions.times import micros_between, seconds_between
 from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.common import new_store, read
 
@@ -116,7 +116,7 @@ def stuck_runs(events: DataFrame, hours: float = 6.0) -> DataFrame:
     s = run_summary(events).where(F.col("running").isNotNull() & F.col("end").isNull())
     s = s.withColumn("_ref", F.lit(latest_event.isoformat(sep=" ")).cast("timestamp_ntz"))
     since = F.col("running.t")
-    over = F.timestamp_diff("MICROSECOND", since, F.col("_ref")) > F.lit(int(hours * 3600 * 1_000_000))
+    over = micros_between(since, F.col("_ref")) > F.lit(int(hours * 3600 * 1_000_000))
     return s.where(over).select(
         "run_id", F.col("run_code").alias("report_code"), upper_trim(F.col("running.env")).alias("db_environment"),
         since.alias("running_since"), (seconds_between(since, F.col("_ref")) / 3600.0).alias("hours_stuck"),
@@ -146,7 +146,7 @@ def late_events(events: DataFrame, seconds: int = 3600) -> DataFrame:
     delay = seconds_between("status_time", "received_at")
     return (
         events.dropDuplicates(["status_id"])
-        .where(F.timestamp_diff("MICROSECOND", F.col("status_time"), F.col("received_at")) > F.lit(seconds * 1_000_000))
+        .where(micros_between("status_time", "received_at") > F.lit(seconds * 1_000_000))
         .select("status_id", "run_id", "status", "status_time", "received_at", delay.alias("delay_seconds"))
     )
 

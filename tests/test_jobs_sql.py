@@ -85,3 +85,26 @@ def test_job_matches_expected_sql(spark, job, sql, folder):
     root = f"{DATA}/{folder}"
     only_job, only_sql = compare(job(spark, root), sql, root, TABLES)
     assert not only_job and not only_sql, (list(only_job)[:3], list(only_sql)[:3])
+
+
+ZONE_SENSITIVE = [
+    (reports.report_run_durations, reports.REPORT_RUN_DURATIONS_SQL),
+    (reports.report_late_events, reports.REPORT_LATE_EVENTS_SQL),
+    (reports.report_stuck_runs, reports.REPORT_STUCK_RUNS_SQL),
+    (receipts.receipt_late_loads, receipts.RECEIPT_LATE_LOADS_SQL),
+    (receipts.receipts_after_contract_end, receipts.RECEIPTS_AFTER_CONTRACT_END_SQL),
+    (checklog.conform_status_times, checklog.CONFORM_STATUS_TIMES_SQL),
+    (checklog.stale_rules, checklog.STALE_RULES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[j.__name__ for j, _ in ZONE_SENSITIVE])
+def test_times_do_not_depend_on_the_session_zone(spark, job, sql):
+    # sf0.01 holds a run that crosses the 2024-03-10 daylight-saving change in New York.
+    root = f"{DATA}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        only_job, only_sql = compare(job(spark, root), sql, root, TABLES)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not only_job and not only_sql, (list(only_job)[:3], list(only_sql)[:3])
