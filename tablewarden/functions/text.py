@@ -7,8 +7,6 @@ that rule explicit and keep it pushable into the Parquet scan.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,18 +58,31 @@ def strip_white(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
 
 
-def _nfc_trim(value: str | None) -> str | None:
-    if value is None:
-        return None
-    out = unicodedata.normalize("NFC", value.strip()).strip()
-    return out or None
+def _nfc_trim_udf():
+    """The pandas UDF behind :func:`nfc_trim`.
+
+    The conversion is a nested function, so Spark ships it to the Python
+    workers by value and they need no copy of this package.
+    """
+
+    def conform(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(value):
+            if value is None:
+                return None
+            out = unicodedata.normalize("NFC", value.strip()).strip()
+            return out or None
+
+        return s.map(one, na_action="ignore").astype(object).where(s.notna(), None)
+
+    return pandas_udf(conform, T.StringType())
 
 
-@pandas_udf(T.StringType())
-def nfc_trim(s: pd.Series) -> pd.Series:
+def nfc_trim(c: str | Column) -> Column:
     """Unicode white space stripped, NFC form, blank as NULL.
 
     Spark has no Unicode normalization function, so this one step runs as an
     Arrow-batched pandas UDF.
     """
-    return s.map(_nfc_trim, na_action="ignore").astype(object).where(s.notna(), None)
+    return _nfc_trim_udf()(col(c))
