@@ -340,3 +340,41 @@ def receipt_incremental_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 RECEIPT_INCREMENTAL_CHECK_SQL = RECEIPT_DAILY_NULL_RATE_SQL
+
+
+def currency_mix(receipts: DataFrame) -> DataFrame:
+    """Contracts whose receipts (latest load of each) use more than one currency value.
+
+    Amounts of such contracts cannot be summed without conversion.  The
+    receipts are first reduced per contract and currency (a partial
+    aggregate, so the hot contract is a handful of rows), then per contract.
+    """
+    per_currency = (
+        latest_receipts(receipts)
+        .where(F.col("contract_id").isNotNull())
+        .groupBy("contract_id", "currency")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        per_currency.groupBy("contract_id")
+        .agg(
+            F.count(F.lit(1)).alias("currencies"),
+            # One-field structs keep a NULL currency, which collect_list would drop.
+            F.transform(F.sort_array(F.collect_list(F.struct("currency"))), lambda x: x["currency"]).alias("currency_values"),
+            F.sum("_n").alias("receipts"),
+        )
+        .where(F.col("currencies") > 1)
+    )
+
+
+def receipt_currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts paid in more than one currency value (as stored, NULL counting as one)."""
+    return currency_mix(read(spark, root, "receipt_base"))
+
+
+RECEIPT_CURRENCY_MIX_SQL = """
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY loaded_at DESC) rn FROM receipt_base) WHERE rn = 1),
+c AS (SELECT contract_id, currency, count(*) AS n FROM r WHERE contract_id IS NOT NULL GROUP BY 1, 2)
+SELECT contract_id, count(*) AS currencies, list_sort(list(currency), 'ASC', 'NULLS FIRST') AS currency_values, sum(n) AS receipts
+FROM c GROUP BY contract_id HAVING count(*) > 1
+"""

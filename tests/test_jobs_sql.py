@@ -68,6 +68,7 @@ JOBS = [
     (receipts.receipt_future_dates, receipts.RECEIPT_FUTURE_DATES_SQL),
     (receipts.receipt_daily_null_rate, receipts.RECEIPT_DAILY_NULL_RATE_SQL),
     (receipts.receipt_incremental_check, receipts.RECEIPT_INCREMENTAL_CHECK_SQL),
+    (receipts.receipt_currency_mix, receipts.RECEIPT_CURRENCY_MIX_SQL),
     (reports.report_status_dedup, reports.REPORT_STATUS_DEDUP_SQL),
     (reports.report_latest_status, reports.REPORT_LATEST_STATUS_SQL),
     (reports.report_run_durations, reports.REPORT_RUN_DURATIONS_SQL),
