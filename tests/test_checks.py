@@ -92,11 +92,29 @@ def test_wrapped_text_keeps_trailing_comments_inside(spark):
     assert spark.sql(wrap_as_subquery("SELECT 1 AS x -- note")).count() == 1
 
 
-def test_null_rules_of_a_table_share_one_scan(spark, tables):
+def test_null_rules_of_a_table_share_one_scan(spark, small):
     from tablewarden.plans.checks import null_rule_outcomes
+    from tablewarden.plans.common import read
+    from tablewarden.sources.schemas import CHECKED_TABLES
+
+    tables = {t: read(spark, small, t) for t in CHECKED_TABLES}
+    plan = null_rule_outcomes(spark, read(spark, small, "check_rules"), tables)._jdf.queryExecution().executedPlan().toString()
+    for t in CHECKED_TABLES:
+        assert plan.count(f"{t}.parquet]") == 1, t
+
 
-    plan = null_rule_outcomes(spark, _rules(spark), tables)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("LocalRelation [contract_id") <= 1
+def test_rule_counts_equal_the_null_filter(spark, odd):
+    from tablewarden.operators.relational import filter_is_null
+    from tablewarden.plans.checks import null_rule_outcomes
+    from tablewarden.plans.common import read
+    from tablewarden.sources.schemas import CHECKED_TABLES
+
+    tables = {t: read(spark, odd, t) for t in CHECKED_TABLES}
+    rules = read(spark, odd, "check_rules")
+    counted = {r.rule_id: r.violations for r in null_rule_outcomes(spark, rules, tables).collect() if r.condition is None}
+    assert counted
+    for r in rules.where(F.col("rule_id").isin(list(counted))).collect():
+        assert counted[r.rule_id] == filter_is_null(tables[r.table_name.lower()], r.column_name).count()
 
 
 def test_a_run_that_does_not_fit_the_log_appends_nothing(spark, scratch):
