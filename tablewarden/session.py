@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tablewarden") -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "tablewarden") -> SparkSession:
     """A session with the settings every job of the library assumes.
 
+    ``master=None`` keeps the master chosen by ``spark-submit`` (or Spark's
+    default).
+
     * ANSI SQL and a UTC session zone, so that text and time semantics do not
       depend on the host.
     * Adaptive query execution with skew-join splitting and partition
@@ -18,9 +21,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     * The RocksDB state store, so that streaming state (one row per report
       run or hour window) lives on disk rather than in executor memory.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
