@@ -85,6 +85,9 @@ def scan_linked(
         if declared is None:
             return df
         by_lower = {c.lower(): c for c in df.columns}
+        missing = [f.name for f in declared.fields if f.name.lower() not in by_lower]
+        if missing:
+            raise ValueError(f"{table} through link {link.name} lacks declared columns {missing}")
         return df.select(*[df[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in declared.fields])
     reader = spark.read.options(**link.options)
     if declared is not None:
