@@ -284,3 +284,26 @@ FROM cols LEFT JOIN r ON lower(cols.table_name) = r.t AND lower(cols.column_name
 
 
 RULE_COVERAGE_SQL = _coverage_sql()
+
+
+# -- duplicates ----------------------------------------------------------------------------------
+def without_duplicate_rules(rules: DataFrame) -> DataFrame:
+    """The registry without rules that repeat a smaller rule_id's four fields (NULL equal to NULL)."""
+    first = rules.groupBy(*RULE_FIELDS).agg(F.min("rule_id").alias("rule_id")).select("rule_id")
+    return rules.join(first, "rule_id", "left_semi")
+
+
+def check_rules_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the registry with each repeated rule kept once, under its smallest id."""
+    store = new_store(spark, "registry-dedup")
+    return store.publish("check_rules", without_duplicate_rules(read(spark, root, "check_rules")), widths=WIDTHS["check_rules"])
+
+
+CHECK_RULES_DEDUP_SQL = """
+SELECT * FROM check_rules r
+WHERE NOT EXISTS (
+  SELECT 1 FROM check_rules s
+  WHERE s.rule_id < r.rule_id AND s.table_name IS NOT DISTINCT FROM r.table_name
+    AND s.check_type IS NOT DISTINCT FROM r.check_type AND s.column_name IS NOT DISTINCT FROM r.column_name
+    AND s.sql_code IS NOT DISTINCT FROM r.sql_code)
+"""

@@ -45,6 +45,7 @@ JOBS = [
     (registry.check_rules_upsert, registry.CHECK_RULES_UPSERT_SQL),
     (registry.check_rules_history, registry.CHECK_RULES_HISTORY_SQL),
     (registry.rule_coverage, registry.RULE_COVERAGE_SQL),
+    (registry.check_rules_dedup, registry.CHECK_RULES_DEDUP_SQL),
     (contracts.contract_changes_merge, contracts.CONTRACT_CHANGES_MERGE_SQL),
     (contracts.contract_versions, contracts.CONTRACT_VERSIONS_SQL),
     (contracts.contract_leader_edit, contracts.CONTRACT_LEADER_EDIT_SQL),
