@@ -153,3 +153,18 @@ def test_append_status_conforms_results_into_the_log(spark, scratch, tables):
     assert {r.checking_time for r in appended.collect()} == {dt.datetime(2024, 2, 1, 8, 30, 15)}
     store.view("check_status")
     assert scan_table(spark, "check_status").count() == len(RULES)
+
+
+def test_sql_rules_see_the_log_as_it_was_before_their_run(spark, scratch, small):
+    from tablewarden.plans.checks import execute_run
+
+    store = TableStore(spark, scratch)
+    store.create_table("log", CHECK_STATUS, WIDTHS["check_status"])
+    rules = spark.createDataFrame(
+        [(1, "check_status", "SQL", None, "SELECT * FROM check_status", "o", T0),
+         (2, "check_status", "NOT_NULL", "check_result", None, "o", T0)], CHECK_RULES)
+    first = {r.error_notes for r in execute_run(spark, small, store, "log", "t", "2024-01-01 00:00:00", rules=rules).collect()}
+    second = {r.error_notes for r in execute_run(spark, small, store, "log", "t", "2024-01-02 00:00:00", rules=rules).collect()}
+    assert first == {"rule 1: 0 rows", "rule 2: 0 rows"}
+    assert second == {"rule 1: 2 rows", "rule 2: 0 rows"}
+    assert store.read("log").count() == 4
