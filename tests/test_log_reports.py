@@ -61,3 +61,33 @@ def test_archive_rewrites_only_the_folders_it_writes(spark, scratch):
     others = checklog.archive_folders(log).where(~((F.col("env") == "prod") & (F.col("month") == "2021-01"))).count()
     assert untouched == others
     assert back.where((F.col("env") == "prod") & (F.col("month") == "2021-01")).count() == 3
+
+
+def test_violation_anomalies_match_exact_median_and_mad(spark):
+    import datetime as dt
+    import statistics
+
+    from tablewarden.sources.schemas import CHECK_STATUS
+
+    t0 = dt.datetime(2024, 1, 1)
+    counts = {7: [10, 11, 9, 10, 12, 10, 11, 95, 10, 9], 8: [0] * 9 + [3], 9: [5, 6, 400]}
+    rows = []
+    for rid, series in counts.items():
+        for i, n in enumerate(series):
+            at = t0 + dt.timedelta(days=i)
+            rows.append(("PROD ", "t", "SQL", "FAIL", f"rule {rid}: {n} rows", at))
+            rows.append(("prod", "t", "SQL", "FAIL", f"rule {rid}: {n} rows", at))  # same run, another spelling
+    rows.append(("prod", "t", "SQL", "ERROR", "rule 7: PARSE_SYNTAX_ERROR", t0 + dt.timedelta(days=30)))
+    got = {(r.rule_id, r.checking_time) for r in checklog.violation_anomalies(spark.createDataFrame(rows, CHECK_STATUS)).collect()}
+    expected = set()
+    for rid, series in counts.items():
+        if len(series) < 8:
+            continue
+        m = statistics.median_low(series)
+        mad = statistics.median_low([abs(x - m) for x in series])
+        for i, n in enumerate(series):
+            score = (n - m) / (1.4826 * mad) if mad > 0 else (float("inf") if n != m else 0.0)
+            if abs(score) > 3.5:
+                expected.add((rid, t0 + dt.timedelta(days=i)))
+    assert got == expected
+    assert (7, t0 + dt.timedelta(days=7)) in got and (8, t0 + dt.timedelta(days=9)) in got
