@@ -329,6 +329,8 @@ def receipt_incremental_check(spark: SparkSession, root: str) -> DataFrame:
     """
     receipts = read(spark, root, "receipt_base")
     bounds = receipts.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    if bounds.hi is None:
+        return with_null_rate(daily_null_counts(receipts))
     store = new_store(spark, "receipt-incremental")
     cutoffs = [f"{y}-01-01 00:00:00" for y in range(bounds.lo.year + 1, bounds.hi.year + 1)]
     cutoffs.append(bounds.hi.isoformat(sep=" "))

@@ -114,7 +114,8 @@ def stuck_runs(events: DataFrame, hours: float = 6.0) -> DataFrame:
     # The latest event time is a single value, read once and used as a literal.
     latest_event = events.agg(F.max("status_time")).first()[0]
     s = run_summary(events).where(F.col("running").isNotNull() & F.col("end").isNull())
-    s = s.withColumn("_ref", F.lit(latest_event.isoformat(sep=" ")).cast("timestamp_ntz"))
+    ref = None if latest_event is None else latest_event.isoformat(sep=" ")
+    s = s.withColumn("_ref", F.lit(ref).cast("timestamp_ntz"))
     since = F.col("running.t")
     over = micros_between(since, F.col("_ref")) > F.lit(int(hours * 3600 * 1_000_000))
     return s.where(over).select(

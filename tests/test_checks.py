@@ -168,3 +168,13 @@ def test_sql_rules_see_the_log_as_it_was_before_their_run(spark, scratch, small)
     assert first == {"rule 1: 0 rows", "rule 2: 0 rows"}
     assert second == {"rule 1: 2 rows", "rule 2: 0 rows"}
     assert store.read("log").count() == 4
+
+
+def test_jobs_on_empty_tables_return_empty_results(spark, scratch):
+    from tablewarden.plans import receipts, reports
+    from tablewarden.sources.schemas import RECEIPT_BASE, REPORT_STATUS
+
+    spark.createDataFrame([], REPORT_STATUS).write.parquet(f"{scratch}/w/report_status.parquet")
+    spark.createDataFrame([], RECEIPT_BASE).write.parquet(f"{scratch}/w/receipt_base.parquet")
+    assert reports.report_stuck_runs(spark, f"{scratch}/w").count() == 0
+    assert receipts.receipt_incremental_check(spark, f"{scratch}/w").count() == 0
