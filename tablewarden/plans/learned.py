@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.common import read
+from tablewarden.session import ensure_checkpoint_dir
 
 ROBUST = 1.4826
 
@@ -180,6 +181,11 @@ def match_duplicates(contracts: DataFrame, threshold: float = 0.5, seed: int = 1
     matches = scored.where(F.col("match_probability") >= threshold).select(
         "contract_id_a", "contract_id_b", "match_probability", "number_sim", "name_sim", "amount_close", "day_close"
     )
+    # Checkpointed to the shared folder, so the cached inputs can be released.
+    ensure_checkpoint_dir(contracts.sparkSession)
+    matches = matches.checkpoint()
+    for cached in (numbered, candidates, keys):
+        cached.unpersist()
     return matches, accuracy
 
 
