@@ -5,7 +5,7 @@ from tablewarden.plans.common import read
 from tests.conftest import DATA
 
 
-def _checks(spark, folder):
+def _log_by_check(spark, folder):
     pdf = read(spark, f"{DATA}/{folder}", "check_status").toPandas().drop_duplicates()
     pdf["rule_id"] = pd.to_numeric(pdf.error_notes.str.extract(r"^rule ([0-9]+):", expand=False), errors="coerce")
     return pdf[pdf.rule_id.notna()]
@@ -15,7 +15,7 @@ def test_fail_streaks_match_brute_force(spark):
     got = {(r.db_environment, r.rule_id, r.streak_start): (r.streak_end, r.runs, r.open)
            for r in checklog.check_fail_streaks(spark, f"{DATA}/odd").collect()}
     expected = {}
-    for (env, rid), g in _checks(spark, "odd").groupby(["db_environment", "rule_id"]):
+    for (env, rid), g in _log_by_check(spark, "odd").groupby(["db_environment", "rule_id"]):
         g = g.sort_values(["checking_time", "check_result", "error_notes", "table_name", "check_type"], na_position="first")
         fails = [(str(x).strip().upper() == "FAIL") if x is not None else False for x in g.check_result]
         times = list(g.checking_time)
@@ -35,7 +35,7 @@ def test_fail_streaks_match_brute_force(spark):
 def test_flapping_matches_brute_force(spark):
     got = {(r.db_environment, r.rule_id): (r.runs, r.changes) for r in checklog.check_flapping(spark, f"{DATA}/odd").collect()}
     expected = {}
-    pdf = _checks(spark, "odd")
+    pdf = _log_by_check(spark, "odd")
     pdf = pdf[pdf.check_result.notna()].copy()
     pdf["r"] = pdf.check_result.str.strip().str.upper()
     for (env, rid), g in pdf.groupby(["db_environment", "rule_id"]):
