@@ -1,18 +1,14 @@
-"""Connected components of records linked through shared keys.
+"""Connected components of linked records.
 
-Records that share any *link key* (for instance a normalized contract
-number) belong together, transitively.  Instead of materialising record
-pairs (quadratic in a group), records and keys form a bipartite graph that
-is solved by alternating minimum-label propagation:
+``components_of_links`` alternates two steps until nothing changes.  Each node
+looks at its smallest neighbour and itself: the *large star* step links its larger
+neighbours to that smallest node, the *small star* step its smaller ones.  Every
+tree ends as a star around its smallest node.  Path lengths shrink by a factor
+each time, so the number of rounds grows with the logarithm of the longest chain.
 
-1. every key takes the smallest label of its records;
-2. every record takes the smallest label of its keys;
-
-until no label changes.  Both steps are aggregations with a map-side
-partial step, so a key shared by a third of all records is reduced before
-the shuffle.  Labels are checkpointed to the shared checkpoint folder each
-round, which bounds the lineage and lets a lost executor recompute only the
-last round.
+Each step is an aggregation with a map-side part and a join that adaptive
+execution can broadcast or split.  Links are checkpointed to the shared folder
+after each round, which bounds the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -23,30 +19,50 @@ from pyspark.sql import functions as F
 from tablewarden.session import ensure_checkpoint_dir
 
 
-def connected_components(memberships: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m"))
+    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of ``links`` that another is linked to; component = smallest node.
+
+    ``links`` holds pairs of nodes in any order, repeated or not.  Links with a NULL end
+    and links of a node to itself say nothing and are left out, so a node without other
+    links is absent from the result.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    stars = whole.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        # The links of a round are a set, so a count and a sum of hashes tell whether it changed.
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
+
+
+def connected_components(memberships: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """``(node, component)`` for every node of ``memberships``; component = smallest node id.
 
-    ``memberships`` has one row per (node, link key); NULL keys never link.
+    ``memberships`` has one row per (node, link key): nodes that share a key belong
+    together, transitively.  NULL keys never link.  Each key links its nodes to its
+    smallest one, so a key shared by many records makes no pairs.
     """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).where(F.col("link").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(link_label, "link")
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .join(labels.withColumnRenamed("label", "old"), "node")
-            .select("node", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("changed"))
-            .checkpoint()
-        )
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("node", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    held = memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).where("node IS NOT NULL").checkpoint()
+    keyed = held.where("link IS NOT NULL")
+    centres = keyed.groupBy("link").agg(F.min("node").alias("b"))
+    found = components_of_links(keyed.join(centres, "link").select(F.col("node").alias("a"), "b"))
+    return held.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
