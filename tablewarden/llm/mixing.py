@@ -40,7 +40,7 @@ def shuffle_key(seed: int) -> Column:
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, copies: int = COPIES) -> DataFrame:
-    """``source, lane, weight, source_size, n_docs, target, level, total``: the words each source should give.
+    """``source, lane, weight, source_size, n_docs, n_all, target, level, total``: the words each source should give.
 
     Sources get ``weights`` in order of their names by code point, null last.  The
     budget is shared by weight; a target stops at ``copies`` times the source's size
@@ -61,7 +61,8 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
         # The shared level rises while sources fill up and falls after the first that doesn't.
         .withColumn("level", F.max((F.col("total") - F.col("spent")) / F.col("open")).over(everything))
         .withColumn("target", F.least("full", F.col("weight") * F.col("level")))
-        .select("source", "lane", "weight", "source_size", "n_docs", "target", "level", "total")
+        .withColumn("n_all", F.sum("n_docs").over(everything))
+        .select("source", "lane", "weight", "source_size", "n_docs", "n_all", "target", "level", "total")
     )
 
 
@@ -92,7 +93,6 @@ def mix_order(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: flo
     level, ranges = F.greatest("level", F.lit(1e-9)), F.ceil(F.sqrt("n_all"))
     queued = (
         placed.join(buckets.drop("words"), ["lane", "bucket"])
-        .join(lanes.agg(F.sum("n_docs").alias("n_all")), F.lit(True))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         .withColumn("finish", finish)
         .withColumn("range", F.floor(ranges * F.when(F.col("finish") <= level, F.col("finish") / level).otherwise(1 + F.log(F.greatest(F.col("finish") / level, F.lit(1.0))))))
