@@ -30,8 +30,8 @@ def is_missing(c: str | Column, text: bool = True) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
-    """Text of one or more characters that are all white space."""
-    return F.coalesce(col(c).rlike(r"^\s+$"), F.lit(False))
+    """Text of one or more characters that are all white space, ideographic spaces included."""
+    return F.coalesce(col(c).rlike(r"(?U)^\s+$"), F.lit(False))
 
 
 def empty_to_null(c: str | Column) -> Column:

@@ -53,7 +53,7 @@ def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFra
 
 
 def connected_components(memberships: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
-    """``(node, component)`` for every node of ``memberships``; component = smallest node id.
+    """``(node, component)`` for every node with a link key; component = smallest node id.
 
     ``memberships`` has one row per (node, link key): nodes that share a key belong
     together, transitively.  NULL keys never link.  Each key links its nodes to its
@@ -61,8 +61,7 @@ def connected_components(memberships: DataFrame, node: str = "node", link: str =
     """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
-    held = memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).where("node IS NOT NULL").checkpoint()
-    keyed = held.where("link IS NOT NULL")
+    keyed = memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).where("node IS NOT NULL AND link IS NOT NULL").checkpoint()
     centres = keyed.groupBy("link").agg(F.min("node").alias("b"))
     found = components_of_links(keyed.join(centres, "link").select(F.col("node").alias("a"), "b"))
-    return held.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return keyed.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewarden.session import ensure_checkpoint_dir
+
 
 def sequence_within_key(
     df: DataFrame,
@@ -33,7 +35,8 @@ def sequence_within_key(
     ``order`` must order the rows of a key totally.  NULL keys form a group.
     """
     lag, lead, running = list(lag), list(lead), list(running)
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_chunk", *keys).orderBy(*order)
     local = ranged.withColumn("_lpos", F.row_number().over(w)).withColumn(
         "_ln", F.count(F.lit(1)).over(Window.partitionBy("_chunk", *keys))

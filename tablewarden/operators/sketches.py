@@ -1,55 +1,22 @@
-"""One-pass estimates for very large tables: heavy hitters and column samples.
+"""Most frequent keys and column samples of very large tables.
 
 Spark's own sketches cover distinct counts (``approx_count_distinct``, a
 HyperLogLog++) and quantiles (``percentile_approx``, a Greenwald-Khanna
-summary).  Heavy hitters are found here with per-partition summaries: each
-task counts its keys and keeps only its ``capacity`` most frequent ones plus
-the count below which it dropped keys.  Only these summaries are shuffled,
-so the cost is one scan and a shuffle of ``capacity`` rows per partition,
-whatever the skew.
+summary).  Frequent keys are counted exactly: each task adds up its own rows
+first, so a hot key costs one row per task in the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _summaries(key: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for b in batches:
-            vc = b[key].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        kept = counts.iloc[:capacity]
-        dropped_at = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        yield pd.DataFrame({
-            key: kept.index.astype("int64"),
-            "n": kept.values.astype("int64"),
-            "floor": dropped_at,
-        })
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int, capacity: int = 2000) -> DataFrame:
-    """The ``k`` most frequent non-NULL values of an integer ``key``, with estimated counts.
-
-    Each estimate is the sum of the per-partition counts that were kept; it
-    undercounts a key by at most the sum of the partitions' drop levels,
-    which is below ``N / (capacity + 1)`` for ``N`` non-NULL rows.
-    """
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("n", T.LongType()), T.StructField("floor", T.LongType())])
-    parts = df.select(key).mapInPandas(_summaries(key, capacity), schema)
-    merged = parts.groupBy(key).agg(F.sum("n").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col(key)).limit(k)
+def heavy_hitters(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` most frequent non-NULL values of ``key`` with their counts ``n``; ties by key."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col(key)).limit(k)
 
 
 def sampled_missing_rates(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:

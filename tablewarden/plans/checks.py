@@ -97,8 +97,13 @@ class SqlAnalysis:
 
 
 def analyze_sql(spark: SparkSession, text: str) -> SqlAnalysis:
-    """Parse and resolve a rule's query without running it."""
+    """Parse and resolve a rule's query without running it.
+
+    The text must also parse alone: otherwise one that closes the surrounding
+    parenthesis itself would pass as a query.
+    """
     try:
+        spark.sql(f"EXPLAIN\n{text}")
         return SqlAnalysis(text, spark.sql(wrap_as_subquery(text)), None)
     except Exception as err:  # every failure is a rule outcome
         return SqlAnalysis(text, None, condition_of(err))
@@ -110,7 +115,7 @@ def _outcome_frame(spark: SparkSession, outcomes: list[tuple]) -> DataFrame:
 
 def _log_rows(rules: DataFrame, outcomes: DataFrame, environment: str, at) -> DataFrame:
     """Log rows of ``rules`` from their ``(rule_id, violations, condition)``."""
-    joined = rules.join(F.broadcast(outcomes), "rule_id", "left")
+    joined = rules.join(outcomes, "rule_id", "left")
     n = F.col("violations")
     result = F.when(F.col("condition").isNotNull(), "ERROR").when(n == 0, "PASS").otherwise("FAIL")
     notes = F.when(
@@ -176,12 +181,12 @@ def null_rule_outcomes(spark: SparkSession, rules: DataFrame, tables: dict[str,
         )
         stacked = per_column.unpivot([], [f"c{i}" for i in range(len(names))], "_slot", "violations")
         slots = spark.createDataFrame([(f"c{i}", c) for i, c in enumerate(names)], "_slot string, column_key string")
-        counts.append(stacked.join(F.broadcast(slots), "_slot").select(F.lit(table).alias("table_key"), "column_key", "violations"))
+        counts.append(stacked.join(slots, "_slot").select(F.lit(table).alias("table_key"), "column_key", "violations"))
     if valid:
         keyed = spark.createDataFrame(valid, "rule_id bigint, table_key string, column_key string")
         all_counts = reduce(DataFrame.unionByName, counts)
         frames.append(
-            keyed.join(F.broadcast(all_counts), ["table_key", "column_key"])
+            keyed.join(all_counts, ["table_key", "column_key"])
             .select("rule_id", "violations", F.lit(None).cast("string").alias("condition"))
         )
     return reduce(DataFrame.unionByName, frames)
@@ -233,23 +238,29 @@ def null_check_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- SQL rules -----------------------------------------------------------------------------------
+def count_rows(rows: DataFrame) -> int:
+    """Number of rows, with every selected value evaluated.
+
+    A plain count would skip the select list and hide its run-time errors.
+    """
+    named = rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
+    values = [F.to_json(F.struct(f.name)) if isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType, T.VariantType)) else F.col(f.name) for f in named.schema]
+    return named.agg(F.count(F.lit(1)), F.max(F.xxhash64(*values))).first()[0]
+
+
 def count_sql_texts(spark: SparkSession, analyses: list[SqlAnalysis]) -> dict[str, tuple[int | None, str | None]]:
-    """Row counts of the resolvable texts, in one job; run-time failures isolated."""
-    ok = [a for a in analyses if a.plan is not None]
-    results: dict[str, tuple[int | None, str | None]] = {a.text: (None, a.condition) for a in analyses if a.plan is None}
-    if not ok:
-        return results
-    counted = [a.plan.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, a in enumerate(ok)]
-    try:
-        for row in reduce(DataFrame.unionByName, counted).collect():
-            results[ok[row.i].text] = (row.n, None)
-    except Exception:  # fall back to isolating the failing text
-        for i, a in enumerate(ok):
-            try:
-                results[a.text] = (counted[i].first().n, None)
-            except Exception as err:  # the failure is the outcome
-                results[a.text] = (None, condition_of(err))
-    return results
+    """Row count or error condition of each text; each runs as a job of its own, several at once."""
+
+    def outcome(a: SqlAnalysis) -> tuple[int | None, str | None]:
+        if a.plan is None:
+            return None, a.condition
+        try:
+            return count_rows(a.plan), None
+        except Exception as err:  # the failure is the outcome
+            return None, condition_of(err)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return dict(zip([a.text for a in analyses], pool.map(outcome, analyses)))
 
 
 def sql_rule_outcomes(spark: SparkSession, rules: DataFrame) -> DataFrame:

@@ -168,8 +168,8 @@ def validate_rules(spark: SparkSession, rules: DataFrame, tables: dict[str, Data
     ).withColumn("_known_column", F.lit(True))
     first_of_kind = F.min("rule_id").over(Window.partitionBy(*RULE_FIELDS))
     r = (
-        rules.join(F.broadcast(resolves), "rule_id", "left")
-        .join(F.broadcast(known), (F.lower("table_name") == F.col("t")) & (F.lower("column_name") == F.col("c")), "left")
+        rules.join(resolves, "rule_id", "left")
+        .join(known, (F.lower("table_name") == F.col("t")) & (F.lower("column_name") == F.col("c")), "left")
         .withColumn("_first", first_of_kind)
     )
     table_known = F.lower("table_name").isin(*[t.lower() for t in tables])

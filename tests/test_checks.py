@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators.tables import TableStore
+from tablewarden.plans import checks
 from tablewarden.plans.checks import append_run, run_rules, wrap_as_subquery
 from tablewarden.sources.schemas import CHECK_RULES, CHECK_STATUS, MANAGE_CONTRACT, RECEIPT_BASE, REPORT_STATUS, WIDTHS
 
@@ -178,3 +179,10 @@ def test_jobs_on_empty_tables_return_empty_results(spark, scratch):
     spark.createDataFrame([], RECEIPT_BASE).write.parquet(f"{scratch}/w/receipt_base.parquet")
     assert reports.report_stuck_runs(spark, f"{scratch}/w").count() == 0
     assert receipts.receipt_incremental_check(spark, f"{scratch}/w").count() == 0
+
+
+def test_sql_rules_report_hidden_errors_and_unbalanced_text(spark, small):
+    checks.register_checked_tables(spark, small)
+    texts = ["SELECT 1/0 FROM manage_contract", "SELECT 1) a, (SELECT 2", "SELECT map('a', 1) AS m, 2 AS m"]
+    got = checks.count_sql_texts(spark, [checks.analyze_sql(spark, t) for t in texts])
+    assert [got[t] for t in texts] == [(None, "DIVIDE_BY_ZERO"), (None, "PARSE_SYNTAX_ERROR"), (1, None)]

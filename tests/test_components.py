@@ -64,3 +64,8 @@ def test_duplicate_clusters_match_brute_force(spark, odd):
         sizes[c] = sizes.get(c, 0) + 1
     expected = {(n, c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
     assert got == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(5000).selectExpr("id AS node", "explode(array(id, id + 1)) AS link")
+    assert {r.component for r in connected_components(chain).select("component").distinct().collect()} == {0}

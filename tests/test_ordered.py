@@ -1,5 +1,8 @@
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tablewarden.operators.ordered import sequence_within_key
 
 
@@ -28,3 +31,19 @@ def test_sequence_matches_brute_force_with_a_hot_key(spark):
             expected[(k, t)] = (i + 1, len(items), items[i - 1][0] if i else None,
                                 items[i + 1][0] if i + 1 < len(items) else None, run)
     assert got == expected
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_every_row_of_a_large_table_is_written(spark, scratch, adaptive):
+    n = 250_000
+    rows = spark.range(n).select((F.col("id") % 3).alias("k"), F.col("id").alias("t"), F.lit(1).alias("f"), F.concat(F.lit("row "), F.col("id")).alias("name"))
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        sequence_within_key(rows, ["k"], ["t"], lag=["t"], lead=["t"], running=["f"]).write.parquet(f"{scratch}/rows")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    out = spark.read.parquet(f"{scratch}/rows")
+    place = F.floor(F.col("t") / 3) + 1
+    right = (F.col("_pos") == place) & (F.col("_run_f") == place) & F.col("name").eqNullSafe(F.concat(F.lit("row "), F.col("t")))
+    right &= F.col("_lag_t").eqNullSafe(F.when(F.col("t") >= 3, F.col("t") - 3)) & F.col("_lead_t").eqNullSafe(F.when(F.col("t") + 3 < n, F.col("t") + 3))
+    assert (out.count(), out.where(right).count()) == (n, n)

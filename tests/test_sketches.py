@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -9,23 +10,13 @@ from tablewarden.plans.common import read
 from tests.conftest import DATA
 
 
-def test_heavy_hitters_bound_the_error_on_skewed_keys(spark):
+def test_heavy_hitters_are_exact_on_skewed_keys(spark):
     rng = random.Random(3)
-    # One key holds about a third of the rows; the rest follow a long tail.
-    keys = [1] * 3000 + [rng.randint(2, 60) for _ in range(4000)] + [rng.randint(61, 3000) for _ in range(2000)]
+    # One key holds about a third of the rows; the rest follow a long tail.  2**60 + 1 has no exact double.
+    keys = [2**60 + 1] * 3000 + [rng.randint(2, 60) for _ in range(4000)] + [rng.randint(61, 3000) for _ in range(2000)]
     df = spark.createDataFrame([(k,) for k in keys] + [(None,)] * 50, "k bigint").repartition(6)
-    capacity = 20
-    top = {r.k: r.estimate for r in heavy_hitters(df, "k", 5, capacity=capacity).collect()}
-    true = {}
-    for k in keys:
-        true[k] = true.get(k, 0) + 1
-    n = len(keys)
-    for k, est in top.items():
-        assert 0 <= true[k] - est <= n / (capacity + 1)
-    fifth = sorted(true.values(), reverse=True)[4]
-    for k, c in true.items():
-        if c > fifth + 2 * n / (capacity + 1):
-            assert k in top
+    got = [(r.k, r.n) for r in heavy_hitters(df, "k", 5).collect()]
+    assert got == sorted(Counter(keys).items(), key=lambda x: (-x[1], x[0]))[:5]
 
 
 def test_heavy_contracts_are_the_exact_top_on_real_receipts(spark):
