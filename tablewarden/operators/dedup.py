@@ -1,6 +1,6 @@
 """Exact deduplication and latest-row-per-key selection.
 
-Both are hash aggregations with a map-side partial step, so a key holding a
+Both are aggregations with a map-side partial step, so a key holding a
 third of all rows is reduced inside each input partition before the shuffle
 instead of landing whole in one task (as a window over that key would).
 """

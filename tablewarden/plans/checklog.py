@@ -10,13 +10,13 @@ of runs of one rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.functions.notes import parse_notes, rule_id_of
 from tablewarden.functions.text import byte_length, lower_trim, upper_trim
-from tablewarden.functions.times import floor_to_second
+from tablewarden.functions.times import floor_to_second, micros_between
 from tablewarden.operators.conform import conform_runs, mark_fitting
 from tablewarden.operators.dedup import distinct_rows, latest_per_key
 from tablewarden.operators.ordered import sequence_within_key
@@ -393,8 +393,16 @@ FROM r WHERE rn = 1 GROUP BY 1, 2
 
 # -- conforming and appending -------------------------------------------------------------------
 def conform_status_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every log row with ``accepted``: all its text fits the declared byte widths."""
-    return mark_fitting(read(spark, root, "check_status"), WIDTHS["check_status"], unit="byte")
+    """Every log row with ``accepted``: all its text fits the declared byte widths.
+
+    Accepted and rejected rows are delivered to a folder each, in one pass over the log.
+    """
+    from tablewarden.session import fresh_dir
+
+    path = fresh_dir(spark, "conformed-log")
+    marked = mark_fitting(read(spark, root, "check_status"), WIDTHS["check_status"], unit="byte")
+    marked.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(marked.schema).parquet(path)
 
 
 CONFORM_STATUS_TEXT_SQL = """
@@ -499,7 +507,7 @@ COLUMN_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 
 
 # -- learned baselines -------------------------------------------------------------------------
-def violation_anomalies(log: DataFrame, threshold: float = 3.5, min_runs: int = 8) -> DataFrame:
+def violation_anomalies(log: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Runs whose violation count is far from the rule's usual counts.
 
     Per check (environment trimmed and lower-cased, rule id) the baseline is
@@ -507,7 +515,7 @@ def violation_anomalies(log: DataFrame, threshold: float = 3.5, min_runs: int =
     counts (approximate percentiles, bounded memory per check).  A run is
     abnormal when its robust score ``|n - median| / (1.4826 * MAD)`` exceeds
     ``threshold``; with a MAD of 0 any count other than the median is
-    abnormal.  Checks with fewer than ``min_runs`` counted runs are skipped.
+    abnormal.  ``runs`` tells how many counted runs a baseline rests on.
     """
     p = parse_notes("error_notes")
     runs = (
@@ -530,10 +538,44 @@ def violation_anomalies(log: DataFrame, threshold: float = 3.5, min_runs: int =
         .when(F.col("_dev") > 0, F.lit(float("inf")) * F.signum(F.col("violations") - F.col("median_violations")))
         .otherwise(F.lit(0.0)),
     )
-    return scored.where((F.col("runs") >= min_runs) & (F.abs("score") > threshold)).select(
-        "environment", "rule_id", "checking_time", "violations", "median_violations", "mad", "score"
+    return scored.where(F.abs("score") > threshold).select(
+        "environment", "rule_id", "checking_time", "violations", "runs", "median_violations", "mad", "score"
     )
 
 
 def check_violation_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return violation_anomalies(read(spark, root, "check_status"))
+
+
+# -- time taken ----------------------------------------------------------------------------------
+def rule_durations(attempts: DataFrame) -> DataFrame:
+    """Time each rule took in each check run, and its share of the run.
+
+    An attempt without an end, or with an end before its start, is ``untimed``.
+    Repeated deliveries of an attempt count once.
+    """
+    run = ["db_environment", "checking_time"]
+    length = F.when(F.col("ended_at") >= F.col("started_at"), micros_between("started_at", "ended_at"))
+    rules = attempts.dropDuplicates(["attempt_id"]).withColumn("_us", length).groupBy(*run, "rule_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("_us").isNull()).alias("untimed"), F.sum("_us").alias("_us")
+    )
+    # A run has one row for each registry rule here, so its window is small.
+    total = F.sum("_us").over(Window.partitionBy(*run))
+    return rules.select(*run, "rule_id", "attempts", "untimed", (F.col("_us") / 1_000_000).alias("seconds"),
+                        F.when(total > 0, F.col("_us") / total).alias("share"))
+
+
+def check_run_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Time and share of each rule in each check run, to find the rules that dominate it."""
+    return rule_durations(read(spark, root, "check_run_log"))
+
+
+CHECK_RUN_DURATION_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) *, CASE WHEN ended_at >= started_at THEN epoch_us(ended_at) - epoch_us(started_at) END AS us
+           FROM check_run_log),
+r AS (SELECT db_environment, checking_time, rule_id, count(*) AS attempts, count(*) FILTER (WHERE us IS NULL) AS untimed, sum(us) AS us
+      FROM a GROUP BY 1, 2, 3)
+SELECT db_environment, checking_time, rule_id, attempts, untimed, CAST(us AS DOUBLE) / 1000000 AS seconds,
+       CAST(us AS DOUBLE) / nullif(sum(us) OVER (PARTITION BY db_environment, checking_time), 0) AS share
+FROM r
+"""

@@ -3,8 +3,8 @@
 * ``budget_profit_outliers`` learns each contract's usual budget profit
   (median and median absolute deviation, from Spark's approximate
   percentiles with a map-side partial step, so the contract that holds a
-  tenth of all receipts is summarised, not gathered) and flags receipts far
-  from it; contracts with few receipts fall back to their department.
+  tenth of all receipts is summarised, not gathered) and each department's,
+  and flags receipts far from either, with the size of the group compared.
 * ``contract_duplicate_matching`` learns to recognise one agreement entered
   twice with typos.  Candidate pairs come from sorted neighbourhoods (each
   contract is compared with its next few neighbours in two global
@@ -31,37 +31,33 @@ from tablewarden.session import ensure_checkpoint_dir
 ROBUST = 1.4826
 
 
-def robust_scores(values: DataFrame, keys: list[str], value: str, prefix: str, accuracy: int = 10_000) -> DataFrame:
-    """Per group of ``keys``: count, median and MAD of ``value`` (approximate percentiles)."""
-    med = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"), F.percentile_approx(value, 0.5, accuracy).alias(f"{prefix}_median")
-    )
-    dev = values.join(med, keys).select(*keys, F.abs(F.col(value) - F.col(f"{prefix}_median")).alias("_d"))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("_d", 0.5, accuracy).alias(f"{prefix}_mad"))
-    return med.join(mad, keys)
+def robust_baseline(values: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Per ``key``: ``n``, ``median`` and ``mad`` of ``value`` (approximate percentiles)."""
+    med = values.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, 0.5, accuracy).alias("median"))
+    dev = values.join(med, key).select(key, F.abs(F.col(value) - F.col("median")).alias("_d"))
+    return med.join(dev.groupBy(key).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad")), key)
+
 
+def profit_outliers(receipts: DataFrame, contracts: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Receipts whose budget profit is far from the usual one of their contract or department.
 
-def profit_outliers(receipts: DataFrame, contracts: DataFrame, threshold: float = 3.5, min_receipts: int = 5) -> DataFrame:
-    """Receipts whose budget profit is far from their contract's (or department's) usual profit."""
+    A receipt has one row for each ``level`` at which it stands out.  ``group_receipts`` is the
+    number of receipts that the baseline rests on, by which readers can weigh it.
+    """
     r = (
         receipts.where(F.col("budget_profit").isNotNull() & ~F.isnan("budget_profit"))
         .select("receipt_id", "contract_id", "budget_profit")
         .join(contracts.select("contract_id", "department"), "contract_id", "left")
         .withColumn("_dept", F.coalesce("department", F.lit("(none)")))
     )
-    by_contract = robust_scores(r.where(F.col("contract_id").isNotNull()), ["contract_id"], "budget_profit", "c")
-    by_dept = robust_scores(r, ["_dept"], "budget_profit", "d")
-    j = r.join(by_contract, "contract_id", "left").join(by_dept, "_dept", "left")
-    use_contract = F.coalesce(F.col("c_n") >= min_receipts, F.lit(False))
-    level = F.when(use_contract, "contract").when(F.col("d_n") >= min_receipts, "department")
-    median = F.when(use_contract, F.col("c_median")).otherwise(F.col("d_median"))
-    mad = F.when(use_contract, F.col("c_mad")).otherwise(F.col("d_mad"))
-    scored = j.select(
-        "receipt_id", "contract_id", "department", "budget_profit", level.alias("level"),
-        median.alias("median_profit"), mad.alias("mad"),
-        F.when(mad > 0, (F.col("budget_profit") - median) / (F.lit(ROBUST) * mad)).alias("score"),
-    )
-    return scored.where(F.col("level").isNotNull() & (F.col("mad") > 0) & (F.abs("score") > threshold))
+    score = (F.col("budget_profit") - F.col("median")) / (F.lit(ROBUST) * F.col("mad"))
+    levels = [
+        r.join(robust_baseline(r.where(F.col(key).isNotNull()), key, "budget_profit").where("mad > 0"), key)
+        .select("receipt_id", "contract_id", "department", "budget_profit", F.lit(level).alias("level"),
+                F.col("n").alias("group_receipts"), F.col("median").alias("median_profit"), "mad", score.alias("score"))
+        for level, key in (("contract", "contract_id"), ("department", "_dept"))
+    ]
+    return reduce(DataFrame.unionByName, levels).where(F.abs("score") > threshold)
 
 
 def budget_profit_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -22,15 +22,21 @@ from tablewarden.functions.text import is_missing, strip_white
 from tablewarden.functions.times import micros_between, month_start, whole_days_between
 from tablewarden.operators.dedup import latest_per_key
 from tablewarden.plans.common import new_store, read
+from tablewarden.plans.registry import receipt_null_rules
 from tablewarden.sources.schemas import RECEIPT_BASE
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPT_BASE.fields]
 DAY_SECONDS = 86_400
 
 
-def latest_receipts(receipts: DataFrame) -> DataFrame:
-    """One row per receipt_id: the one with the greatest loaded_at."""
-    return latest_per_key(receipts, ["receipt_id"], ["loaded_at"])
+def latest_receipts(receipts: DataFrame, *columns: str) -> DataFrame:
+    """One row per receipt_id: the one with the greatest loaded_at.
+
+    ``columns`` names those the caller needs besides these two, all by default;
+    others are neither read nor shuffled.
+    """
+    needed = receipts.select("receipt_id", *columns, "loaded_at") if columns else receipts
+    return latest_per_key(needed, ["receipt_id"], ["loaded_at"])
 
 
 def receipt_dedup_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +54,7 @@ WHERE rn = 1
 def department_month(receipts: DataFrame, contracts: DataFrame) -> DataFrame:
     """Received amounts per department and month of receipt_date, deduplicated receipts."""
     per_contract = (
-        latest_receipts(receipts)
+        latest_receipts(receipts, "contract_id", "receipt_date", "amount", "budget_profit")
         .groupBy("contract_id", month_start("receipt_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("receipts"),
@@ -152,17 +158,19 @@ WHERE contract_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM manage_contract m WH
 
 
 def repeated_loads(receipts: DataFrame) -> DataFrame:
-    """Receipt ids loaded two or more times, with their copies and distinct versions."""
-    return (
+    """Receipt ids loaded two or more times, with their copies and distinct versions.
+
+    Ids and load times alone tell which receipts repeat; only those few are compared whole.
+    """
+    loads = (
         receipts.groupBy("receipt_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*[c for c in RECEIPT_COLUMNS if c != "receipt_id"])).alias("versions"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
         .where(F.col("copies") >= 2)
     )
+    same = F.col("receipt_id").eqNullSafe(F.col("_id"))
+    repeated = receipts.select(*RECEIPT_COLUMNS).join(loads.select(F.col("receipt_id").alias("_id")), same, "left_semi")
+    versions = repeated.distinct().groupBy(F.col("receipt_id").alias("_id")).agg(F.count(F.lit(1)).alias("versions"))
+    return loads.join(versions, same).select("receipt_id", "copies", "versions", "first_loaded_at", "last_loaded_at")
 
 
 def receipt_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +226,7 @@ FROM receipt_base WHERE epoch_us(loaded_at) - epoch_us(receipt_date) > 259200000
 def overrun(receipts: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts whose received amounts (deduplicated receipts) exceed the contract amount."""
     received = (
-        latest_receipts(receipts)
+        latest_receipts(receipts, "contract_id", "amount")
         .groupBy("contract_id")
         .agg(F.sum("amount").cast("decimal(28,2)").alias("received"), F.count(F.lit(1)).alias("receipts"),
              F.count("amount").alias("_amounts"))
@@ -352,7 +360,7 @@ def currency_mix(receipts: DataFrame) -> DataFrame:
     aggregate, so the hot contract is a handful of rows), then per contract.
     """
     per_currency = (
-        latest_receipts(receipts)
+        latest_receipts(receipts, "contract_id", "currency")
         .where(F.col("contract_id").isNotNull())
         .groupBy("contract_id", "currency")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -380,3 +388,23 @@ c AS (SELECT contract_id, currency, count(*) AS n FROM r WHERE contract_id IS NO
 SELECT contract_id, count(*) AS currencies, list_sort(list(currency), 'ASC', 'NULLS FIRST') AS currency_values, sum(n) AS receipts
 FROM c GROUP BY contract_id HAVING count(*) > 1
 """
+
+
+def gate_receipts(receipts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every receipt with ``broken_rules``: ascending ids of the NOT_NULL rules whose column it lacks."""
+    types = dict(receipts.dtypes)
+    broken = [
+        F.when(is_missing(column, text=types[column] == "string"), F.lit(rule_id).cast("bigint"))
+        for rule_id, _, _, column in sorted(receipt_null_rules(rules, receipts.schema))
+    ]
+    found = F.filter(F.array(*broken), lambda x: x.isNotNull()) if broken else F.array().cast("array<bigint>")
+    return receipts.withColumn("broken_rules", found)
+
+
+def receipt_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the receipts that break no rule; quarantine the others with the rules they break."""
+    store = new_store(spark, "receipt-gate")
+    marked = gate_receipts(read(spark, root, "receipt_base"), read(spark, root, "check_rules"))
+    clean = store.publish("receipt_base", marked.where(F.size("broken_rules") == 0).drop("broken_rules"))
+    quarantined = store.publish("receipt_quarantine", marked.where(F.size("broken_rules") > 0))
+    return clean.withColumn("broken_rules", F.array().cast("array<bigint>")).unionByName(quarantined)

@@ -103,6 +103,15 @@ CONTRACT_CHANGES = _schema(
     ("changed_at", _NTZ),
 )
 
+CHECK_RUN_LOG = _schema(
+    ("attempt_id", _L),
+    ("rule_id", _L),
+    ("db_environment", _S),
+    ("checking_time", _NTZ),
+    ("started_at", _NTZ),
+    ("ended_at", _NTZ),
+)
+
 DECLARED: dict[str, T.StructType] = {
     "manage_contract": MANAGE_CONTRACT,
     "receipt_base": RECEIPT_BASE,
@@ -111,6 +120,7 @@ DECLARED: dict[str, T.StructType] = {
     "rule_changes": RULE_CHANGES,
     "check_status": CHECK_STATUS,
     "contract_changes": CONTRACT_CHANGES,
+    "check_run_log": CHECK_RUN_LOG,
 }
 
 # Declared text widths in UTF-8 bytes: the registry (table_name, check_type,

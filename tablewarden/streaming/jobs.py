@@ -15,6 +15,7 @@ from tablewarden.operators.conform import mark_fitting, width_flags
 from tablewarden.operators.dedup import distinct_rows, latest_per_key
 from tablewarden.operators.tables import TableStore
 from tablewarden.plans.common import new_store, read
+from tablewarden.plans.registry import receipt_null_rules
 from tablewarden.sources.links import stream_linked, warehouse_link
 from tablewarden.sources.schemas import CHECK_STATUS, MANAGE_CONTRACT, WIDTHS
 
@@ -147,11 +148,22 @@ SELECT run_id, run_code AS report_code, db_environment, status_time AS failed_at
 
 
 def run_report_failures(job: StreamJob, events: DataFrame) -> DataFrame:
+    """Report each failed run once, and return its earliest failure.
+
+    ``report_failures`` gets a run when its first failure arrives, and never again.  A
+    failure that happened earlier but arrives later is only a correction: those are kept
+    in ``report_failure_updates``, from which the returned rows come.
+    """
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(job.store, "report_failures", job.name, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        append_once(job.store, "report_failure_updates", job.name, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if job.store.exists("report_failures"):
+            known = job.store.read("report_failures").select(F.col("run_id").alias("_known"))
+            batch = batch.join(known, F.col("run_id").eqNullSafe(F.col("_known")), "left_anti")
+        append_once(job.store, "report_failures", job.name, batch_id, batch)
 
     run_available(failures_stream(events), handle, job.checkpoint, "update")
-    return latest_by_batch(job.store.read("report_failures"), ["run_id"])
+    return latest_by_batch(job.store.read("report_failure_updates"), ["run_id"])
 
 
 def stream_report_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -279,8 +291,10 @@ def write_buckets(store: TableStore, name: str, state: DataFrame, key: str, buck
     folder = f"{store.root}/{name}/buckets-{uuid.uuid4().hex[:12]}"
     keyed = state.withColumn("bucket", _bucket_of(key, buckets))
     keyed.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-    present = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-    return {b: f"{folder}/bucket={b}" for b in present}
+    # The folders tell which buckets have rows, without computing the state again.
+    files = store.spark.read.schema(state.schema).parquet(folder).inputFiles()
+    present = {int(f.rsplit("bucket=", 1)[1].split("/")[0]) for f in files if "bucket=" in f}
+    return {b: f"{folder}/bucket={b}" for b in sorted(present)}
 
 
 def _bucket_paths(paths) -> dict[int, str]:
@@ -335,16 +349,6 @@ def stream_contract_changes_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- NOT_NULL checks over arriving receipts ----------------------------------------------------------------
-def receipt_null_rules(rules: DataFrame, receipts_schema: T.StructType) -> list[tuple[int, str, str, str]]:
-    """``(rule_id, table_name, check_type, column)`` of the runnable NOT_NULL rules on receipt_base."""
-    columns = {f.name.lower(): f.name for f in receipts_schema.fields}
-    out = []
-    for r in rules.where((F.col("check_type") == "NOT_NULL") & (F.lower("table_name") == "receipt_base")).collect():
-        if r.column_name and r.column_name.lower() in columns:
-            out.append((r.rule_id, r.table_name, r.check_type, columns[r.column_name.lower()]))
-    return out
-
-
 def run_stream_check(job: StreamJob, rules: DataFrame, receipts: DataFrame, environment: str = "stream") -> DataFrame:
     """Run the receipt NOT_NULL rules on every micro-batch; one log row per rule and batch."""
     wanted = receipt_null_rules(rules, receipts.schema)

@@ -7,7 +7,7 @@ from tablewarden.streaming import jobs as streams
 from tests.conftest import DATA
 from tests.helpers import compare
 
-TABLES = ["manage_contract", "receipt_base", "report_status", "check_rules", "rule_changes", "check_status", "contract_changes"]
+TABLES = ["manage_contract", "receipt_base", "report_status", "check_rules", "rule_changes", "check_status", "contract_changes", "check_run_log"]
 
 JOBS = [
     (inspections.contracts_without_leader, inspections.CONTRACTS_WITHOUT_LEADER_SQL),
@@ -24,6 +24,7 @@ JOBS = [
     (checklog.error_condition_summary, checklog.ERROR_CONDITION_SUMMARY_SQL),
     (checklog.table_health_summary, checklog.TABLE_HEALTH_SUMMARY_SQL),
     (checklog.column_width_violations, checklog.COLUMN_WIDTH_VIOLATIONS_SQL),
+    (checklog.check_run_duration, checklog.CHECK_RUN_DURATION_SQL),
     (profiles.column_null_profile, profiles.COLUMN_NULL_PROFILE_SQL),
     (profiles.profile_history_append, profiles.PROFILE_HISTORY_APPEND_SQL),
     (streams.stream_receipt_null_counts, streams.STREAM_RECEIPT_NULL_COUNTS_SQL),

@@ -28,7 +28,7 @@ def test_profit_outliers_match_exact_median_and_mad(spark):
              _receipt(9004, 1, None), _receipt(9005, 1, float("nan")), _receipt(9006, None, 1e6)]
     receipts = spark.createDataFrame(rows, RECEIPT_BASE)
     contracts = spark.createDataFrame([_contract(1, "a"), _contract(2, "a"), _contract(3, "a")], MANAGE_CONTRACT)
-    got = {r.receipt_id for r in profit_outliers(receipts, contracts).collect()}
+    got = {(r.level, r.receipt_id, r.group_receipts) for r in profit_outliers(receipts, contracts).collect()}
 
     def flagged(values, v):
         m = statistics.median_low(values)
@@ -44,10 +44,10 @@ def test_profit_outliers_match_exact_median_and_mad(spark):
         by_dept.setdefault(dept[r[1]], []).append(r[5])
     expected = set()
     for r in present:
-        group = by_contract.get(r[1], []) if len(by_contract.get(r[1], [])) >= 5 else by_dept[dept[r[1]]]
-        if len(group) >= 5 and flagged(group, r[5]):
-            expected.add(r[0])
-    assert {9001, 9002, 9003} <= got
+        for level, group in (("contract", by_contract.get(r[1], [])), ("department", by_dept[dept[r[1]]])):
+            if group and flagged(group, r[5]):
+                expected.add((level, r[0], len(group)))
+    assert {("contract", 9001, 401), ("contract", 9002, 31), ("department", 9003, 436)} <= got
     assert got == expected
 
 

@@ -81,8 +81,6 @@ def test_violation_anomalies_match_exact_median_and_mad(spark):
     got = {(r.rule_id, r.checking_time) for r in checklog.violation_anomalies(spark.createDataFrame(rows, CHECK_STATUS)).collect()}
     expected = set()
     for rid, series in counts.items():
-        if len(series) < 8:
-            continue
         m = statistics.median_low(series)
         mad = statistics.median_low([abs(x - m) for x in series])
         for i, n in enumerate(series):

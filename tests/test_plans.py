@@ -25,3 +25,25 @@ def test_receipts_are_aggregated_by_contract_below_the_join(spark, small, build)
     join = next(i for i, line in enumerate(lines) if "Join" in line)
     below = lines[join + 1:]
     assert any("HashAggregate(keys=[contract_id" in line for line in below)
+
+
+@pytest.mark.parametrize("build, unread", [
+    (lambda r, m: receipts.department_month(r, m), ["remark", "payer_name", "currency"]),
+    (lambda r, m: receipts.overrun(r, m), ["remark", "budget_profit", "receipt_date"]),
+    (lambda r, m: receipts.currency_mix(r), ["remark", "amount", "receipt_no"]),
+], ids=["department_month", "overrun", "currency_mix"])
+def test_scans_read_only_the_needed_receipt_columns(spark, small, build, unread):
+    lines = _plan(build(read(spark, small, "receipt_base"), read(spark, small, "manage_contract")))
+    scan = next(line for line in lines if "FileScan" in line and "receipt_id" in line)
+    assert not any(c in scan for c in unread)
+
+
+def test_gate_lists_the_broken_rules_of_each_receipt(spark):
+    rules = spark.createDataFrame([
+        (5, "Receipt_Base", "NOT_NULL", "AMOUNT"), (3, "receipt_base", "NOT_NULL", "currency"), (4, "receipt_base", "NOT_NULL", "currency"),
+        (6, "receipt_base", "NOT_NULL", "no_such_column"), (7, "manage_contract", "NOT_NULL", "currency"), (8, "receipt_base", "SQL", "amount"),
+    ], "rule_id bigint, table_name string, check_type string, column_name string")
+    rows = spark.createDataFrame([(1, 1.0, "CNY"), (2, None, ""), (3, float("nan"), " "), (4, None, "USD")], "receipt_id bigint, amount double, currency string")
+    got = {r.receipt_id: r.broken_rules for r in receipts.gate_receipts(rows, rules).collect()}
+    assert got == {1: [], 2: [3, 4, 5], 3: [], 4: [5]}
+    assert {tuple(r.broken_rules) for r in receipts.gate_receipts(rows, rules.limit(0)).collect()} == {()}

@@ -55,6 +55,8 @@ def test_aggregating_streams_with_restart_equal_batch_results(spark, scratch):
     events = reports.distinct_events(read(spark, ROOT, "report_status"))
     failed_runs = events.where(F.col("_status") == "FAILED").select("run_id").distinct().count()
     assert fails.count() == failed_runs == fails.select("run_id").distinct().count()
+    reported = store.read("report_failures")
+    assert reported.count() == failed_runs == reported.select("run_id").distinct().count()
 
 
 def test_sinks_write_each_source_row_once_across_restarts_and_replays(spark, scratch):
