@@ -49,7 +49,7 @@ def _signatures(texts: pa.Array) -> list:
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
-    """``(key, node, n)``: the tables in which a node meets another.
+    """``(key, node, i, j)``: the tables in which a node meets another, and the two bands that key each.
 
     A table is keyed by a band of each collection, so bands that no other node has are
     dropped before bands are paired.
@@ -61,7 +61,7 @@ def _tables(nodes: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("i") < BANDS, side)).alias("x"), F.collect_list(F.when(F.col("i") >= BANDS, side)).alias("y")
     )
     pairs = both.select("node", F.explode("x").alias("x"), "y").select("node", "x", F.explode("y").alias("y"))
-    return pairs.select(F.xxhash64("x", "y").alias("key"), "node")
+    return pairs.select(F.xxhash64("x", "y").alias("key"), "node", F.col("x.i").alias("i"), F.col("y.i").alias("j"))
 
 
 def _texts(ends: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -94,30 +94,34 @@ def _candidates(tables: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _mixed_tables(tables: DataFrame, found: DataFrame) -> DataFrame:
-    """``key, node, component, main`` of the tables that hold several components; ``main`` is the largest."""
-    placed = tables.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+    """``key, node, i, j, component, main`` of the tables that hold several components; ``main`` is the largest."""
+    placed = tables.join(found, "node", "left").select("key", "node", "i", "j", F.coalesce("component", "node").alias("component")).checkpoint()
     counts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("c"))
     mixed = counts.groupBy("key").agg(F.max_by("component", F.struct("c", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     return placed.join(mixed.select("key", "main"), "key").checkpoint()
 
 
-def _missed(members: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
+def _missed(members: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs that share a table but not yet a component, and may be similar enough.
 
     Members outside a table's largest component are paired with those of other
-    components.  Two sketches agree in a share of (1 + similarity) / 2 of their bits; pairs
+    components, and only in the first table that both are in.  Two sketches agree in a share of (1 + similarity) / 2 of their bits; pairs
     that fall short of it by over 4.5 standard deviations are left out.
     """
     words = [f"s{i}" for i in range(SKETCH_BITS // 64)]
-    sketched = text_columns(texts, ", ".join(f"{w} long" for w in words), _sketches, ["node"]).join(sizes, "node")
-    known = members.join(sketched, "node").checkpoint()
+    sketched = text_columns(texts, ", ".join(f"{w} long" for w in words), _sketches, ["node"]).checkpoint()
+    bands = F.transform("bands", lambda b: b.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    known = members.join(sketched, "node").join(nodes.select("node", "n", bands.alias("bands")), "node")
     outside = known.where("component != main").select("key", F.struct(*[c for c in known.columns if c != "key"]).alias("x"))
     differ = " + ".join(f"bit_count(x.{w} ^ {w})" for w in words)
     share = (1 + SIMILAR / 100) / 2
     most = SKETCH_BITS * (1 - share) + 4.5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
     new = "component != x.component AND (component = main OR x.node < node)"
     alike = f"100 * least(n, x.n) >= {SIMILAR} * greatest(n, x.n) AND {differ} <= {most}"
-    pairs = outside.join(known, (outside["key"] == known["key"]) & F.expr(new) & F.expr(alike))
+    # Bands of different places never agree, so common ones before place i (or j) mean an earlier table.
+    parts = (("1", "i"), (f"{BANDS + 1}", f"j - {BANDS}"))
+    earlier = " OR ".join(f"arrays_overlap(slice(x.bands, {a}, {n}), slice(bands, {a}, {n}))" for a, n in parts)
+    pairs = outside.withColumnRenamed("key", "_key").join(known, F.expr(f"_key = key AND {new} AND {alike} AND NOT ({earlier})"))
     return pairs.select(F.least("x.node", "node").alias("a"), F.greatest("x.node", "node").alias("b")).distinct()
 
 
@@ -139,7 +143,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _confirmed(pairs, _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)).checkpoint()
     members = _mixed_tables(tables, components_of_links(links))
     texts = _texts(members.select("node"), nodes, docs)
-    found = components_of_links(links.union(_confirmed(_missed(members, texts, sizes), texts)))
+    found = components_of_links(links.union(_confirmed(_missed(members, texts, nodes), texts)))
     member = nodes.select("node", "least_id").join(found, "node")
     smallest = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
     groups = nodes.join(member.join(smallest, "component").select("node", "component_id"), "node", "left").select("node", F.coalesce("component_id", "least_id").alias("component_id")).checkpoint()
