@@ -25,15 +25,16 @@ from tablewarden.session import ensure_checkpoint_dir
 #: 75 % of their shingles meet in a table with probability (1 - (1 - 0.75**2)**10)**2 > 0.999.
 BANDS, MINIMA = 10, 2
 
-#: Bits of the sketches that compare leftover candidates.
+#: Bits of a set's parity sketch.  Each bit tells whether an odd number of shingles fall on it, so two
+#: sketches differ in at most as many bits as there are shingles that only one of the two sets holds.
 SKETCH_BITS = 1024
+_SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 _FACTORS = mix(np.arange(1, 2 * BANDS * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH_FACTORS = mix(np.arange(1000, 1000 + SKETCH_BITS, dtype=np.uint64)) | np.uint64(1)
 
 
 def _signatures(texts: pa.Array) -> list:
-    """Size and fingerprint of each text's set, and its bands."""
+    """Size and fingerprint of each text's set, its bands and the words of its sketch."""
     sets, offsets = shingle_sets(texts)
     size = np.diff(offsets)
     filled = np.flatnonzero(size)
@@ -45,7 +46,10 @@ def _signatures(texts: pa.Array) -> list:
             least = np.minimum.reduceat(sets * factor, offsets[:-1][filled])
             bands[filled, i // MINIMA] = mix(bands[filled, i // MINIMA] + least + np.uint64(i))
     starts = np.arange(0, bands.size + 1, 2 * BANDS, dtype=np.int32)
-    return [size, pa.array(node.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(starts, bands.ravel().view(np.int64))]
+    sketch = np.zeros((len(_SKETCH), len(texts)), np.uint64)
+    bit = sets % np.uint64(SKETCH_BITS)
+    np.bitwise_xor.at(sketch, ((bit >> np.uint64(6)).astype(np.int64), np.repeat(np.arange(len(texts)), size)), np.uint64(1) << (bit & np.uint64(63)))
+    return [size, pa.array(node.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(starts, bands.ravel().view(np.int64)), *sketch.view(np.int64)]
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
@@ -64,33 +68,35 @@ def _tables(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.xxhash64("x", "y").alias("key"), "node", F.col("x.i").alias("i"), F.col("y.i").alias("j"))
 
 
-def _texts(ends: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, text`` for the nodes of ``ends``."""
-    wanted = nodes.join(ends.distinct(), "node").select("node", "one.doc_id", "one.text_key")
-    keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
-    found = keyed.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-    return found.groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+def _alike(x: str, y: str) -> str:
+    """Whether the sizes and sketches of nodes ``x`` and ``y`` allow the similarity; true for all similar ones."""
+    differ = " + ".join(f"bit_count({x}.{s} ^ {y}.{s})" for s in _SKETCH)
+    sizes = f"100 * least({x}.n, {y}.n) >= {SIMILAR} * greatest({x}.n, {y}.n)"
+    return f"{sizes} AND {100 + SIMILAR} * ({differ}) <= {100 - SIMILAR} * ({x}.n + {y}.n)"
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of nodes whose texts are similar enough."""
+def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of nodes ``(a, b)`` whose whole texts are similar enough."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(ends, "node").select("node", "one.doc_id", "one.text_key")
+    keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
+    found = keyed.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    texts = found.groupBy("node").agg(F.first("text").alias("text")).checkpoint()
     left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return similar_pairs(pairs.join(left, "a").join(right, "b"))
+    return similar_pairs(pairs.join(left, "a").join(right, "b")).checkpoint()
 
 
-def _sketches(texts: pa.Array) -> list:
-    """One bit of each of ``SKETCH_BITS`` minima, packed into longs."""
-    sets, offsets = shingle_sets(texts)
-    bits = np.stack([(mix(np.minimum.reduceat(sets * factor, offsets[:-1])) & np.uint64(1)).astype(bool) for factor in _SKETCH_FACTORS], 1)
-    return list(np.packbits(bits, axis=1).view(np.int64).T)
-
+def _candidates(tables: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node with the smallest and the largest node of each of its tables, where they may be similar.
 
-def _candidates(tables: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each node with one node of each of its tables, where their sizes allow the similarity."""
-    centres = tables.groupBy("key").agg(F.min_by("node", F.xxhash64("key", "node")).alias("centre"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    pairs = tables.join(centres, "key").where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    a, b = (sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").where(f"100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)").select("a", "b")
+    Nodes are fingerprints, so these two are random members, and mostly the same ones in
+    all tables that a group of near copies shares.
+    """
+    ends = tables.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
+    met = tables.join(ends, "key").select("node", F.explode(F.array("least", "most")).alias("end")).where("node != end")
+    pairs = met.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    x, y = (nodes.select(F.col("node").alias(end), F.struct("n", *_SKETCH).alias(side)) for end, side in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").where(_alike("x", "y")).select("a", "b")
 
 
 def _mixed_tables(tables: DataFrame, found: DataFrame) -> DataFrame:
@@ -101,28 +107,21 @@ def _mixed_tables(tables: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(mixed.select("key", "main"), "key").checkpoint()
 
 
-def _missed(members: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def _missed(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs that share a table but not yet a component, and may be similar enough.
 
     Members outside a table's largest component are paired with those of other
-    components, and only in the first table that both are in.  Two sketches agree in a share of (1 + similarity) / 2 of their bits; pairs
-    that fall short of it by over 4.5 standard deviations are left out.
+    components, and only in the first table that both are in.
     """
-    words = [f"s{i}" for i in range(SKETCH_BITS // 64)]
-    sketched = text_columns(texts, ", ".join(f"{w} long" for w in words), _sketches, ["node"]).checkpoint()
     bands = F.transform("bands", lambda b: b.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    known = members.join(sketched, "node").join(nodes.select("node", "n", bands.alias("bands")), "node")
-    outside = known.where("component != main").select("key", F.struct(*[c for c in known.columns if c != "key"]).alias("x"))
-    differ = " + ".join(f"bit_count(x.{w} ^ {w})" for w in words)
-    share = (1 + SIMILAR / 100) / 2
-    most = SKETCH_BITS * (1 - share) + 4.5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
-    new = "component != x.component AND (component = main OR x.node < node)"
-    alike = f"100 * least(n, x.n) >= {SIMILAR} * greatest(n, x.n) AND {differ} <= {most}"
+    known = members.join(nodes.select("node", "n", bands.alias("bands"), *_SKETCH), "node")
+    x = known.where("component != main").alias("x")
+    new = "x.key = y.key AND y.component != x.component AND (y.component = y.main OR x.node < y.node)"
     # Bands of different places never agree, so common ones before place i (or j) mean an earlier table.
-    parts = (("1", "i"), (f"{BANDS + 1}", f"j - {BANDS}"))
-    earlier = " OR ".join(f"arrays_overlap(slice(x.bands, {a}, {n}), slice(bands, {a}, {n}))" for a, n in parts)
-    pairs = outside.withColumnRenamed("key", "_key").join(known, F.expr(f"_key = key AND {new} AND {alike} AND NOT ({earlier})"))
-    return pairs.select(F.least("x.node", "node").alias("a"), F.greatest("x.node", "node").alias("b")).distinct()
+    parts = (("1", "y.i"), (f"{BANDS + 1}", f"y.j - {BANDS}"))
+    earlier = " OR ".join(f"arrays_overlap(slice(x.bands, {a}, {n}), slice(y.bands, {a}, {n}))" for a, n in parts)
+    pairs = x.join(known.alias("y"), F.expr(f"{new} AND {_alike('x', 'y')} AND NOT ({earlier})"))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -135,20 +134,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    signed = text_columns(docs.withColumn("text_key", F.xxhash64("text")), "n_shingles long, node long, bands array<long>", _signatures, ["doc_id", "text_key"]).checkpoint()
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")).checkpoint()
-    sizes = nodes.select("node", "n")
+    schema = ", ".join(["n_shingles long, node long, bands array<long>", *(f"{s} long" for s in _SKETCH)])
+    signed = text_columns(docs.withColumn("text_key", F.xxhash64("text")), schema, _signatures, ["doc_id", "text_key"]).checkpoint()
+    same = [F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ["bands", *_SKETCH])]
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.min("doc_id").alias("least_id"), *same).checkpoint()
     tables = _tables(nodes).checkpoint()
-    pairs = _candidates(tables, sizes).checkpoint()
-    links = _confirmed(pairs, _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)).checkpoint()
+    links = _confirmed(_candidates(tables, nodes).checkpoint(), nodes, docs)
     members = _mixed_tables(tables, components_of_links(links))
-    texts = _texts(members.select("node"), nodes, docs)
-    found = components_of_links(links.union(_confirmed(_missed(members, texts, nodes), texts)))
+    found = components_of_links(links.union(_confirmed(_missed(members, nodes).checkpoint(), nodes, docs)))
     member = nodes.select("node", "least_id").join(found, "node")
     smallest = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
     groups = nodes.join(member.join(smallest, "component").select("node", "component_id"), "node", "left").select("node", F.coalesce("component_id", "least_id").alias("component_id")).checkpoint()
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return signed.drop("bands").join(groups, "node", "left").select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return signed.drop("bands", *_SKETCH).join(groups, "node", "left").select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
