@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tablewarden.session import ensure_checkpoint_dir
 
+#: Links that a task reads at least, so that a small graph doesn't cost a task and files for each shuffle partition.
+TASK_LINKS = 1_000_000
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("m"))
-    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -40,15 +43,15 @@ def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFra
     """
     ensure_checkpoint_dir(links.sparkSession)
     whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    stars = whole.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    stars = whole.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).checkpoint()
     before = None
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
-        # The links of a round are a set, so a count and a sum of hashes tell whether it changed.
+        # A finished round leaves a set of links, so a count and a sum of hashes tell whether the next one changed it.
         now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break
         before = now
+        stars = _small_star(_large_star(stars.coalesce(max(1, now[0] // TASK_LINKS)))).checkpoint()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
 
 
