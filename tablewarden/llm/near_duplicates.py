@@ -140,8 +140,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.min("doc_id").alias("least_id"), *same).checkpoint()
     tables = _tables(nodes).checkpoint()
     links = _confirmed(_candidates(tables, nodes).checkpoint(), nodes, docs)
-    members = _mixed_tables(tables, components_of_links(links))
-    found = components_of_links(links.union(_confirmed(_missed(members, nodes).checkpoint(), nodes, docs)))
+    first = components_of_links(links)
+    more = _confirmed(_missed(_mixed_tables(tables, first), nodes).checkpoint(), nodes, docs)
+    found = components_of_links(first.toDF("a", "b").union(more))
     member = nodes.select("node", "least_id").join(found, "node")
     smallest = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
     groups = nodes.join(member.join(smallest, "component").select("node", "component_id"), "node", "left").select("node", F.coalesce("component_id", "least_id").alias("component_id")).checkpoint()
