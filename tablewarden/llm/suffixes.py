@@ -8,6 +8,11 @@ Suffixes are sorted by those HEAD words over all tasks.  A suffix that begins li
 before it, of another document, marks a match; matches are then extended to the left and
 right on the texts themselves.
 
+The document before may share the HEAD words only, and one further up the whole passage.
+So where a shared head stands in a run of words of the least length that no match covers,
+the run itself is sorted the same way.  The first document that holds a run always takes
+part, as nothing before it can cover the run, so no later one is missed.
+
 The sort orders equal suffixes by document, so a passage shared by any number of
 documents is spread over tasks and makes one match for each document, not all pairs.
 """
@@ -19,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewarden.llm.words import runs_of, sliced, text_columns, words_of
+from tablewarden.llm.words import Words, runs_of, sliced, text_columns, words_of
 from tablewarden.session import ensure_checkpoint_dir
 
 #: Shortest passage to report.
@@ -35,18 +41,23 @@ GRAM = 5
 _MATCH, _OPEN, _LAST = 0, 1, 2
 
 
+def _starts(words: Words) -> np.ndarray:
+    """Where the suffix starts that is kept for the WINDOW positions from each word on."""
+    grams, whole = runs_of(words, GRAM)
+    grams[~whole] = np.iinfo(np.uint64).max
+    if len(grams) < WINDOW:
+        return np.zeros(0, np.int64)
+    return np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1) + np.arange(len(grams) - WINDOW + 1)
+
+
 def _suffixes(texts: pa.Array) -> list:
     """Heads and positions of each text's kept suffixes."""
     words = words_of(texts)
-    grams, whole = runs_of(words, GRAM)
     heads, complete = runs_of(words, HEAD)
-    grams[~whole] = np.iinfo(np.uint64).max
-    n = len(grams)
-    chosen = np.zeros(n, bool)
-    if n >= WINDOW:
-        at = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1) + np.arange(n - WINDOW + 1)
-        last = np.repeat(words.first[1:], np.diff(words.first))[: len(at)]
-        chosen[at[np.arange(len(at)) + WINDOW <= last]] = True
+    at = _starts(words)
+    last = np.repeat(words.first[1:], np.diff(words.first))[: len(at)]
+    chosen = np.zeros(len(heads), bool)
+    chosen[at[np.arange(len(at)) + WINDOW <= last]] = True
     kept = np.flatnonzero(chosen & complete)
     place = kept - np.repeat(words.first[:-1], np.diff(words.first))[kept]
     offsets = pa.array(np.searchsorted(kept, words.first), pa.int32())
@@ -92,25 +103,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matches(suffixes: DataFrame) -> DataFrame:
-    """``doc_key, place, other_key, other_place`` of each suffix and its match."""
+    """``head, doc_key, place, other_key, other_place`` of each suffix and its match."""
     order = ["head", "doc_id", "doc_key", "place"]
+    names = ["head", "doc_key", "place", "other_key", "other_place"]
     schema = "kind int, part int, head long, doc_key long, place long, other_key long, other_place long"
     compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).select("head", "doc_key", "place").mapInArrow(_neighbours, schema).checkpoint()
-    inside = compared.where(f"kind = {_MATCH}").select("doc_key", "place", "other_key", "other_place")
-    # One row for each partition, so a single task orders them.
-    earlier = Window.orderBy("part")
-    last = compared.where(f"kind = {_LAST}").select("part", *[F.lag(c).over(earlier).alias(f"last_{c}") for c in ("head", "doc_key", "place", "other_key", "other_place")])
-    same = F.col("doc_key") == F.col("last_doc_key")
-    across = compared.where(f"kind = {_OPEN}").join(last, "part").where("head = last_head").select(
-        "doc_key", "place",
-        F.when(same, F.col("last_other_key")).otherwise(F.col("last_doc_key")).alias("other_key"),
-        F.when(same, F.col("last_other_place")).otherwise(F.col("last_place")).alias("other_place"),
+    inside = compared.where(f"kind = {_MATCH}").select(*names)
+    # The first partition that ends with a head holds the head's first document.
+    last = compared.where(f"kind = {_LAST}").groupBy("head").agg(F.min(F.struct("part", *names[1:])).alias("last"))
+    same = F.col("doc_key") == F.col("last.doc_key")
+    across = compared.where(f"kind = {_OPEN}").join(last, "head").where("part > last.part").select(
+        "head", "doc_key", "place",
+        F.when(same, F.col("last.other_key")).otherwise(F.col("last.doc_key")).alias("other_key"),
+        F.when(same, F.col("last.other_place")).otherwise(F.col("last.place")).alias("other_place"),
     )
     return inside.union(across.where("other_key IS NOT NULL"))
 
 
-def _extended(pairs: DataFrame, min_words: int) -> DataFrame:
-    """Equal passages of ``min_words`` words or more at the given shifts between two texts."""
+def _extended(matches: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Equal passages of ``min_words`` words or more around the matches."""
+    shifts = matches.groupBy("doc_key", "other_key").agg(F.collect_set(F.col("place") - F.col("other_place")).alias("shifts"))
+    other = texts.select(F.col("doc_key").alias("other_key"), F.col("text").alias("other_text"))
+    pairs = shifts.join(texts.select("doc_key", "text"), "doc_key").join(other, "other_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +144,36 @@ def _extended(pairs: DataFrame, min_words: int) -> DataFrame:
                 spans = [pa.array([f[i] for f in found], pa.int32()) for i in (1, 2, 3)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_key").take(rows), part.column("other_key").take(rows), *spans], ["doc_key", "other_key", "start_word", "end_word", "other_start"])
 
-    return pairs.select("doc_key", "other_key", "shifts", "text", "other_text").mapInArrow(run, "doc_key long, other_key long, start_word int, end_word int, other_start int")
+    return pairs.select("doc_key", "other_key", "shifts", "text", "other_text").mapInArrow(run, "doc_key long, other_key long, start_word int, end_word int, other_start int").distinct().checkpoint()
+
+
+def _uncovered(texts: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
+    """Runs of ``min_words`` words around the shared heads of ``texts``, without those inside ``spans``."""
+    covered = spans.groupBy("doc_key").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in sliced(batch, "text"):
+                words = words_of(part.column("text"))
+                heads, _ = runs_of(words, HEAD)
+                at = _starts(words)
+                runs, whole = runs_of(words, min_words)
+                left = whole[: len(at)]
+                for row, own in enumerate(part.column("spans").to_pylist()):
+                    a, b = words.first[row], min(words.first[row + 1], len(at))
+                    shared = part.column("heads")[row].values.to_numpy().view(np.uint64)
+                    left[a:b] &= np.isin(heads[at[a:b]], shared)
+                    for span in own or ():
+                        left[a + span["start_word"] : a + span["end_word"] - min_words + 1] = False
+                found = np.flatnonzero(left)
+                rows = np.searchsorted(words.first, found, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows)), part.column("doc_key").take(pa.array(rows)), pa.array(runs[found].view(np.int64)), pa.array(found - words.first[rows])],
+                    ["doc_id", "doc_key", "head", "place"],
+                )
+
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("doc_key long, head long, place long")])
+    return texts.join(covered, "doc_key", "left").select("doc_id", "doc_key", "text", "heads", "spans").mapInArrow(run, schema)
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -147,11 +190,12 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     kept = text_columns(keyed, "heads array<long>, places array<int>", _suffixes, ["doc_id", "doc_key"])
     suffixes = kept.select("doc_id", "doc_key", F.explode(F.arrays_zip("heads", "places")).alias("s")).select("doc_id", "doc_key", F.col("s.heads").alias("head"), F.col("s.places").alias("place"))
-    pairs = _matches(suffixes).groupBy("doc_key", "other_key").agg(F.collect_set(F.col("place") - F.col("other_place")).alias("shifts")).checkpoint()
-    ends = pairs.select(F.explode(F.array("doc_key", "other_key")).alias("doc_key")).distinct()
-    texts = keyed.join(ends, "doc_key").groupBy("doc_key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text")).checkpoint()
-    other = texts.select(F.col("doc_key").alias("other_key"), F.col("text").alias("other_text"))
-    spans = _extended(pairs.join(texts, "doc_key").join(other, "other_key"), min_words).distinct()
+    matches = _matches(suffixes)
+    ends = matches.select("head", F.explode(F.array("doc_key", "other_key")).alias("doc_key")).groupBy("doc_key").agg(F.collect_set("head").alias("heads"))
+    texts = keyed.join(ends, "doc_key").groupBy("doc_key").agg(*[F.first(c).alias(c) for c in ("doc_id", "text", "heads")]).checkpoint()
+    near = _extended(matches, texts, min_words)
+    far = _extended(_matches(_uncovered(texts, near, min_words)), texts, min_words)
+    spans = near.union(far).distinct()
     ids = texts.select("doc_key", "doc_id")
     named = spans.join(ids, "doc_key").join(ids.select(F.col("doc_key").alias("other_key"), F.col("doc_id").alias("other_doc_id")), "other_key")
     return named.select("doc_id", "doc_key", "start_word", "end_word", "other_doc_id", "other_start")

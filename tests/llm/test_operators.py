@@ -103,6 +103,30 @@ def test_shared_passages_have_exact_bounds(docs):
     assert left[10].split() == _text(3000, 70).split() and left[9].endswith(_text(2000, 80)) and 2 not in left and left[4] is None
 
 
+def test_shared_passages_cover_all_that_earlier_documents_hold(spark):
+    # Made-up texts: 2 and 6 share only part of a passage with 1 and 5, which 3 and 7 share whole with others.
+    passage = _text(0, 60)
+    middle = " ".join(passage.split()[10:45])
+    rows = {
+        1: f"{_text(100, 40)} {passage}", 2: f"{_text(200, 40)} {middle} {_text(300, 40)}", 3: f"{_text(400, 40)} {passage} {_text(500, 9)}",
+        4: "x " * 70 + _text(600, 30) + " x" * 55, 5: "x " * 30 + _text(700, 30), 6: _text(800, 30) + " x" * 300, 7: "y " + "x " * 64,
+        8: f"{passage} {_text(900, 5)} {middle}", 9: f"{middle} {_text(950, 5)} {passage}",
+    }
+    held, expected = set(), set()
+    for i, text in rows.items():
+        own = _tokens(text)
+        runs = [tuple(own[k : k + 50]) for k in range(len(own) - 49)]
+        expected |= {(i, k + j) for k, r in enumerate(runs) if r in held for j in range(50)}
+        held |= set(runs)
+    found = suffixes.shared_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)} == expected
+    assert {3, 6, 7, 8, 9} == {i for i, _ in expected}
+    for r in found:
+        size = r.end_word - r.start_word
+        assert r.other_doc_id < r.doc_id
+        assert _tokens(rows[r.doc_id])[r.start_word : r.end_word] == _tokens(rows[r.other_doc_id])[r.other_start : r.other_start + size]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 9)), ["big", "mid", "tiny"][0 if i % 20 else 1 + i % 40 // 20]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
