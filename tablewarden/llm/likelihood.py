@@ -1,17 +1,14 @@
 """Likelihood of texts by prediction by partial matching.
 
-A text is a sequence of words and one end.  Each byte of a word, and the space after it, is
-predicted from up to ORDER bytes before it in the word.  The trie of contexts is a table for
-each context length, with the count of each next byte.  If a context has seen the byte, its
-share counts; otherwise the model escapes to the context that is one byte shorter, in which
-bytes that the longer one has seen are excluded.  An escape is as likely as the number of
-different bytes that the context has seen (method C).
-
-A text's class, given by its most frequent pair of letters, is predicted first and then stands
-before each word, which keeps languages apart.
+A text is a sequence of words, each with a space after it, and one end.  Each byte is predicted
+from up to ORDER bytes before it, which reach over spaces into earlier words, so the order of
+words counts.  The trie of contexts is a table for each context length, with the count of each
+next byte.  If a context has seen the byte, its share counts; otherwise the model escapes to
+the context that is one byte shorter, in which bytes that the longer one has seen are excluded.
+An escape is as likely as the number of different bytes that the context has seen (method C).
 
 Neither the trie nor the word counts have to fit into one machine.  Documents are dealt to
-chunks of bounded size, and each chunk gets the entries that its own words need.
+chunks of bounded size, and each chunk gets the entries that its own texts need.
 """
 
 from __future__ import annotations
@@ -33,44 +30,29 @@ CHUNK_BYTES = 48 << 20
 #: What ends a word and a text.  No word holds these bytes.
 _SPACE, _END = 32, 10
 _WORD, _GRAM = 0, 1
-#: Key of the end among the words, and the context of a text's class.
-_END_WORD, _CLASS = 0, 1 << 8
-#: Letters as numbers from 1, bytes of other alphabets after them; the rest is 0.
-_LETTER = np.zeros(256, np.int64)
-_LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
-_LETTER[128:] = 27 + np.arange(128) % 5
-
-
-def _classes(words: Words) -> np.ndarray:
-    """Class of each text, from 1 to 250."""
-    letters = _LETTER[words.data]
-    pairs = np.where((letters[:-1] > 0) & (letters[1:] > 0), letters[:-1] * 32 + letters[1:], 0)
-    doc = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))[: len(pairs)]
-    counts = np.bincount(doc * 1024 + pairs, minlength=1024 * (len(words.offsets) - 1)).reshape(-1, 1024)
-    counts[:, 0] = 0
-    return counts.argmax(1) * 37 % 250 + 1
-
-
-def _distinct(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One word of each word and class, its class, and which of them each word is."""
-    own = np.repeat(classes, np.diff(words.first))
-    _, first, place = np.unique(words.hashes + own.astype(np.uint64), return_index=True, return_inverse=True)
-    return first, own[first], place
-
-
-def _grams(words: Words, chosen: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the chosen words with its context, as a number, and the offsets between words."""
-    sizes = words.ends[chosen] - words.starts[chosen] + 1
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-    at = np.repeat(words.starts[chosen], sizes) + place
-    data = np.append(words.data, _SPACE)[at].astype(np.int64)
-    data[(data >= 65) & (data <= 90)] += 32
-    data[offsets[1:] - 1] = _SPACE
-    grams, before = data.copy(), np.repeat(classes, sizes)
+#: Key of the end among the words.
+_END_WORD = 0
+
+
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts with its context, as a number, and the offsets between texts."""
+    texts = np.arange(len(words.first) - 1)
+    spaces = np.cumsum(words.ends - words.starts + 1) - 1 + np.repeat(texts, np.diff(words.first))
+    offsets = np.concatenate([[0], np.append(-1, np.cumsum(words.ends - words.starts + 1) - 1)[words.first[1:]] + texts + 2])
+    inside = np.zeros(len(words.data) + 1, np.int8)
+    inside[words.starts] += 1
+    inside[words.ends] -= 1
+    data = words.data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+    whole = np.zeros(offsets[-1], np.int64)
+    whole[spaces], whole[offsets[1:] - 1] = _SPACE, _END
+    whole[whole == 0] = np.where((data >= 65) & (data <= 90), data + 32, data)
+    grams = whole.copy()
     for back in range(1, ORDER + 1):
-        earlier = np.append(np.zeros(min(back, len(data)), np.int64), data[:-back])
-        grams |= np.where(place >= back, earlier, np.where(place == back - 1, before, 0)) << (8 * back)
+        grams[back:] |= whole[:-back] << (8 * back)
+    # Nothing stands before a text's first byte.
+    for place in range(ORDER):
+        at = offsets[:-1] + place
+        grams[at[at < offsets[1:]]] &= (1 << 8 * (place + 1)) - 1
     return grams, offsets
 
 
@@ -87,14 +69,14 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = batch.filter(pa.array(batch.column("chunk").to_numpy() == chunk))
             for part in sliced(own):
                 words = words_of(part.column("text"))
-                learned = part.column("learned").to_numpy(zero_copy_only=False).astype(float)
-                classes = _classes(words)
-                first, own_class, place = _distinct(words, classes)
-                counts = np.bincount(place, np.repeat(learned, np.diff(words.first)), len(first))
-                grams, offsets = _grams(words, first, own_class)
+                learned = part.column("learned").to_numpy(zero_copy_only=False)
+                grams, offsets = _grams(words)
+                known = np.repeat(learned, np.diff(offsets))
+                learned_grams, gram_counts = np.unique(grams[known], return_counts=True)
+                other_grams = np.unique(grams[~known])
                 for kind, keys, n in (
-                    (_WORD, [words.hashes[first].view(np.int64), [_END_WORD]], [counts, [learned.sum()]]),
-                    (_GRAM, [grams, classes << 8 | _END, _CLASS | classes], [np.repeat(counts, np.diff(offsets)), learned, learned]),
+                    (_WORD, [words.hashes.view(np.int64), [_END_WORD]], [np.repeat(learned, np.diff(words.first)), [learned.sum()]]),
+                    (_GRAM, [learned_grams, other_grams], [gram_counts, np.zeros(len(other_grams))]),
                 ):
                     held = found.setdefault((chunk, kind), ([], []))
                     held[0].extend(map(np.asarray, keys))
@@ -139,7 +121,11 @@ def byte_probabilities(grams: DataFrame) -> DataFrame:
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return values[np.searchsorted(keys, wanted)]
+    # In order, neighbours are found close together in memory.
+    order = np.argsort(wanted)
+    found = np.empty(len(wanted), values.dtype)
+    found[order] = values[np.searchsorted(keys, wanted[order])]
+    return found
 
 
 def _score(docs: pa.Table, entries: pa.Table) -> pa.Table:
@@ -155,20 +141,16 @@ def _score(docs: pa.Table, entries: pa.Table) -> pa.Table:
     for batch in docs.combine_chunks().to_batches():
         for part in sliced(batch):
             words = words_of(part.column("text"))
-            classes = _classes(words)
-            first, own_class, place = _distinct(words, classes)
-            counts = _lookup(word_keys, word_counts, words.hashes[first].view(np.int64))
-            grams, offsets = _grams(words, first, own_class)
-            logs = sums(_lookup(gram_keys, gram_values, grams), offsets)
+            counts = _lookup(word_keys, word_counts, words.hashes.view(np.int64))
+            grams, offsets = _grams(words)
             ends = float(_lookup(word_keys, word_counts, np.array([_END_WORD]))[0])
-            frame = _lookup(gram_keys, gram_values, classes << 8 | _END) + _lookup(gram_keys, gram_values, _CLASS | classes)
             out.append(pa.table({
                 "doc_id": part.column("doc_id"),
                 "learned": part.column("learned"),
                 "n_tokens": np.diff(words.first) + 1,
-                "n_known": sums((counts > 0)[place], words.first) + (ends > 0),
-                "log_counts": sums(np.log10(counts + 1)[place], words.first) + np.log10(ends + 1),
-                "score": sums(logs[place], words.first) + frame,
+                "n_known": sums(counts > 0, words.first) + (ends > 0),
+                "log_counts": sums(np.log10(counts + 1), words.first) + np.log10(ends + 1),
+                "score": sums(_lookup(gram_keys, gram_values, grams), offsets),
             }))
     return pa.concat_tables(out)
 

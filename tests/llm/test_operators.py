@@ -202,6 +202,23 @@ def test_base_scores_and_byte_probabilities(spark, docs, texts):
     assert abs(sum(10**r.value for r in likelihood.byte_probabilities(grams).collect()) - 1) < 1e-9
 
 
+def test_order_of_words_counts(spark):
+    # Made-up sentences; the last two texts hold the same words.
+    learned = [(i, "the cat sat on the mat and the dog lay by the door") for i in range(20)]
+    rows = [*learned, (100, "the dog lay by the door and the cat sat on the mat"), (101, "mat by the the on dog and door lay the cat sat the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = {r.doc_id: r for r in likelihood.score_texts(docs, docs["doc_id"] < 100).collect()}
+    assert abs(scored[100].base_score - scored[101].base_score) < 1e-9
+    assert scored[100].score > scored[101].score + 5
+
+
+def test_grams_reach_over_words_but_not_texts():
+    grams, offsets = likelihood._grams(words.words_of(pa.array(["Ab  c", None, "", " d\n", "é"])))
+    texts = [b"ab c \n", b"\n", b"\n", b"d \n", "é \n".encode()]
+    assert np.diff(offsets).tolist() == [len(t) for t in texts]
+    assert grams.tolist() == [int.from_bytes(t[max(0, i - likelihood.ORDER) : i + 1], "big") for t in texts for i in range(len(t))]
+
+
 def test_interacting_terms_are_learned_together():
     # Made-up terms: 1 and 2 are harmless alone and toxic together.
     rng = np.random.default_rng(0)
