@@ -27,14 +27,16 @@ def sequence_within_key(
     lag: list[str] = (),
     lead: list[str] = (),
     running: list[str] = (),
+    first: list[str] = (),
 ) -> DataFrame:
     """``df`` plus ``_pos`` (1-based position in ``order`` within ``keys``), ``_rows`` (rows of
-    the key), ``_lag_<c>`` / ``_lead_<c>`` (the previous / next row's ``c``) and ``_run_<c>``
-    (running sum of ``c`` up to and including the row).
+    the key), ``_lag_<c>`` / ``_lead_<c>`` (the previous / next row's ``c``), ``_run_<c>``
+    (running sum of ``c`` up to and including the row) and ``_first_<c>`` (``c`` of the key's
+    first row).
 
     ``order`` must order the rows of a key totally.  NULL keys form a group.
     """
-    lag, lead, running = list(lag), list(lead), list(running)
+    lag, lead, running, first = list(lag), list(lead), list(running), list(first)
     ensure_checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_chunk", *keys).orderBy(*order)
@@ -55,6 +57,8 @@ def sequence_within_key(
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in lead]), rank).alias("_first"))
     if lag:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in lag]), rank).alias("_last"))
+    if first:
+        aggs.append(F.min_by(F.struct(*[F.col(c) for c in first]), rank).alias("_head"))
     chunks = ranged.groupBy("_chunk", *keys).agg(*aggs)
     cw = Window.partitionBy(*keys).orderBy("_chunk")
     before = cw.rowsBetween(Window.unboundedPreceding, -1)
@@ -67,8 +71,10 @@ def sequence_within_key(
         chunks = chunks.withColumn("_next_first", F.lead("_first").over(cw))
     if lag:
         chunks = chunks.withColumn("_prev_last", F.lag("_last").over(cw))
+    if first:
+        chunks = chunks.withColumn("_head", F.first("_head").over(cw))
     chunks = chunks.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
-                           *[c for c in chunks.columns if c.startswith(("_off", "_rows", "_roff_", "_next_first", "_prev_last"))])
+                           *[c for c in chunks.columns if c.startswith(("_off", "_rows", "_roff_", "_next_first", "_prev_last", "_head"))])
 
     cond = reduce(lambda a, b: a & b, [local[k].eqNullSafe(chunks[f"_k_{k}"]) for k in keys], local["_chunk"] == chunks["_k_chunk"])
     j = local.join(chunks, cond)
@@ -81,4 +87,6 @@ def sequence_within_key(
         out.append(F.when(F.col("_lpos") == F.col("_ln"), F.col(f"_next_first.{c}")).otherwise(F.col(f"_llead_{c}")).alias(f"_lead_{c}"))
     for c in running:
         out.append((F.coalesce(F.col(f"_roff_{c}"), F.lit(0)) + F.col(f"_lrun_{c}")).alias(f"_run_{c}"))
+    for c in first:
+        out.append(F.col(f"_head.{c}").alias(f"_first_{c}"))
     return j.select(*out)

@@ -47,3 +47,10 @@ def test_every_row_of_a_large_table_is_written(spark, scratch, adaptive):
     right = (F.col("_pos") == place) & (F.col("_run_f") == place) & F.col("name").eqNullSafe(F.concat(F.lit("row "), F.col("t")))
     right &= F.col("_lag_t").eqNullSafe(F.when(F.col("t") >= 3, F.col("t") - 3)) & F.col("_lead_t").eqNullSafe(F.when(F.col("t") + 3 < n, F.col("t") + 3))
     assert (out.count(), out.where(right).count()) == (n, n)
+
+
+def test_the_first_row_of_a_key_is_known_to_all_its_rows(spark):
+    rows = [(k if k else None, i, f"{k}-{i}") for k in range(4) for i in range(1, 400 if k == 2 else 4)]
+    df = spark.createDataFrame(rows, "k int, i int, name string").repartition(5)
+    got = sequence_within_key(df, ["k"], ["i"], first=["name"]).collect()
+    assert len(got) == len(rows) and all(r._first_name == f"{r.k or 0}-1" for r in got)
