@@ -155,9 +155,13 @@ def listed(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _is_one_of(*kinds: str) -> Callable[[Column], Column]:
+    return lambda secret: secret["kind"].isin(*kinds)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: their numbers by kind, all spans, and a hash of those known by form."""
     found = find_secrets(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), ["doc_id"])
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PLAIN_KINDS]
-    plain = F.filter("secrets", lambda s: s["kind"].isin(*PLAIN_KINDS))
+    counts = [F.size(F.filter("secrets", _is_one_of(k))).cast("long").alias(f"n_{k}") for k in PLAIN_KINDS]
+    plain = F.filter("secrets", _is_one_of(*PLAIN_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
