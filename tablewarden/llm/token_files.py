@@ -50,14 +50,31 @@ def word_encoder(vocabulary: str, run: str = "") -> Callable[[str], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
+    # Special marks are matched before letters are lowered.
+    special = [t.content.lower().encode("utf-8") for t in tokenizer.get_added_tokens_decoder().values()]
+    ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    ends_word[[i for t, i in tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
     if run not in _known:
         _known.clear()
         _known[run] = {}
     known = _known[run]
 
     def ids_of(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        texts = [w.decode("utf-8") for w in words]
+        # A word of letters has one id that ends a word, so many of them can be encoded as one text.
+        plain = [i for i, t in enumerate(texts) if t.isalpha()]
+        ids = np.array([x for e in tokenizer.encode_batch_fast([" ".join(texts[i] for i in plain)], add_special_tokens=False) for x in e.ids], "<u4")
+        stops = 4 * (np.flatnonzero(ends_word[ids]) + 1)
+        if len(stops) != len(plain):
+            plain, stops = [], []
+        out: list[bytes] = [b""] * len(texts)
+        data, cuts = ids.tobytes(), [0, *map(int, stops)]
+        for i, a, b in zip(plain, cuts, cuts[1:]):
+            out[i] = data[a:b]
+        others = [i for i, t in enumerate(texts) if not plain or not t.isalpha()]
+        for i, e in zip(others, tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
+            out[i] = np.array(e.ids, "<u4").tobytes()
+        return out
 
     one_case = ids_of([b"AZ"]) == ids_of([b"az"])
     marks = dict(zip((b".", b","), ids_of([b".", b","])))
@@ -65,7 +82,8 @@ def word_encoder(vocabulary: str, run: str = "") -> Callable[[str], bytes]:
 
     def encode(text: str) -> bytes:
         data = text.encode("utf-8")
-        words = (data.lower() if one_case else data).split()
+        lowered = data.lower()
+        words = (lowered if one_case and not any(s in lowered for s in special) else data).split()
         if any(w not in known for w in words):
             if len(known) > REMEMBERED:
                 known.clear()
@@ -165,11 +183,11 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     return chunks.mapInArrow(run, "shard int, chunk int, doc_id long, inside long, ids binary").join(index, ["shard", "chunk"]).select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "ids")
 
 
-def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write the ids of all documents, read them back, and return place, number and checksum of each document's.
 
-    ``vocabulary`` is a tokenizer's file, by default the one in the folder TOKENIZER_DIR.
+    The tokenizer's file lies in the folder TOKENIZER_DIR.
     """
     path = fresh_dir(spark, "token-ids")
-    write_ids(spark.read.parquet(f"{root}/documents.parquet"), path, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    write_ids(spark.read.parquet(f"{root}/documents.parquet"), path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return read_ids(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -235,3 +235,38 @@ def test_quality_counts():
     assert {k: v.tolist() for k, v in found.items()} == {
         "n_words": [27, 0, 2], "word_chars": [31, 0, 2], "n_symbols": [6, 0, 0], "n_dup_lines": [1, 0, 0], "n_repeat_words": [26, 0, 0],
     }
+
+
+@needs_tokenizers
+def test_special_marks_keep_their_case(texts):
+    from tokenizers import Tokenizer
+
+    with open(f"{TOKENIZERS}/{token_files.VOCABULARY}", encoding="utf-8") as file:
+        content = file.read()
+    encode, tokenizer = token_files.word_encoder(content, "marks"), Tokenizer.from_str(content)
+    for text in [*(t or "" for t in texts.values()), "<|ENDOFTEXT|> A", "B <|endoftext|>, c<|EndOfText|>D", "ǅ İ ß I'M éa"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_long_parts_are_segmented_like_short_ones(monkeypatch):
+    names = [b"a", b"b", b"ab", b"ba", b"aba", b"bab"]
+    scores = np.array([-3.0, -3.1, -4.0, -3.9, -7.2, -5.0, *[-50.0] * 256])
+    vocabulary = pieces.Vocabulary(*pieces.double_array({n: i for i, n in enumerate(names)}), scores, np.arange(6, 262), None, None)
+    rng = np.random.default_rng(6)
+    parts = ["".join(rng.choice(["a", "b", "c"], n, p=[0.49, 0.49, 0.02])).encode() for n in (1, 700, 3, 90, 2000, 5)]
+    whole = pieces.segment(parts, vocabulary)
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", 64)
+    assert pieces.segment(parts, vocabulary) == whole
+
+
+def test_small_world_links_across_shards_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 4096)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(8)
+    vectors = [v for size in (8, 5) for v in np.repeat(rng.normal(size=(40, size)), 4, axis=0) + rng.normal(scale=0.02, size=(160, size))]
+    rows = [(i, v.tolist(), "clash", i) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist(), "again", 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string, size int")
+    got = neighbours.similar_vectors(table).collect()
+    assert len(got) == len(rows)
+    assert {(r.vec_id, r.component_id) for r in got} == {(i, i - i % 4) for i in range(320)}
+    assert {r.n_links for r in got if r.vec_id // 4 != 1} == {3} and neighbours.similar_vectors(table.limit(0)).collect() == []
