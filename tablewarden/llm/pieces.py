@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,10 @@ MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Log score of a byte piece: lower than that of any segmentation by pieces.
 BYTE_SCORE = -50.0
-#: Parts whose pieces a task remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+#: Bytes of parts and pieces that a task remembers; beyond that it starts afresh.
+REMEMBERED = 12 << 20
+#: Bytes that are segmented at once; a longer part is handled alone.
+BLOCK_BYTES = 1 << 16
 _PART = re.compile(rb" +[^ ]*|[^ ]+")
 
 
@@ -111,28 +114,74 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(*double_array(pieces), scores, bytes_, np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
 
 
+def _edges(data: np.ndarray, start: np.ndarray, end: np.ndarray | int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``left, right, piece`` of all pieces that begin at ``start`` and fit before ``end``."""
+    edges = [(start, start + 1, vocabulary.bytes_[data[start]])]
+    end = np.broadcast_to(end, start.shape)
+    state, length = np.zeros(len(start), np.int64), 0
+    while len(start):
+        following = vocabulary.base[state] + data[start + length]
+        onward = (vocabulary.check[following] == state) & (following > 0)
+        start, end, state, length = start[onward], end[onward], following[onward], length + 1
+        found = vocabulary.piece[state]
+        edges.append((start[found >= 0], start[found >= 0] + length, found[found >= 0]))
+        more = start + length < end
+        start, end, state = start[more], end[more], state[more]
+    return tuple(np.concatenate(x) for x in zip(*edges))
+
+
 def segment(parts: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     """Ids of the best pieces of each part, as little-endian 32-bit integers.
 
-    Of equal sums, the one whose last piece is longest wins.
+    Of equal sums, the one whose last piece is longest wins.  Parts are handled in blocks,
+    and long ones alone, so that memory doesn't depend on their number and hardly on their length.
     """
+    out: list[bytes] = []
+    block: list[bytes] = []
+    held = 0
+    for part in parts:
+        if len(part) > BLOCK_BYTES:
+            out += _segment_block(block, vocabulary)
+            out.append(_segment_long(part, vocabulary))
+            block, held = [], 0
+            continue
+        block.append(part)
+        held += len(part)
+        if held > BLOCK_BYTES:
+            out += _segment_block(block, vocabulary)
+            block, held = [], 0
+    return out + _segment_block(block, vocabulary)
+
+
+def _segment_long(part: bytes, vocabulary: Vocabulary) -> bytes:
+    """Segment one part from left to right, a window of bytes at a time."""
+    data, size = np.frombuffer(part, np.uint8), len(part)
+    total, back, used = array("d", [-np.inf]) * (size + 1), array("q", [0]) * (size + 1), array("i", [0]) * (size + 1)
+    total[0] = 0.0
+    for a in range(0, size, BLOCK_BYTES):
+        left, right, piece = _edges(data, np.arange(a, min(size, a + BLOCK_BYTES)), size, vocabulary)
+        order = np.argsort(left, kind="stable")
+        left, right, piece = left[order], right[order], piece[order]
+        for i, j, p, score in zip(left.tolist(), right.tolist(), piece.tolist(), vocabulary.scores[piece].tolist()):
+            if total[i] + score > total[j]:
+                total[j], back[j], used[j] = total[i] + score, i, p
+    ids, at = array("i"), size
+    while at:
+        ids.append(used[at])
+        at = back[at]
+    return np.array(ids, "<i4")[::-1].tobytes()
+
+
+def _segment_block(parts: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """Segment short parts, all at once."""
+    if not parts:
+        return []
     data = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
     sizes = np.array([len(p) for p in parts])
     stops = np.cumsum(sizes)
     end = np.repeat(stops, sizes)
     place = np.arange(len(data)) - np.repeat(stops - sizes, sizes)
-    # All pieces from all positions, one byte further at a time.
-    edges = [(np.arange(len(data)), np.arange(len(data)) + 1, vocabulary.bytes_[data])]
-    start, state, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
-    while len(start):
-        following = vocabulary.base[state] + data[start + length]
-        onward = (vocabulary.check[following] == state) & (following > 0)
-        start, state, length = start[onward], following[onward], length + 1
-        found = vocabulary.piece[state]
-        edges.append((start[found >= 0], start[found >= 0] + length, found[found >= 0]))
-        more = start + length < end[start]
-        start, state = start[more], state[more]
-    left, right, piece = (np.concatenate(x) for x in zip(*edges))
+    left, right, piece = _edges(data, np.arange(len(data)), end, vocabulary)
     # Best sums from left to right, for all parts at once.
     step = place[right - 1]
     order = np.argsort((step << 36) | (right << 12) | (4095 - (right - left)))  # lengths of pieces stay far below 4096
@@ -170,7 +219,7 @@ class Encoder:
     """Encodes and decodes texts; remembers the parts that it has seen."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
+        self.vocabulary, self.known, self.held = vocabulary, {}, 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the offsets between texts.  Each text is read with a space before it."""
@@ -179,11 +228,13 @@ class Encoder:
         parts = [_PART.findall(b" " + data[a:b]) if b > a else [] for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
         every = {p for own in parts for p in own}
         new = [p for p in every if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
-            new = list(every)
+            self.held, new = 0, list(every)
         if new:
-            self.known.update(zip(new, segment(new, self.vocabulary)))
+            found = segment(new, self.vocabulary)
+            self.known.update(zip(new, found))
+            self.held += sum(map(len, new)) + sum(map(len, found))
         coded = [b"".join(map(self.known.__getitem__, own)) for own in parts]
         return np.frombuffer(b"".join(coded), "<i4"), np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded])]).astype(np.int64)
 
@@ -237,6 +288,6 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of every document, and whether they decode to its text."""
-    return encode_pieces(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), model or default_model(), ["doc_id"])
+    return encode_pieces(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), default_model(), ["doc_id"])
