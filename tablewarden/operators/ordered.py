@@ -90,3 +90,14 @@ def sequence_within_key(
     for c in first:
         out.append(F.col(f"_head.{c}").alias(f"_first_{c}"))
     return j.select(*out)
+
+
+def median_within_key(df: DataFrame, key: str, value: str, row_id: str) -> DataFrame:
+    """``key, median`` of ``value``: the middle one, or the mean of the middle two of an even count.
+
+    The middle rows are found by their position, so no task holds all values of
+    a key.  ``row_id`` identifies a row; rows without a value don't count.
+    """
+    placed = sequence_within_key(df.where(F.col(value).isNotNull()).select(key, value, row_id), [key], [value, row_id])
+    middle = (2 * F.col("_pos") >= F.col("_rows")) & (2 * F.col("_pos") <= F.col("_rows") + 2)
+    return placed.where(middle).groupBy(key).agg(F.avg(value).alias("median"))

@@ -2,50 +2,37 @@
 
 Spark's Parquet tables support neither ``UPDATE``/``MERGE`` nor renaming a
 column, and an overwrite of a table from itself is refused.  A
-:class:`TableStore` gives the two kinds of table the checker needs:
-
-* a **published table** (the registry, cleaned copies): every change writes a
-  whole new version to a fresh folder and only then records it, so readers
-  see the old or the new version, never a partial one, and a failed write
-  leaves the previous version visible;
-* an **append table** (the check log): each append writes one new segment
-  and records it when complete, so a run is in the log whole or not at all.
-
-The record of a table is a folder of commit entries (one tiny JSON file per
-commit, written by Spark).  Reading a table lists its commits, takes the
-latest schema and the data folders of the current version and reads them
-with that schema.  Adding a column is a new commit with a wider schema and
-no data rewrite (old files read NULL); renaming rewrites the data, because a
-Parquet file keeps its column names.
-
-There is one writer per table; commit numbers are not arbitrated between
-concurrent writers.
+:class:`TableStore` keeps each table as plain Parquet in a folder of its own:
+
+* ``data-<id>/segment=<name>/`` -- the rows, one folder for each write;
+* ``versions/<number>.json`` -- a small pointer: which data folder is current,
+  with its schema, column widths and the publisher's notes.
+
+A **publish** writes a new data folder and then its pointer, so readers see the
+old or the new version, never a partial one, and a failed write leaves the
+previous version visible.  An **append** adds a segment to the current data
+folder.  It is written beside the table and moved into place when complete, so
+a run is in the log whole or not at all.  A segment's name is taken once, which
+makes repeated appends (a restarted stream) harmless.  Appends leave the
+pointer alone: reading a table takes its newest pointer and one Parquet scan,
+however many appends came before.
+
+Moving a folder is atomic on HDFS and local file systems.  There is one writer
+per table; a second one that publishes the same version number fails.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("paths", T.ArrayType(T.StringType())),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("widths_json", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-        T.StructField("meta_json", T.StringType()),
-    ]
-)
-
 
 class TableExistsError(ValueError):
     pass
@@ -55,13 +42,26 @@ class TableNotFoundError(ValueError):
     pass
 
 
+class TooWideError(ValueError):
+    """A value is wider than its column allows."""
+
+
 @dataclass(frozen=True)
 class TableState:
+    """What a version's pointer holds.
+
+    ``widths`` are the declared byte widths of text columns; those of columns
+    that were added by :meth:`TableStore.add_column` are ``enforced``.
+    ``adopted`` is a folder of rows that belongs to someone else.
+    """
+
     version: int
+    data: str
     schema: T.StructType
-    widths: dict
-    paths: tuple
-    meta: dict
+    widths: dict = field(default_factory=dict)
+    enforced: list = field(default_factory=list)
+    meta: dict = field(default_factory=dict)
+    adopted: str | None = None
 
 
 def _has(schema: T.StructType, name: str) -> bool:
@@ -74,57 +74,54 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commits already read or written by this store (one writer per table).
-        self._known: dict[str, list] = {}
 
-    # -- reading -------------------------------------------------------------
+    # -- files -----------------------------------------------------------------
+    def _path(self, path: str):
+        """``path`` for Hadoop, and the file system that it lies in."""
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> list:
-        if name in self._known:
-            return self._known[name]
-        try:
-            rows = self.spark.read.schema(_COMMIT).json(f"{self._dir(name)}/_commits/*").collect()
-        except AnalysisException:
-            return []
-        self._known[name] = sorted(rows, key=lambda r: r.seq)
-        return self._known[name]
-
-    def refresh(self, name: str | None = None) -> None:
-        """Forget cached commits (of ``name`` or all), to see another writer's commits."""
-        if name is None:
-            self._known.clear()
-        else:
-            self._known.pop(name, None)
+    def _move(self, source: str, target: str) -> bool:
+        """Move a new file or folder into place; False if the place is taken."""
+        (old, fs), (new, _) = self._path(source), self._path(target)
+        fs.mkdirs(new.getParent())
+        return not fs.exists(new) and fs.rename(old, new)
+
+    # -- reading -------------------------------------------------------------
+    def _version(self, name: str) -> int:
+        """Number of the newest version, 0 without one."""
+        folder, fs = self._path(f"{self._dir(name)}/versions")
+        if not fs.exists(folder):
+            return 0
+        return max((int(s.getPath().getName()[:-5]) for s in fs.listStatus(folder)), default=0)
 
     def exists(self, name: str) -> bool:
-        return bool(self._commits(name))
+        return self._version(name) > 0
 
     def state(self, name: str) -> TableState:
-        commits = self._commits(name)
-        if not commits:
+        version = self._version(name)
+        if not version:
             raise TableNotFoundError(f"table {name} does not exist in {self.root}")
-        paths: list[str] = []
-        schema = None
-        widths: dict = {}
-        for c in commits:
-            if c.op in ("publish", "create"):
-                paths = list(c.paths)
-            elif c.op == "append":
-                paths = paths + list(c.paths)
-            schema = T.StructType.fromJson(json.loads(c.schema_json))
-            widths = json.loads(c.widths_json or "{}")
-        return TableState(commits[-1].seq, schema, widths, tuple(paths), json.loads(commits[-1].meta_json or "{}"))
-
-    def commit_metas(self, name: str) -> list[dict]:
-        """The metadata of every commit of ``name``, oldest first."""
-        return [json.loads(c.meta_json or "{}") for c in self._commits(name)]
+        text = self.spark.read.text(f"{self._dir(name)}/versions/{version:010d}.json", wholetext=True).first()[0]
+        found = json.loads(text)
+        return TableState(**{**found, "schema": T.StructType.fromJson(found["schema"])})
+
+    def _scan(self, state: TableState, segment: str = "") -> DataFrame:
+        names = [f.name for f in state.schema.fields]
+        folder, fs = self._path(f"{state.data}/{segment}")
+        parts = []
+        if fs.exists(folder):
+            parts.append(self.spark.read.schema(state.schema).parquet(folder.toString()).select(*[F.col(f"`{n}`") for n in names]))
+        if state.adopted and not segment:
+            parts.append(self.spark.read.schema(state.schema).parquet(state.adopted))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], state.schema)
 
     def read(self, name: str) -> DataFrame:
         """The current version of ``name`` with its current schema."""
-        st = self.state(name)
-        return self.spark.read.schema(st.schema).parquet(*st.paths)
+        return self._scan(self.state(name))
 
     def view(self, name: str, view_name: str | None = None) -> DataFrame:
         """Point the temporary view ``view_name`` (default ``name``) at the current version."""
@@ -132,104 +129,105 @@ class TableStore:
         df.createOrReplaceTempView(view_name or name)
         return df
 
+    def has_segment(self, name: str, segment: str) -> bool:
+        """Whether ``segment`` was already appended to the current version of ``name``."""
+        if not self.exists(name):
+            return False
+        folder, fs = self._path(f"{self.state(name).data}/segment={segment}")
+        return fs.exists(folder)
+
     # -- writing -------------------------------------------------------------
-    def _commit(self, name: str, seq: int, op: str, paths: list[str], schema: T.StructType, widths: dict,
-                rows: int | None, meta: dict | None = None):
-        record = (seq, op, paths, json.dumps(schema.jsonValue()), json.dumps(widths), rows,
-                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), json.dumps(meta or {}))
-        target = f"{self._dir(name)}/_commits/{seq:010d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.json(target)
-        known = self._commits(name)
-        self._known[name] = known + [Row(**dict(zip(_COMMIT.fieldNames(), record)))]
-
-    def _next_seq(self, name: str) -> int:
-        commits = self._commits(name)
-        return commits[-1].seq + 1 if commits else 1
-
-    def _write(self, name: str, df: DataFrame, kind: str, seq: int) -> str:
-        path = f"{self._dir(name)}/{kind}-{seq:010d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+    def _point(self, name: str, state: TableState) -> DataFrame:
+        """Make ``state`` the newest version of ``name``."""
+        text = json.dumps({**asdict(replace(state, schema=None)), "schema": state.schema.jsonValue()})
+        draft = f"{self._dir(name)}/draft-{uuid.uuid4().hex}"
+        path, fs = self._path(draft)
+        out = fs.create(path, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if not self._move(draft, f"{self._dir(name)}/versions/{state.version:010d}.json"):
+            raise RuntimeError(f"version {state.version} of {name} was published by another writer")
+        return self._scan(state)
+
+    def _new_data(self, name: str) -> str:
+        return f"{self._dir(name)}/data-{uuid.uuid4().hex}"
+
+    def _refuse_wide(self, name: str, df: DataFrame, state: TableState) -> None:
+        wide = {c: F.count_if(F.octet_length(f"`{c}`") > state.widths[c]) for c in state.enforced if c in df.columns}
+        if wide:
+            counts = df.agg(*[n.alias(c) for c, n in wide.items()]).first().asDict()
+            if any(counts.values()):
+                raise TooWideError(f"{name} was not changed, values wider than declared: {({c: n for c, n in counts.items() if n})}")
 
     def create_table(self, name: str, schema: T.StructType, widths: dict | None = None) -> DataFrame:
         """An empty table with ``schema``; fails when ``name`` exists."""
         if self.exists(name):
             raise TableExistsError(f"table {name} already exists")
-        empty = self.spark.createDataFrame([], schema)
-        path = self._write(name, empty, "v", 1)
-        self._commit(name, 1, "create", [path], schema, widths or {}, 0)
-        return self.read(name)
+        return self._point(name, TableState(1, self._new_data(name), schema, widths or {}))
 
     def adopt(self, name: str, path: str, schema: T.StructType, widths: dict | None = None) -> DataFrame:
         """Make existing Parquet data at ``path`` the first version of ``name``, without copying."""
         if self.exists(name):
             raise TableExistsError(f"table {name} already exists")
-        self._commit(name, 1, "create", [path], schema, widths or {}, None)
-        return self.read(name)
+        return self._point(name, TableState(1, self._new_data(name), schema, widths or {}, adopted=path))
 
     def publish(
         self, name: str, df: DataFrame, widths: dict | None = None, verify_rows: bool = False, meta: dict | None = None
     ) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and make it visible.
 
-        The data is written to a fresh folder first; only a complete write is
-        recorded.  With ``verify_rows`` the written row count is compared with
-        the source's before the version is recorded.  ``meta`` (for instance a
-        watermark or a stream batch id) is recorded in the same commit, so it
-        becomes visible together with the data.
+        With ``verify_rows`` the written row count is compared with the
+        source's first.  ``meta`` (for instance a watermark) is kept in the same
+        pointer, so it becomes visible together with the data.  Columns keep
+        their widths unless ``widths`` names others; values too wide for an
+        added column are refused.
         """
-        seq = self._next_seq(name)
-        if widths is None and seq > 1:
-            widths = self.state(name).widths
-        path = self._write(name, df, "v", seq)
-        written = self.spark.read.schema(df.schema).parquet(path)
-        rows = None
+        old = self.state(name) if self.exists(name) else TableState(0, "", df.schema)
+        enforced = [c for c in old.enforced if c in df.columns]
+        kept = {c: w for c, w in old.widths.items() if widths is None or c in enforced}
+        state = TableState(old.version + 1, self._new_data(name), df.schema, {**(widths or {}), **kept}, enforced, meta or {})
+        df.write.parquet(f"{state.data}/segment=published")
+        written = self._scan(state)
+        self._refuse_wide(name, written, state)
         if verify_rows:
-            rows = written.count()
-            expected = df.count()
+            rows, expected = written.count(), df.count()
             if rows != expected:
                 raise RuntimeError(f"copy of {name} has {rows} rows, source {expected}; not published")
-        self._commit(name, seq, "publish", [path], df.schema, widths or {}, rows, meta)
-        return self.read(name)
+        return self._point(name, state)
 
-    def publish_paths(self, name: str, paths: list[str], schema: T.StructType, meta: dict | None = None) -> DataFrame:
-        """Make already written data folders the new version of ``name``.
+    def append(self, name: str, df: DataFrame, segment: str | None = None) -> DataFrame:
+        """Append ``df`` as one segment; returns the appended rows as stored.
 
-        Used to publish a version that reuses most folders of the previous one
-        and replaces a few (for instance the buckets a micro-batch touched).
+        If ``segment`` names one that is already there, nothing is added.
         """
-        seq = self._next_seq(name)
-        widths = self.state(name).widths if seq > 1 else {}
-        self._commit(name, seq, "publish", list(paths), schema, widths, None, meta)
-        return self.read(name)
-
-    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
-        """Append ``df`` as one segment; returns the appended rows as stored."""
-        st = self.state(name)
-        names = [f.name for f in st.schema.fields]
+        state = self.state(name)
+        segment = segment or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w-]+", segment):
+            raise ValueError(f"{segment!r} is no name for a segment")
+        names = [f.name for f in state.schema.fields]
         if [c.lower() for c in df.columns] != [c.lower() for c in names]:
             raise ValueError(f"columns {df.columns} do not match {names}")
-        aligned = df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, st.schema.fields)])
-        seq = st.version + 1
-        path = self._write(name, aligned, "segment", seq)
-        self._commit(name, seq, "append", [path], st.schema, st.widths, None, meta)
-        return self.spark.read.schema(st.schema).parquet(path)
+        if not self.has_segment(name, segment):
+            aligned = df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, state.schema.fields)])
+            draft = f"{self._dir(name)}/draft-{uuid.uuid4().hex}"
+            aligned.write.parquet(draft)
+            self._refuse_wide(name, self.spark.read.schema(state.schema).parquet(draft), state)
+            self._move(draft, f"{state.data}/segment={segment}")
+        return self._scan(state, f"segment={segment}")
 
     # -- schema changes --------------------------------------------------------
     def add_column(self, name: str, column: str, dtype: T.DataType, width: int | None = None) -> DataFrame:
         """Append a nullable column; existing rows read NULL; no data is rewritten.
 
         Fails, changing nothing, when a column of that name exists in any case.
+        Later writes with a value of more than ``width`` bytes in it are refused.
         """
-        st = self.state(name)
-        if _has(st.schema, column):
+        old = self.state(name)
+        if _has(old.schema, column):
             raise ValueError(f"column {column} already exists in {name}")
-        schema = T.StructType(st.schema.fields + [T.StructField(column, dtype, True)])
-        widths = dict(st.widths)
-        if width is not None:
-            widths[column] = width
-        self._commit(name, st.version + 1, "schema", list(st.paths), schema, widths, None)
-        return self.read(name)
+        schema = T.StructType(old.schema.fields + [T.StructField(column, dtype, True)])
+        limit = {} if width is None else {column: width}
+        return self._point(name, replace(old, version=old.version + 1, schema=schema, widths={**old.widths, **limit}, enforced=[*old.enforced, *limit]))
 
     def rename_column(self, name: str, old: str, new: str) -> DataFrame:
         """Rename ``old`` to ``new`` keeping values, type, width and position.
@@ -244,10 +242,13 @@ class TableStore:
         if _has(st.schema, new):
             raise ValueError(f"column {new} already exists in {name}")
         actual = next(f.name for f in st.schema.fields if f.name.lower() == old.lower())
-        df = self.read(name)
-        renamed = df.select(*[df[c].alias(new) if c == actual else df[c] for c in df.columns])
-        widths = {(new if k == actual else k): v for k, v in st.widths.items()}
-        return self.publish(name, renamed, widths=widths)
+        names = {f.name: new if f.name == actual else f.name for f in st.schema.fields}
+        df = self._scan(st)
+        renamed = df.select(*[df[c].alias(n) for c, n in names.items()])
+        state = replace(st, version=st.version + 1, data=self._new_data(name), schema=renamed.schema, adopted=None,
+                        widths={names.get(k, k): v for k, v in st.widths.items()}, enforced=[names[c] for c in st.enforced])
+        renamed.write.parquet(f"{state.data}/segment=published")
+        return self._point(name, state)
 
 
 # -- the table operations as functions of a table folder ------------------------------------------

@@ -47,6 +47,42 @@ def _declared(table: str, schema: T.StructType | None) -> T.StructType | None:
     return None if declared is None else T.StructType.fromJson(declared.jsonValue())
 
 
+def jdbc_options(
+    table: str,
+    link: Link,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of Spark's JDBC reader for ``table`` of ``link``.
+
+    With a numeric ``partition_column`` the table is read in ``num_partitions``
+    parallel queries.  The bounds only split the key range; they never filter
+    rows.  The link's own options win.
+    """
+    options = {"url": link.location, "dbtable": table, "preferTimestampNTZ": "true"}
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError(f"reading {table} by {partition_column} needs both bounds")
+        options |= {
+            "partitionColumn": partition_column, "lowerBound": str(lower_bound), "upperBound": str(upper_bound),
+            "numPartitions": str(num_partitions or 8),
+        }
+    return options | {k: str(v) for k, v in link.options.items()}
+
+
+def conform_declared(df: DataFrame, declared: T.StructType | None, what: str) -> DataFrame:
+    """``df`` with the declared columns, names and types; databases return names in any case."""
+    if declared is None:
+        return df
+    by_lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in declared.fields if f.name.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"{what} lacks declared columns {missing}")
+    return df.select(*[df[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def scan_linked(
     spark: SparkSession,
     table: str,
@@ -67,28 +103,8 @@ def scan_linked(
     """
     declared = _declared(table, schema)
     if link.format == "jdbc":
-        reader = (
-            spark.read.format("jdbc")
-            .option("url", link.location)
-            .option("dbtable", table)
-            .option("preferTimestampNTZ", "true")
-            .options(**link.options)
-        )
-        if partition_column is not None:
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lower_bound))
-                .option("upperBound", str(upper_bound))
-                .option("numPartitions", str(num_partitions or 8))
-            )
-        df = reader.load()
-        if declared is None:
-            return df
-        by_lower = {c.lower(): c for c in df.columns}
-        missing = [f.name for f in declared.fields if f.name.lower() not in by_lower]
-        if missing:
-            raise ValueError(f"{table} through link {link.name} lacks declared columns {missing}")
-        return df.select(*[df[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in declared.fields])
+        options = jdbc_options(table, link, partition_column, lower_bound, upper_bound, num_partitions)
+        return conform_declared(spark.read.format("jdbc").options(**options).load(), declared, f"{table} through link {link.name}")
     reader = spark.read.options(**link.options)
     if declared is not None:
         reader = reader.schema(declared)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +11,26 @@ from pyspark.sql import types as T
 from tablewarden.functions.notes import rule_id_of
 from tablewarden.functions.text import is_missing, upper_trim
 from tablewarden.operators.conform import mark_fitting, width_flags
-from tablewarden.operators.dedup import distinct_rows, latest_per_key
+from tablewarden.operators.dedup import latest_per_key
 from tablewarden.operators.tables import TableStore
 from tablewarden.plans.common import new_store, read
+from tablewarden.plans.contracts import merge_contract_changes
 from tablewarden.plans.registry import receipt_null_rules
 from tablewarden.sources.links import stream_linked, warehouse_link
-from tablewarden.sources.schemas import CHECK_STATUS, MANAGE_CONTRACT, WIDTHS
+from tablewarden.sources.schemas import CHECK_STATUS, WIDTHS
 
 
 # -- exactly-once sinks -----------------------------------------------------------------------------
-def committed(store: TableStore, name: str, stream: str, batch_id: int) -> bool:
-    """True when ``batch_id`` of ``stream`` is already committed to table ``name``."""
-    if not store.exists(name):
-        return False
-    return any(m.get("stream") == stream and m.get("batch_id") == batch_id for m in store.commit_metas(name))
-
-
 def append_once(store: TableStore, name: str, stream: str, batch_id: int, df: DataFrame) -> None:
     """Append a micro-batch to ``name`` unless that batch is already there."""
-    if committed(store, name, stream, batch_id):
-        return
     if not store.exists(name):
         store.create_table(name, df.schema)
-    store.append(name, df, meta={"stream": stream, "batch_id": batch_id})
+    store.append(name, df, segment=batch_segment(stream, batch_id))
+
+
+def batch_segment(stream: str, batch_id: int) -> str:
+    """The segment that holds a batch of a stream."""
+    return f"{stream}-{batch_id}"
 
 
 def run_available(stream: DataFrame, handle, checkpoint: str, output_mode: str = "append") -> None:
@@ -104,13 +100,18 @@ def stream_receipt_null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- latest status per report run ------------------------------------------------------------------
 def latest_status_stream(events: DataFrame) -> DataFrame:
-    """Per run, the latest event so far and the set of distinct event ids seen."""
+    """Per run, the latest event so far and the number of distinct events.
+
+    Repeated deliveries are dropped first, by one small state entry for each
+    event id, so that a run's own entry stays small however many events it has.
+    """
     latest = F.max(F.struct("status_time", "status_id", upper_trim("status").alias("s"), "db_environment"))
-    return events.groupBy("run_id").agg(latest.alias("_l"), F.max("report_code").alias("report_code"),
-                                        F.collect_set("status_id").alias("_ids")).select(
+    return events.dropDuplicates(["status_id"]).groupBy("run_id").agg(
+        latest.alias("_l"), F.max("report_code").alias("report_code"), F.count(F.lit(1)).alias("events")
+    ).select(
         "run_id", "report_code", F.col("_l.s").alias("status"),
         F.col("_l.status_time").alias("status_time"), F.col("_l.db_environment").alias("db_environment"),
-        F.size("_ids").cast("bigint").alias("events"),
+        "events",
     )
 
 
@@ -236,110 +237,24 @@ def stream_receipt_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- contract changes ------------------------------------------------------------------------------------
-_CHANGED = ["leader_name", "contract_amount", "status", "end_date"]
-
-
-def contract_state(contracts: DataFrame) -> DataFrame:
-    """The merge state: contracts plus the version of their last applied change and a deleted flag."""
-    return contracts.select(
-        *contracts.columns, F.lit(False).alias("_deleted"),
-        F.lit(None).cast("timestamp_ntz").alias("_v_at"), F.lit(None).cast("bigint").alias("_v_seq"),
-    )
-
-
-def apply_change_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to the state; a change older than the applied one is ignored.
-
-    Deletes leave a tombstone carrying the contract's stored columns and the
-    change's version, so an older change arriving later cannot bring the
-    contract back, and a newer update restores it with its other columns.
-    """
-    latest = latest_per_key(distinct_rows(changes).withColumn("op", F.upper("op")), ["contract_id"], ["changed_at", "change_seq"])
-    ch = latest.select(*[F.col(c).alias(f"_c_{c}") for c in latest.columns])
-    j = state.join(ch, state["contract_id"] == ch["_c_contract_id"], "full_outer")
-    newer = F.col("_c_contract_id").isNotNull() & (
-        F.col("_v_at").isNull() | (F.struct(F.col("_c_changed_at"), F.col("_c_change_seq")) > F.struct(F.col("_v_at"), F.col("_v_seq")))
-    )
-    upsert = newer & F.col("_c_op").isin("INSERT", "UPDATE")
-    delete = newer & (F.col("_c_op") == "DELETE")
-    out = []
-    for f in MANAGE_CONTRACT.fields:
-        c = f.name
-        if c == "contract_id":
-            e = F.coalesce(F.col("contract_id"), F.col("_c_contract_id"))
-        elif c in _CHANGED:
-            e = F.when(upsert, F.col(f"_c_{c}")).otherwise(F.col(c))
-        elif c == "updated_at":
-            e = F.when(upsert, F.col("_c_changed_at")).otherwise(F.col(c))
-        else:
-            e = F.col(c)
-        out.append(e.cast(f.dataType).alias(c))
-    out += [
-        F.when(upsert, F.lit(False)).when(delete, F.lit(True)).otherwise(F.coalesce(F.col("_deleted"), F.lit(False))).alias("_deleted"),
-        F.when(upsert | delete, F.col("_c_changed_at")).otherwise(F.col("_v_at")).alias("_v_at"),
-        F.when(upsert | delete, F.col("_c_change_seq")).otherwise(F.col("_v_seq")).alias("_v_seq"),
-    ]
-    return j.where(F.col("contract_id").isNotNull() | upsert | delete).select(*out)
-
-
-def _bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def write_buckets(store: TableStore, name: str, state: DataFrame, key: str, buckets: int) -> dict[int, str]:
-    """Write ``state`` into one folder per hash bucket of ``key``; returns bucket -> folder."""
-    folder = f"{store.root}/{name}/buckets-{uuid.uuid4().hex[:12]}"
-    keyed = state.withColumn("bucket", _bucket_of(key, buckets))
-    keyed.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-    # The folders tell which buckets have rows, without computing the state again.
-    files = store.spark.read.schema(state.schema).parquet(folder).inputFiles()
-    present = {int(f.rsplit("bucket=", 1)[1].split("/")[0]) for f in files if "bucket=" in f}
-    return {b: f"{folder}/bucket={b}" for b in sorted(present)}
-
-
-def _bucket_paths(paths) -> dict[int, str]:
-    return {int(p.rsplit("bucket=", 1)[1]): p for p in paths}
-
-
 def run_contract_changes_merge(job: StreamJob, contracts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply arriving contract changes to a state table kept in hash buckets of contract_id.
+    """Apply arriving contract changes; returns the contracts as they now stand.
 
-    Each micro-batch reads and rewrites only the buckets its contracts fall
-    in, then publishes a version that reuses every other bucket's folder, so
-    the cost of a batch follows its size, not the table's.
+    A micro-batch appends the latest change of each of its contracts, so it
+    costs what it holds, not what the contract table does, and becomes
+    visible whole.  Readers merge these changes with the contracts that the stream
+    started from.  A contract's latest change wins there, in whatever order
+    the batches arrived.
     """
-    name = "contract_state"
-    if not job.store.exists(name):
-        # The bucket count follows the cluster's shuffle width and is fixed for the table's life.
-        buckets = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
-        initial = contract_state(contracts)
-        paths = write_buckets(job.store, name, initial, "contract_id", buckets)
-        job.store.publish_paths(name, list(paths.values()), initial.schema,
-                                meta={"stream": job.name, "batch_id": -1, "buckets": buckets})
+    if not job.store.exists("manage_contract"):
+        job.store.publish("manage_contract", contracts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed(job.store, name, job.name, batch_id):
-            return
-        batch = batch.persist()
-        try:
-            st = job.store.state(name)
-            buckets = st.meta["buckets"]
-            touched = sorted(r.b for r in batch.select(_bucket_of("contract_id", buckets).alias("b")).distinct().collect())
-            if not touched:
-                return
-            current = _bucket_paths(st.paths)
-            old = [current[b] for b in touched if b in current]
-            part = job.spark.read.schema(st.schema).parquet(*old) if old else job.spark.createDataFrame([], st.schema)
-            updated = write_buckets(job.store, name, apply_change_batch(part, batch), "contract_id", buckets)
-            kept = {b: p for b, p in current.items() if b not in touched}
-            job.store.publish_paths(name, list({**kept, **updated}.values()), st.schema,
-                                    meta={"stream": job.name, "batch_id": batch_id, "buckets": buckets})
-        finally:
-            batch.unpersist()
+        append_once(job.store, "applied_changes", job.name, batch_id, latest_per_key(batch, ["contract_id"], ["changed_at", "change_seq"]))
 
     run_available(changes, handle, job.checkpoint)
-    state = job.store.read(name)
-    return state.where(~F.col("_deleted")).select(*[f.name for f in MANAGE_CONTRACT.fields])
+    started = job.store.read("manage_contract")
+    return merge_contract_changes(started, job.store.read("applied_changes")) if job.store.exists("applied_changes") else started
 
 
 def stream_contract_changes_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +273,7 @@ def run_stream_check(job: StreamJob, rules: DataFrame, receipts: DataFrame, envi
         job.store.create_table("check_status", CHECK_STATUS, WIDTHS["check_status"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not wanted or committed(job.store, "check_status", job.name, batch_id):
+        if not wanted or job.store.has_segment("check_status", batch_segment(job.name, batch_id)):
             return
         counts = batch.agg(*[F.count_if(is_missing(c, text=isinstance(types[c], T.StringType))).alias(c) for c in columns]).first()
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -366,8 +281,7 @@ def run_stream_check(job: StreamJob, rules: DataFrame, receipts: DataFrame, envi
             (environment, table, ctype, "PASS" if counts[c] == 0 else "FAIL", f"rule {rid}: {counts[c]} rows", at)
             for rid, table, ctype, c in wanted
         ]
-        job.store.append("check_status", job.spark.createDataFrame(rows, CHECK_STATUS),
-                         meta={"stream": job.name, "batch_id": batch_id})
+        job.store.append("check_status", job.spark.createDataFrame(rows, CHECK_STATUS), segment=batch_segment(job.name, batch_id))
 
     run_available(receipts, handle, job.checkpoint)
     log = job.store.read("check_status")

@@ -1,8 +1,10 @@
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewarden.operators.tables import TableExistsError, TableStore
+from tablewarden.operators.tables import TableExistsError, TableStore, TooWideError
 
 
 def _rules(spark):
@@ -83,10 +85,54 @@ def test_table_functions_create_publish_add_and_rename(spark, scratch):
     assert rename_column(spark, "t", "SQL", "sql_code", scratch).first().asDict() == {"id": 1, "v": "a", "sql_code": None}
 
 
-def test_a_second_store_sees_the_commits_of_the_first(spark, scratch):
+def test_a_second_store_sees_the_writes_of_the_first(spark, scratch):
     first, second = TableStore(spark, scratch), TableStore(spark, scratch)
     first.publish("r", _rules(spark))
     assert second.read("r").count() == 2
     first.append("r", _rules(spark))
-    second.refresh("r")
     assert second.read("r").count() == 4
+
+
+def test_a_segment_is_appended_once_and_appends_need_no_pointer(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.create_table("log", _rules(spark).schema)
+    for _ in range(2):
+        for batch in range(3):
+            assert store.append("log", _rules(spark), segment=f"stream-{batch}").count() == 2
+    assert store.read("log").count() == 6 and store.has_segment("log", "stream-2") and not store.has_segment("log", "stream-3")
+    assert store.state("log").version == 1 and len(glob.glob(f"{scratch}/log/versions/*.json")) == 1
+    with pytest.raises(ValueError):
+        store.append("log", _rules(spark), segment="../elsewhere")
+
+
+def test_values_too_wide_for_an_added_column_are_refused(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish("r", _rules(spark).drop("sql"))
+    store.append("r", _rules(spark).drop("sql"))
+    store.add_column("r", "SQL", T.StringType(), width=6)
+    fits, wide = (_rules(spark).drop("sql").withColumn("SQL", F.lit(text)) for text in ("ééé", "éééx"))
+    for write in (store.publish, store.append):
+        with pytest.raises(TooWideError):
+            write("r", wide)
+    assert store.read("r").where("SQL IS NULL").count() == 4
+    store.append("r", fits)
+    renamed = store.rename_column("r", "SQL", "sql_code")
+    assert renamed.where("sql_code IS NULL").count() == 4 and renamed.count() == 6
+    with pytest.raises(TooWideError):
+        store.append("r", wide.withColumnRenamed("SQL", "sql_code"))
+
+
+def test_adopted_data_is_read_with_what_is_appended(spark, scratch):
+    _rules(spark).write.parquet(f"{scratch}/elsewhere")
+    store = TableStore(spark, f"{scratch}/store")
+    assert store.adopt("r", f"{scratch}/elsewhere", _rules(spark).schema).count() == 2
+    store.append("r", _rules(spark))
+    assert store.read("r").count() == 4 and spark.read.parquet(f"{scratch}/elsewhere").count() == 2
+
+
+def test_two_writers_cannot_publish_the_same_version(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish("r", _rules(spark))
+    state = store.state("r")
+    with pytest.raises(RuntimeError):
+        store._point("r", state)
