@@ -14,11 +14,9 @@ columns of the log (``check_status``):
 Scale: the rules are a small control table, so they are read on the driver
 to build the jobs; the checked tables never leave the executors.  All
 ``NOT_NULL`` rules of one table are answered by a single aggregate over one
-scan of it; every distinct SQL text runs once, and all of them run as one
-job whose per-rule counts are the only data that reaches the driver.  A rule
-that fails analysis is caught before any job runs, and if the combined job
-fails at run time the texts are retried one by one, so one broken rule never
-stops the others.
+scan of it; every distinct SQL text runs once, as a job of its own, several at
+a time, and only per-rule counts reach the driver.  A rule that fails, in analysis
+or at run time, costs only itself.
 """
 
 from __future__ import annotations
@@ -387,3 +385,69 @@ def resume_run(
     if remaining.limit(1).count():
         execute_run(spark, root, store, log_name, environment, at, rules=remaining)
     return store.read(log_name).where(this_run)
+
+
+# -- the rows behind the counts ------------------------------------------------------------------------
+_VIOLATION = T.StructType([T.StructField("rule_id", T.LongType()), T.StructField("table_name", T.StringType()), T.StructField("record", T.StringType())])
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _recorded(rows: DataFrame, broken: Column) -> DataFrame:
+    """A row for each of ``rows`` and rule that it breaks, with the whole row as JSON."""
+    names = [f"c{i}" for i in range(len(rows.columns))]
+    record = F.to_json(F.struct(*[F.col(n).alias(c) for n, c in zip(names, rows.columns)]), _WHOLE_TIMES)
+    return rows.toDF(*names).select(F.explode(broken).alias("_rule"), record.alias("record")).select("_rule.rule_id", "_rule.table_name", "record")
+
+
+def _rule_key(rule_id: int, table_name: str | None) -> Column:
+    return F.struct(F.lit(rule_id).cast("bigint").alias("rule_id"), F.lit(table_name).cast("string").alias("table_name"))
+
+
+def violation_rows(rules: DataFrame, tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """``rule_id, table_name, record``: every row that breaks a rule, as JSON, repeats kept.
+
+    All NOT_NULL rules of a table are tested in one scan of it.  Each distinct SQL text runs once and
+    writes its rows to ``store`` as a segment, whole or not at all, so a rule that fails
+    at run time leaves no rows and doesn't stop the others.  Rows never reach the driver.
+    """
+    spark = rules.sparkSession
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    store.create_table("violations", _VIOLATION)
+    by_lower = {name.lower(): df for name, df in tables.items()}
+    wanted = rules.where(F.col("check_type").isin("NOT_NULL", "SQL")).select("rule_id", "table_name", "check_type", "column_name", "sql_code").collect()
+    missing: dict[str, list[Column]] = {}
+    texts: dict[str, list[Column]] = {}
+    for r in wanted:
+        if r.check_type == "SQL":
+            text = rule_sql_text(r.sql_code)
+            if text is not None:
+                texts.setdefault(text, []).append(_rule_key(r.rule_id, r.table_name))
+        elif r.table_name and r.column_name and r.table_name.lower() in by_lower:
+            fields = by_lower[r.table_name.lower()].schema.fields
+            at = next((i for i, f in enumerate(fields) if f.name.lower() == r.column_name.lower()), None)
+            if at is not None:
+                test = is_missing(f"c{at}", text=isinstance(fields[at].dataType, T.StringType))
+                missing.setdefault(r.table_name.lower(), []).append(F.when(test, _rule_key(r.rule_id, r.table_name)))
+    jobs = [(by_lower[t], F.filter(F.array(*found), lambda x: x.isNotNull())) for t, found in missing.items()]
+
+    def write(job: tuple[DataFrame, Column]) -> None:
+        store.append("violations", _recorded(*job))
+
+    def write_text(text: str) -> None:
+        plan = analyze_sql(spark, text).plan
+        if plan is not None:
+            try:
+                write((plan, F.array(*texts[text])))
+            except PySparkException:  # the rule ends in an error, which has no rows
+                pass
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, jobs))
+        list(pool.map(write_text, sorted(texts)))
+    return store.read("violations")
+
+
+def check_violation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows behind every failing rule of the registry."""
+    return violation_rows(read(spark, root, "check_rules"), _checked(spark, root, None), new_store(spark, "violations"))

@@ -6,22 +6,20 @@
   tenth of all receipts is summarised, not gathered) and each department's,
   and flags receipts far from either, with the size of the group compared.
 * ``contract_duplicate_matching`` learns to recognise one agreement entered
-  twice with typos.  Candidate pairs come from sorted neighbourhoods (each
-  contract is compared with its next few neighbours in two global
-  orderings, so the number of pairs is linear in the table, never all pairs
-  of a group);
-  exact duplicates are found separately and exactly by
-  ``contract_duplicate_clusters``.  A logistic regression is trained on
-  pairs Spark derives from the table: each contract against a copy of
-  itself with typos in name, number and amount (matches) and against its
-  neighbours (non-matches); its accuracy is measured on held-out pairs.
+  twice with typos.  Candidate pairs share two things that a typo elsewhere
+  leaves alone, such as the signing day and the number without one of its
+  characters, wherever the typo is; see :func:`candidate_pairs`.  A logistic
+  regression is trained on pairs Spark derives from the table: each contract
+  against a copy of itself with typos in name, number and amount (matches)
+  and against its neighbours in sorted order (non-matches); its accuracy is
+  measured on held-out pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.ordered import sequence_within_key
@@ -79,6 +77,75 @@ def matching_keys(contracts: DataFrame) -> DataFrame:
     )
 
 
+#: Members up to which all contracts of a group are compared.
+GROUP = 32
+
+
+def _parts() -> dict[str, Column]:
+    """What two entries of one contract may share: hashes of its fields and their halves, NULL if unknown."""
+    half = F.ceil(F.length("name") / 2).cast("int")
+    values = {
+        "number": F.col("num"), "day": F.col("day"), "amount": F.col("amt"),
+        "name_head": F.substring(F.col("name"), F.lit(1), half - 1), "name_tail": F.substring(F.col("name"), half + 2, F.length("name")),
+    }
+    return {k: F.when(v.isNotNull() & (v.cast("string") != ""), F.xxhash64(F.lit(k), v)) for k, v in values.items()}
+
+
+def candidate_pairs(keys: DataFrame, most: int = GROUP) -> DataFrame:
+    """Pairs ``(a < b)`` of contracts that may be one agreement.
+
+    They share the number but for one character and the day or the amount, or
+    two of day, amount and half a name, or the whole number.  A number with one
+    character changed, left out, doubled or swapped still equals the other one
+    once the right character of each is left out.
+
+    A group that shares such a key is compared whole if it has at most ``most``
+    members.  Larger ones are split by each further thing that members share,
+    twice if need be.  Where even that leaves many, each is compared with the
+    next in the order of numbers and of names, and with the first: no member
+    goes without a partner, and no task or pair count grows with the square of a
+    group.
+    """
+    parts = _parts()
+    n = F.length("num")
+    shortened = F.when(n > 1, F.array_distinct(F.transform(F.sequence(F.lit(1), F.least(n, F.lit(64))), lambda i: F.xxhash64(
+        F.concat(F.substring(F.col("num"), F.lit(1), i - 1), F.substring(F.col("num"), i + 1, n))))))
+    k = keys.select("contract_id", "num", "name", F.array(*parts.values()).alias("parts"), shortened.alias("near"), *[p.alias(f"p_{c}") for c, p in parts.items()])
+
+    def both(*columns: str) -> Column:
+        """A key that is NULL unless all its columns are known."""
+        known = reduce(lambda x, y: x & y, [F.col(f"p_{c}").isNotNull() for c in columns])
+        return F.when(known, F.xxhash64(*[f"p_{c}" for c in columns]))
+
+    fixed = F.array(
+        both("number"), both("day", "amount"), both("day", "name_head"), both("day", "name_tail"), both("amount", "name_head"), both("amount", "name_tail"),
+    )
+    numbered = [F.coalesce(F.when(F.col(f"p_{c}").isNotNull(), F.transform("near", _with(f"p_{c}"))), F.array().cast("array<bigint>")) for c in ("day", "amount")]
+    rows = k.select("contract_id", "num", "name", "parts", F.explode(F.array_distinct(F.concat(fixed, *numbered))).alias("key")).where("key IS NOT NULL")
+
+    ensure_checkpoint_dir(keys.sparkSession)
+    pairs = []
+    for level in range(3):
+        rows = rows.checkpoint()
+        sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        small = rows.select("key", "contract_id").join(sizes.where(F.col("members") <= most), "key")
+        pairs.append(small.select("key", F.col("contract_id").alias("a")).join(small.select("key", F.col("contract_id").alias("b")), "key").where("a < b").select("a", "b"))
+        rows = rows.join(sizes.where(F.col("members") > most).select("key"), "key")
+        if level < 2:
+            further = F.filter(F.transform("parts", _with("key")), lambda x: x.isNotNull())
+            rows = rows.select("contract_id", "num", "name", "parts", F.explode(F.array_distinct(further)).alias("key"))
+    for order in ("num", "name"):
+        placed = sequence_within_key(rows.select("key", "contract_id", order), ["key"], [order, "contract_id"], lag=["contract_id"], first=["contract_id"])
+        for other in ("_lag_contract_id", "_first_contract_id"):
+            pairs.append(placed.where(F.col(other) != F.col("contract_id")).select(F.least("contract_id", other).alias("a"), F.greatest("contract_id", other).alias("b")))
+    return reduce(DataFrame.unionByName, pairs).distinct()
+
+
+def _with(column: str):
+    """Combine each hash of an array with ``column``; NULL stays."""
+    return lambda h: F.when(h.isNotNull(), F.xxhash64(h, F.col(column)))
+
+
 def neighbour_pairs(keys: DataFrame, width: int = 4) -> DataFrame:
     """Candidate pairs ``(a < b)``: each contract and its next ``width`` neighbours per ordering.
 
@@ -106,11 +173,11 @@ def _similarity(x: str, y: str):
     return F.when(longest > 0, F.lit(1.0) - F.levenshtein(x, y) / longest)
 
 
-def pair_features(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Similarity features of aligned pairs; ``left``/``right`` carry the matching keys."""
+def pair_features(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Similarity features of ``pairs`` (``a, b``); ``left`` and ``right`` carry the matching keys of ``a`` and ``b``."""
     l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
     r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
-    return l.join(r, F.col("l__pair") == F.col("r__pair")).select(
+    return pairs.join(l, F.col("a") == F.col("l_contract_id")).join(r, F.col("b") == F.col("r_contract_id")).select(
         F.col("l_contract_id").alias("contract_id_a"), F.col("r_contract_id").alias("contract_id_b"),
         F.coalesce(_similarity("l_num", "r_num"), F.lit(0.0)).alias("number_sim"),
         F.coalesce(_similarity("l_name", "r_name"), F.lit(0.0)).alias("name_sim"),
@@ -128,21 +195,17 @@ def _typo(c: str, seed: int):
     return F.when(F.length(c) > 1, F.concat(F.substring(c, F.lit(1), pos - 1), F.substring(c, pos + 1, 1 << 20))).otherwise(F.col(c))
 
 
-def training_pairs(keys: DataFrame, candidates: DataFrame, seed: int = 17) -> DataFrame:
+def training_pairs(keys: DataFrame, neighbours: DataFrame, seed: int = 17) -> DataFrame:
     """Labelled pairs derived from the table: typo copies (1) and neighbour pairs (0)."""
     copies = keys.select(
         "contract_id", _typo("num", seed).alias("num"), _typo("name", seed + 1).alias("name"),
         (F.col("amt") * (F.lit(1.0) + (F.rand(seed + 2) - 0.5) / 50)).alias("amt"),
         F.date_add("day", (F.rand(seed + 3) * 3).cast("int")).alias("day"),
     )
-    pid = F.monotonically_increasing_id()
-    orig = keys.withColumn("_pair", F.col("contract_id"))
-    pos = pair_features(orig, copies.withColumn("_pair", F.col("contract_id"))).withColumn("label", F.lit(1.0))
-    numbered = candidates.withColumn("_pair", pid)
-    left = numbered.join(keys, numbered.a == keys.contract_id).select(*keys.columns, "_pair")
-    right = numbered.join(keys, numbered.b == keys.contract_id).select(*keys.columns, "_pair")
-    neg = pair_features(left, right).withColumn("label", F.lit(0.0))
-    return pos.unionByName(neg)
+    same = keys.select(F.col("contract_id").alias("a"), F.col("contract_id").alias("b"))
+    return pair_features(same, keys, copies).withColumn("label", F.lit(1.0)).unionByName(
+        pair_features(neighbours, keys, keys).withColumn("label", F.lit(0.0))
+    )
 
 
 def train_matcher(train: DataFrame):
@@ -163,26 +226,19 @@ def score_pairs(model, pairs: DataFrame) -> DataFrame:
 
 def match_duplicates(contracts: DataFrame, threshold: float = 0.5, seed: int = 17) -> tuple[DataFrame, float]:
     """Matched contract pairs and the matcher's accuracy on held-out labelled pairs."""
-    keys = matching_keys(contracts).persist()
-    candidates = neighbour_pairs(keys).persist()
-    labelled = training_pairs(keys, candidates, seed)
+    # Checkpointed to the shared folder, so that a lost executor changes neither pairs nor labels.
+    ensure_checkpoint_dir(contracts.sparkSession)
+    keys = matching_keys(contracts).checkpoint()
+    labelled = training_pairs(keys, neighbour_pairs(keys), seed).checkpoint()
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = train_matcher(train)
     checked = score_pairs(model, held_out)
     accuracy = checked.select(F.avg(((F.col("match_probability") >= threshold).cast("double") == F.col("label")).cast("double"))).first()[0]
-    numbered = candidates.withColumn("_pair", F.monotonically_increasing_id()).persist()
-    left = numbered.join(keys, numbered.a == keys.contract_id).select(*keys.columns, "_pair")
-    right = numbered.join(keys, numbered.b == keys.contract_id).select(*keys.columns, "_pair")
-    scored = score_pairs(model, pair_features(left, right))
+    scored = score_pairs(model, pair_features(candidate_pairs(keys), keys, keys))
     matches = scored.where(F.col("match_probability") >= threshold).select(
         "contract_id_a", "contract_id_b", "match_probability", "number_sim", "name_sim", "amount_close", "day_close"
     )
-    # Checkpointed to the shared folder, so the cached inputs can be released.
-    ensure_checkpoint_dir(contracts.sparkSession)
-    matches = matches.checkpoint()
-    for cached in (numbered, candidates, keys):
-        cached.unpersist()
-    return matches, accuracy
+    return matches.checkpoint(), accuracy
 
 
 def contract_duplicate_matching(spark: SparkSession, root: str) -> DataFrame:

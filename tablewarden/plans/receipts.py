@@ -15,12 +15,15 @@ the latest load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.text import is_missing, strip_white
 from tablewarden.functions.times import micros_between, month_start, whole_days_between
 from tablewarden.operators.dedup import latest_per_key
+from tablewarden.operators.ordered import sequence_within_key
 from tablewarden.plans.common import new_store, read
 from tablewarden.plans.registry import receipt_null_rules
 from tablewarden.sources.schemas import RECEIPT_BASE
@@ -408,3 +411,58 @@ def receipt_gate(spark: SparkSession, root: str) -> DataFrame:
     clean = store.publish("receipt_base", marked.where(F.size("broken_rules") == 0).drop("broken_rules"))
     quarantined = store.publish("receipt_quarantine", marked.where(F.size("broken_rules") > 0))
     return clean.withColumn("broken_rules", F.array().cast("array<bigint>")).unionByName(quarantined)
+
+
+def value_drift(receipts: DataFrame, columns: tuple[str, ...] = ("amount", "budget_profit")) -> DataFrame:
+    """How far the distribution of each column moves from one load month to the next that has values.
+
+    ``distance`` is the greatest difference between the shares of values up to
+    any x in the two months (the Kolmogorov-Smirnov distance).  Equal values are
+    counted first.  Then both months' counts run along one order of values, which is cut
+    into ranges, so a month may hold any share of the receipts.
+    """
+    return reduce(DataFrame.unionByName, [_column_drift(receipts, c) for c in columns])
+
+
+def _column_drift(receipts: DataFrame, column: str) -> DataFrame:
+    value = F.col(column)
+    usable = value.isNotNull() & ~F.isnan(value.cast("double"))
+    counts = receipts.where(usable).groupBy(
+        F.trunc(F.to_date("loaded_at"), "month").alias("month"), F.when(value == 0, F.lit(0).cast(receipts.schema[column].dataType)).otherwise(value).alias("x")
+    ).agg(F.count(F.lit(1)).alias("c"))
+    # One row for each month with values.
+    near = Window.orderBy("month")
+    months = counts.groupBy("month").agg(F.sum("c").alias("n")).select(
+        "month", "n", F.lag("month").over(near).alias("previous_month"), F.lag("n").over(near).alias("previous_n"), F.lead("month").over(near).alias("next_month")
+    )
+    known = counts.join(months.select("month", "previous_month", "next_month"), "month")
+    none = F.lit(0).cast("bigint")
+    both = known.where("previous_month IS NOT NULL").select("month", "x", F.col("c").alias("own"), none.alias("before")).unionByName(
+        known.where("next_month IS NOT NULL").select(F.col("next_month").alias("month"), "x", none.alias("own"), F.col("c").alias("before"))
+    )
+    steps = sequence_within_key(both.groupBy("month", "x").agg(F.sum("own").alias("own"), F.sum("before").alias("before")), ["month"], ["x"], running=["own", "before"])
+    distance = F.max(F.abs(F.col("_run_own") / F.col("n") - F.col("_run_before") / F.col("previous_n")))
+    return steps.join(months, "month").groupBy("month", "previous_month", "n", "previous_n").agg(distance.alias("distance")).select(
+        F.lit(column).alias("column_name"), F.col("month").alias("load_month"), "previous_month", "n", "previous_n", "distance"
+    )
+
+
+def receipt_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of receipt amounts and budget profits between load months."""
+    return value_drift(read(spark, root, "receipt_base"))
+
+
+RECEIPT_VALUE_DRIFT_SQL = """
+WITH v AS (
+  SELECT 'amount' AS column_name, CAST(date_trunc('month', loaded_at) AS DATE) AS m, CAST(amount AS DOUBLE) AS x FROM receipt_base WHERE amount IS NOT NULL
+  UNION ALL
+  SELECT 'budget_profit', CAST(date_trunc('month', loaded_at) AS DATE), budget_profit + 0.0 FROM receipt_base WHERE budget_profit IS NOT NULL AND NOT isnan(budget_profit)),
+n AS (SELECT column_name, m, count(*) AS n FROM v GROUP BY 1, 2),
+p AS (SELECT *, lag(m) OVER w AS previous_month, lag(n) OVER w AS previous_n FROM n WINDOW w AS (PARTITION BY column_name ORDER BY m)),
+b AS (SELECT p.column_name, p.m, v.x, CASE WHEN v.m = p.m THEN 1.0 / p.n ELSE -1.0 / p.previous_n END AS d
+      FROM p JOIN v ON v.column_name = p.column_name AND v.m IN (p.m, p.previous_month) WHERE p.previous_month IS NOT NULL),
+g AS (SELECT column_name, m, x, sum(d) AS d FROM b GROUP BY 1, 2, 3),
+r AS (SELECT column_name, m, abs(sum(d) OVER (PARTITION BY column_name, m ORDER BY x)) AS a FROM g)
+SELECT p.column_name, p.m AS load_month, p.previous_month, p.n, p.previous_n, max(r.a) AS distance
+FROM p JOIN r ON r.column_name = p.column_name AND r.m = p.m GROUP BY 1, 2, 3, 4, 5
+"""

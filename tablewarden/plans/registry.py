@@ -8,8 +8,6 @@ analyzer, without running any rule.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +16,7 @@ from tablewarden.functions.text import byte_length, strip_white
 from tablewarden.operators.edits import edit_rows, latest_changes, merge_changes
 from tablewarden.operators.history import versions_from_events
 from tablewarden.operators.tables import TableStore
-from tablewarden.plans.checks import analyze_sql, rule_sql_text, wrap_as_subquery
+from tablewarden.plans.checks import analyze_sql, null_rule_outcomes, rule_sql_text, sql_rule_outcomes, wrap_as_subquery
 from tablewarden.plans.common import new_store, read, register_checked_tables
 from tablewarden.sources.schemas import WIDTHS
 
@@ -193,32 +191,43 @@ def check_rules_validate(spark: SparkSession, root: str) -> DataFrame:
     return validate_rules(spark, read(spark, root, "check_rules"), tables)
 
 
-_RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
-_CTE = re.compile(r"(?:^|[\s:+-])CTE \[([^\]]*)\]")
-
-
 def tables_read(spark: SparkSession, text: str) -> list[str] | None:
     """Tables a single query reads, as written and lower-cased; None if it is not one query.
 
-    The query is parsed by Spark (``EXPLAIN EXTENDED`` of the wrapped text);
-    the relations of its parsed plan are the tables read, except names that
-    its own ``WITH`` clauses define.  Comments never reach the plan.
+    Spark parses the query, and its plan is walked with the names that ``WITH``
+    clauses define.  Such a name hides a table only where it is in scope: not in
+    its own definition, nor outside its query.  Comments never reach the plan.
     """
+    parser = spark._jsparkSession.sessionState().sqlParser()
     try:
-        plan = spark.sql("EXPLAIN EXTENDED " + wrap_as_subquery(text)).first()[0]
+        parser.parsePlan(text)
+        plan = parser.parsePlan(wrap_as_subquery(text))
     except Exception:  # unparsable text reads no table
         return None
-    if "== Parsed Logical Plan ==" not in plan:
-        return None
-    parsed = plan.split("== Analyzed Logical Plan ==")[0]
-    ctes = {n.strip().strip("`").lower() for m in _CTE.finditer(parsed) for n in m.group(1).split(",")}
-    names = set()
-    for m in _RELATION.finditer(parsed):
-        parts = [p.strip().strip("`").lower() for p in m.group(1).split(",")]
-        if len(parts) == 1 and parts[0] in ctes:
-            continue
-        names.add(".".join(parts))
-    return sorted(names)
+    found: set[str] = set()
+    _collect_tables(plan, frozenset(), found)
+    return sorted(found)
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _collect_tables(plan, hidden: frozenset[str], found: set[str]) -> None:
+    kind = plan.nodeName()
+    if kind == "UnresolvedWith":
+        for definition in _items(plan.cteRelations()):
+            name = definition._1().lower()
+            _collect_tables(definition._2(), hidden | {name} if plan.allowRecursion() else hidden, found)
+            hidden |= {name}
+        _collect_tables(plan.child(), hidden, found)
+        return
+    if kind == "UnresolvedRelation":
+        name = ".".join(part.lower() for part in _items(plan.multipartIdentifier()))
+        if name not in hidden:
+            found.add(name)
+    for part in [*_items(plan.children()), *_items(plan.subqueries())]:
+        _collect_tables(part, hidden, found)
 
 
 def sql_lineage(spark: SparkSession, rules: DataFrame) -> DataFrame:
@@ -317,3 +326,41 @@ WHERE NOT EXISTS (
     AND s.check_type IS NOT DISTINCT FROM r.check_type AND s.column_name IS NOT DISTINCT FROM r.column_name
     AND s.sql_code IS NOT DISTINCT FROM r.sql_code)
 """
+
+
+def changed_rules(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``rule_id`` with the ``old`` and ``new`` form of each rule that differs; a missing form is NULL."""
+    def form(rules: DataFrame, name: str) -> DataFrame:
+        return rules.select("rule_id", F.struct(*RULE_FIELDS).alias(name))
+
+    return form(old, "old").join(form(new, "new"), "rule_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def preview_changes(old: DataFrame, new: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """What each changed rule finds in its old and in its new form.
+
+    Both forms run as rules of one registry, so a table is scanned once for all
+    of its NOT_NULL rules, and a text that stays runs once.  Nothing is published or logged.
+    """
+    spark = old.sparkSession
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    changed = spark.createDataFrame(changed_rules(old, new).collect(), changed_rules(old, new).schema)
+    # Even numbers are old forms, odd ones new forms.
+    forms = [changed.where(f"{f} IS NOT NULL").select((F.col("rule_id") * 2 + i).alias("rule_id"), f"{f}.*") for i, f in enumerate(("old", "new"))]
+    both = forms[0].unionByName(forms[1])
+    known = F.coalesce(F.col("check_type").isin("NOT_NULL", "SQL"), F.lit(False))
+    invalid = both.where(~known).select("rule_id", F.lit(None).cast("bigint").alias("violations"), F.lit("INVALID_RULE").alias("condition"))
+    outcomes = null_rule_outcomes(spark, both, tables).unionByName(sql_rule_outcomes(spark, both)).unionByName(invalid)
+    result = F.when(F.col("condition").isNotNull(), "ERROR").when(F.col("violations") == 0, "PASS").otherwise("FAIL")
+    found = outcomes.select(F.floor(F.col("rule_id") / 2).alias("rule_id"), (F.pmod("rule_id", F.lit(2)) == 1).alias("is_new"), result.alias("result"), "violations")
+    return found.groupBy("rule_id").agg(*[
+        F.max(F.when(F.col("is_new") == new_form, F.col(c))).alias(f"{name}_{c}")
+        for name, new_form in (("old", False), ("new", True)) for c in ("result", "violations")
+    ])
+
+
+def rule_changes_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What pending registry edits would change in the results of their rules."""
+    rules = read(spark, root, "check_rules")
+    return preview_changes(rules, merge_rule_changes(rules, read(spark, root, "rule_changes")), register_checked_tables(spark, root))

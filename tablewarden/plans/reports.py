@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.text import upper_trim
+from tablewarden.functions.text import lower_trim, upper_trim
 from tablewarden.functions.times import micros_between, seconds_between
-from tablewarden.operators.ordered import sequence_within_key
+from tablewarden.operators.asof import latest_earlier
+from tablewarden.operators.ordered import median_within_key, sequence_within_key
 from tablewarden.plans.common import new_store, read
 
 
@@ -233,13 +234,13 @@ FROM p WHERE rows_loaded IS NOT NULL AND previous_rows_loaded > 0 AND rows_loade
 def duration_outliers(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Runs whose duration is far from the report's median, by median absolute deviation.
 
-    Medians are exact (``median`` interpolates an even count), computed per
-    report code, a small group per report.
+    Medians are exact, and found by position, so a report may have any share
+    of the runs.
     """
     d = run_durations(events)
-    med = d.groupBy("report_code").agg(F.median("duration_seconds").alias("median_seconds"))
+    med = median_within_key(d, "report_code", "duration_seconds", "run_id").withColumnRenamed("median", "median_seconds")
     dev = d.join(med, "report_code").withColumn("_abs", F.abs(F.col("duration_seconds") - F.col("median_seconds")))
-    mad = dev.groupBy("report_code").agg(F.median("_abs").alias("_mad"))
+    mad = median_within_key(dev, "report_code", "_abs", "run_id").withColumnRenamed("median", "_mad")
     scale = F.lit(1.4826) * F.col("_mad")
     return (
         dev.join(mad, "report_code")
@@ -267,3 +268,41 @@ mad AS (SELECT report_code, median(ad) AS mad FROM a GROUP BY report_code)
 SELECT a.run_id, a.report_code, a.dur AS duration_seconds, a.med AS median_seconds, (a.dur - a.med) / (1.4826 * mad.mad) AS score
 FROM a JOIN mad USING (report_code) WHERE mad.mad > 0 AND a.ad > 3.5 * 1.4826 * mad.mad
 """
+
+
+def checks_before_reports(events: DataFrame, log: DataFrame) -> DataFrame:
+    """For each successful report run, the failed checks of the last check run before it.
+
+    Both must be of one environment, spelled in any way.  ``checked_at`` is
+    NULL, like the counts, if no check run came before.
+    """
+    started = run_summary(events).where(F.col("running").isNotNull() & (F.col("end.s") == "SUCCESS")).select(
+        "run_id", F.col("running.code").alias("report_code"), F.col("running.t").alias("started_at"), lower_trim(F.col("running.env")).alias("_env")
+    )
+    result = upper_trim("check_result")
+    runs = log.distinct().groupBy(lower_trim("db_environment").alias("_env"), F.col("checking_time").alias("checked_at")).agg(
+        F.count_if(result == "FAIL").alias("failed"), F.count_if(result == "ERROR").alias("errored")
+    )
+    return latest_earlier(started, runs, "_env", "run_id", "started_at", "checked_at").select(
+        "run_id", "report_code", "started_at", "checked_at", "failed", "errored"
+    )
+
+
+def reports_on_failed_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Successful report runs with the number of checks that failed just before them."""
+    return checks_before_reports(read(spark, root, "report_status"), read(spark, root, "check_status"))
+
+
+REPORTS_ON_FAILED_CHECKS_SQL = """
+WITH e AS (SELECT DISTINCT *, upper(trim(status)) AS s FROM report_status),
+st AS (SELECT * FROM (SELECT run_id, report_code, status_time AS started_at, lower(trim(db_environment)) AS env,
+         row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) AS rn FROM e WHERE s = 'RUNNING') WHERE rn = 1),
+en AS (SELECT * FROM (SELECT run_id, s, row_number() OVER (PARTITION BY run_id ORDER BY status_time, status_id DESC) AS rn
+         FROM e WHERE s IN ('SUCCESS', 'FAILED')) WHERE rn = 1),
+c AS (SELECT lower(trim(db_environment)) AS env, checking_time AS checked_at,
+             count(*) FILTER (WHERE upper(trim(check_result)) = 'FAIL') AS failed, count(*) FILTER (WHERE upper(trim(check_result)) = 'ERROR') AS errored
+      FROM (SELECT DISTINCT * FROM check_status) GROUP BY 1, 2)
+SELECT st.run_id, st.report_code, st.started_at, c.checked_at, c.failed, c.errored
+FROM st JOIN en ON st.run_id = en.run_id AND en.s = 'SUCCESS'
+ASOF LEFT JOIN c ON st.env = c.env AND st.started_at >= c.checked_at
+"""

@@ -186,3 +186,27 @@ def test_sql_rules_report_hidden_errors_and_unbalanced_text(spark, small):
     texts = ["SELECT 1/0 FROM manage_contract", "SELECT 1) a, (SELECT 2", "SELECT map('a', 1) AS m, 2 AS m"]
     got = checks.count_sql_texts(spark, [checks.analyze_sql(spark, t) for t in texts])
     assert [got[t] for t in texts] == [(None, "DIVIDE_BY_ZERO"), (None, "PARSE_SYNTAX_ERROR"), (1, None)]
+
+
+def test_violation_rows_are_those_that_a_run_counts(spark, odd):
+    root = odd
+    logged = {}
+    for r in checks.check_run(spark, root).collect():
+        rule, rest = r.error_notes[5:].split(": ", 1)
+        logged[int(rule)] = int(rest.split()[0]) if r.check_result == "FAIL" else 0
+    rows = checks.check_violation_rows(spark, root)
+    assert {r.rule_id: r["count"] for r in rows.groupBy("rule_id").count().collect()} == {k: n for k, n in logged.items() if n}
+
+
+def test_violation_rows_keep_whole_values_and_isolate_broken_rules(spark, scratch):
+    import json
+
+    at = dt.datetime(2024, 3, 1, 5, 6, 7, 123456)
+    tables = {"t": spark.createDataFrame([(None, 0.1, at, "é"), (None, 0.1, at, "é"), (7, None, None, "")], "a int, x double, at timestamp_ntz, s string")}
+    rules = spark.createDataFrame([
+        (1, "T", "NOT_NULL", "A", None), (2, "t", "NOT_NULL", "s", None), (3, None, "SQL", None, "SELECT x AS v, x AS w FROM t WHERE a IS NULL"),
+        (4, "t", "SQL", None, "SELECT 1/0 FROM t"), (5, "t", "SQL", None, "DROP TABLE t"), (6, "t", "SQL", None, "SELECT x AS v, x AS w FROM t WHERE a IS NULL")],
+        "rule_id bigint, table_name string, check_type string, column_name string, sql_code string")
+    rows = sorted((r.rule_id, r.table_name, json.loads(r.record)) for r in checks.violation_rows(rules, tables, TableStore(spark, scratch)).collect() if r.table_name)
+    assert [r[:2] for r in rows] == [(1, "T"), (1, "T"), (2, "t"), (6, "t"), (6, "t")]
+    assert rows[0][2] == {"x": 0.1, "at": "2024-03-01T05:06:07.123456", "s": "é"} and rows[2][2] == {"a": 7, "s": ""} and rows[3][2] == {"v": 0.1, "w": 0.1}

@@ -79,6 +79,8 @@ JOBS = [
     (reports.report_daily_success_rate, reports.REPORT_DAILY_SUCCESS_RATE_SQL),
     (reports.report_row_count_drops, reports.REPORT_ROW_COUNT_DROPS_SQL),
     (reports.report_duration_outliers, reports.REPORT_DURATION_OUTLIERS_SQL),
+    (reports.reports_on_failed_checks, reports.REPORTS_ON_FAILED_CHECKS_SQL),
+    (receipts.receipt_value_drift, receipts.RECEIPT_VALUE_DRIFT_SQL),
 ]
 
 

@@ -1,7 +1,7 @@
 import random
 import statistics
 
-from tablewarden.plans.learned import match_duplicates, profit_outliers
+from tablewarden.plans.learned import candidate_pairs, match_duplicates, profit_outliers
 from tablewarden.plans.common import read
 from tablewarden.sources.schemas import MANAGE_CONTRACT, RECEIPT_BASE
 from tests.conftest import DATA
@@ -74,3 +74,39 @@ def test_neighbour_pairs_are_the_next_positions_in_each_ordering(spark):
                 if i + k < len(ids):
                     expected.add((min(ids[i], ids[i + k]), max(ids[i], ids[i + k])))
     assert got == expected
+
+
+def _typed_again(text, rng, third):
+    """``text`` with one made-up typo in its first, middle or last third."""
+    at = min(len(text) - 2, len(text) * third // 3 + rng.randrange(max(1, len(text) // 3)))
+    return rng.choice([
+        text[:at] + rng.choice("QXZ789") + text[at + 1 :], text[:at] + text[at + 1 :], text[: at + 1] + text[at:], text[:at] + text[at + 1] + text[at] + text[at + 2 :],
+    ])
+
+
+def test_duplicates_are_found_wherever_the_typo_is(spark):
+    contracts = read(spark, f"{DATA}/sf0.001", "manage_contract")
+    rng, planted = random.Random(11), []
+    whole = [r for r in contracts.collect() if r.contract_no and len(r.contract_no) > 8 and r.customer_name and len(r.customer_name) > 8 and r.signed_date and r.contract_amount]
+    for i, r in enumerate(rng.sample(whole, min(150, len(whole)))):
+        copy = r.asDict() | {"contract_id": 10**15 + i, "contract_no": _typed_again(r.contract_no, rng, i % 3), "customer_name": _typed_again(r.customer_name, rng, i // 3 % 3)}
+        planted.append((r.contract_id, tuple(copy[f.name] for f in MANAGE_CONTRACT.fields)))
+    both = contracts.unionByName(spark.createDataFrame([p for _, p in planted], MANAGE_CONTRACT))
+    matches, accuracy = match_duplicates(both)
+    found = {(r.contract_id_a, r.contract_id_b) for r in matches.collect()}
+    hits = [(a, p[0]) in found for a, p in planted]
+    assert accuracy > 0.9 and all(sum(hits[k::3]) >= 0.95 * len(hits[k::3]) for k in range(3))
+
+
+def test_large_groups_are_split_and_nobody_goes_without_a_partner(spark):
+    import datetime as dt
+
+    day = dt.date(2024, 1, 1)
+    # One customer with 600 contracts of one day and price; each number is entered twice, the second time with a typo.
+    numbers = [f"HT{i * 7919 % 100_003:06d}{i:04d}" for i in range(300)]
+    rows = [(i, n, "one customer", 5.0, day) for i, n in enumerate(numbers)] + [(1000 + i, n[:3] + "X" + n[4:], "one customer", 5.0, day) for i, n in enumerate(numbers)]
+    rows += [(5000, None, None, None, None), (5001, None, None, None, None)]
+    keys = spark.createDataFrame(rows, "contract_id bigint, num string, name string, amt double, day date")
+    pairs = {tuple(r) for r in candidate_pairs(keys, most=8).collect()}
+    assert all((i, 1000 + i) in pairs for i in range(300))
+    assert {x for p in pairs for x in p} == {r[0] for r in rows[:-2]} and len(pairs) < 20 * len(rows)

@@ -1,9 +1,11 @@
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.operators.ordered import sequence_within_key
+from tablewarden.operators.asof import latest_earlier
+from tablewarden.operators.ordered import median_within_key, sequence_within_key
 
 
 def test_sequence_matches_brute_force_with_a_hot_key(spark):
@@ -54,3 +56,15 @@ def test_the_first_row_of_a_key_is_known_to_all_its_rows(spark):
     df = spark.createDataFrame(rows, "k int, i int, name string").repartition(5)
     got = sequence_within_key(df, ["k"], ["i"], first=["name"]).collect()
     assert len(got) == len(rows) and all(r._first_name == f"{r.k or 0}-1" for r in got)
+
+
+def test_medians_and_latest_earlier_rows_match_brute_force_with_a_hot_key(spark):
+    rng = random.Random(4)
+    left = [(i, "hot" if i % 5 else rng.choice(["a", "b", None]), rng.choice([None, *range(50)])) for i in range(900)]
+    right = sorted({(rng.choice(["hot", "a", None]), rng.randrange(50)) for _ in range(60)}, key=str)
+    df = spark.createDataFrame(left, "id int, k string, t int").repartition(6)
+    other = spark.createDataFrame([(k, t, f"{k}{t}") for k, t in right], "k string, u int, name string")
+    got = {r.id: r.name for r in latest_earlier(df, other, "k", "id", "t", "u").collect()}
+    assert got == {i: max(((u, f"{k}{u}") for key, u in right if key == k and k and t is not None and u <= t), default=(0, None))[1] for i, k, t in left}
+    medians = {r.k: r.median for r in median_within_key(df, "k", "t", "id").collect()}
+    assert medians == {k: statistics.median([t for _, key, t in left if key == k and t is not None]) for k in {k for _, k, _ in left}}

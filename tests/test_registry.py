@@ -1,6 +1,6 @@
 import datetime as dt
 
-from tablewarden.plans.registry import rule_history, tables_read, validate_rules
+from tablewarden.plans.registry import preview_changes, rule_history, tables_read, validate_rules
 from tablewarden.sources.schemas import CHECK_RULES, CHECK_STATUS, MANAGE_CONTRACT, RECEIPT_BASE, REPORT_STATUS, RULE_CHANGES
 
 T0 = dt.datetime(2021, 1, 1)
@@ -53,3 +53,21 @@ def test_history_versions_and_intervals(spark):
         (1, 1, "q1", T0, t[1]), (1, 2, "q2", t[1], t[2]), (1, 3, "q3", t[3], None),
         (2, 1, "z", t[4], t[4]), (2, 2, "z2", t[4], None),
     ]
+
+
+def test_lineage_follows_the_scope_of_with_names(spark):
+    assert tables_read(spark, "WITH receipt_base AS (SELECT * FROM receipt_base WHERE amount > 0) SELECT * FROM receipt_base") == ["receipt_base"]
+    assert tables_read(spark, "WITH a AS (SELECT * FROM t), b AS (SELECT * FROM a) SELECT * FROM b WHERE x IN (SELECT y FROM a JOIN u)") == ["t", "u"]
+    assert tables_read(spark, "SELECT * FROM (WITH a AS (SELECT 1) SELECT * FROM a) JOIN a") == ["a"]
+    assert tables_read(spark, "SELECT (SELECT max(x) FROM Other.T) FROM s WHERE EXISTS (SELECT * FROM v)") == ["other.t", "s", "v"]
+
+
+def test_preview_runs_both_forms_of_changed_rules_only(spark):
+    tables = {"t": spark.createDataFrame([(1, None), (2, ""), (3, "x")], "a int, b string")}
+    fields = "rule_id bigint, table_name string, check_type string, column_name string, sql_code string"
+    old = spark.createDataFrame([
+        (1, "t", "NOT_NULL", "a", None), (2, "t", "SQL", None, "SELECT * FROM t WHERE a > 1"), (3, "t", "NOT_NULL", "b", None), (4, "t", "UNIQUE", "b", None)], fields)
+    new = spark.createDataFrame([
+        (1, "t", "NOT_NULL", "b", None), (2, "t", "SQL", None, "SELECT 1/0 FROM t"), (3, "t", "NOT_NULL", "b", None), (5, "T", "NOT_NULL", "A", None)], fields)
+    got = {tuple(r) for r in preview_changes(old, new, tables).collect()}
+    assert got == {(1, "PASS", 0, "FAIL", 2), (2, "FAIL", 2, "ERROR", None), (4, "ERROR", None, None, None), (5, None, None, "PASS", 0)}
