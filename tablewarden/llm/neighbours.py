@@ -10,8 +10,11 @@ all beams are widened.  Links are confirmed by cosine in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +22,14 @@ from tablewarden.operators.components import components_of_links
 from tablewarden.session import ensure_checkpoint_dir
 
 SIMILAR = 0.95
-#: Least number of shards, and the vectors that one shard and one block of queries hold at most on average.
-SHARDS, SHARD_ROWS, BLOCK_ROWS = 8, 200_000, 16_384
+#: Bytes of vectors in a shard, and the least queries that are worth a copy of its graph.
+SHARD_BYTES, BLOCK_ROWS = 16 << 20, 8192
+#: Copies of graphs for each core, at most.
+COPIES = 4
 #: Links of a node (twice as many on the lowest level), and beams while building and searching.
 LINKS, BUILD_BEAM, BEAM = 12, 48, 32
-#: Queries of a block that are searched exactly, and the share of their links that must be found.
-AUDITED, RECALL = 64, 0.995
+#: Queries of a batch that are searched exactly, and the share of links that must be found: of all, and on average for a query.
+AUDITED, RECALL, MEAN_RECALL = 64, 0.995, 0.98
 #: Queries searched at once, and nodes that each expands at once.
 _TOGETHER, _EXPAND = 256, 4
 
@@ -33,13 +38,13 @@ class Graph:
     """Small-world graph of unit vectors."""
 
     def __init__(self, vectors: np.ndarray, seed: int = 5):
-        self.vectors = vectors.astype(np.float32)
         n = len(vectors)
         level = np.floor(-np.log(np.random.default_rng(seed).random(n)) / np.log(LINKS)).astype(int)
         self.order = np.argsort(-level, kind="stable")  # upper levels first, so that a level is a prefix
         self.sizes = [int((level >= k).sum()) for k in range(int(level.max(initial=0)) + 1)]
         self.links = [np.full((size, LINKS * (2 if k == 0 else 1)), -1, np.int32) for k, size in enumerate(self.sizes)]
-        self.ranked = self.vectors[self.order]
+        self.ranked = vectors[self.order].astype(np.float32)
+        self.marks = None
         done = min(n, 1)
         while done < n:
             stop = min(n, done + max(16, min(1024, done // 2)))
@@ -105,20 +110,28 @@ class Graph:
             ids[a : a + _TOGETHER], sims[a : a + _TOGETHER] = found, near
         return ids, sims
 
+    def _marks(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """Marks of visited nodes, kept for all searches: a node is visited if it has the number of this search."""
+        if self.marks is None or self.marks[2] == 255:
+            shape = (_TOGETHER, len(self.ranked) + 1)
+            self.marks = (np.zeros(shape, np.uint8), np.zeros(shape, np.int16), 0)
+        self.marks = (*self.marks[:2], self.marks[2] + 1)
+        return self.marks
+
     def _beam(self, queries: np.ndarray, entry: np.ndarray, beam: int, k: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Best ``beam`` nodes of a level that the search reaches from ``entry``."""
         q = len(queries)
         rows = np.arange(q)[:, None]
-        seen, claim = np.zeros((q, size + 1), bool), np.zeros((q, size + 1), np.int32)
-        seen[:, -1] = True
+        seen, claim, now = self._marks()
+        seen[:, size] = now
         ids, sims = np.full((q, beam), -1), np.full((q, beam), -2, np.float32)
         open_ = np.zeros((q, beam), bool)
         new = entry
         while True:
             new = np.where((new >= 0) & (new < size), new, size)
             claim[rows, new] = np.arange(new.shape[1])
-            fresh = ~seen[rows, new] & (claim[rows, new] == np.arange(new.shape[1]))
-            seen[rows, new] = True
+            fresh = (seen[rows, new] != now) & (claim[rows, new] == np.arange(new.shape[1]))
+            seen[rows, new] = now
             near = np.full(new.shape, -2, np.float32)
             at, column = np.nonzero(fresh)
             near[at, column] = np.einsum("nd,nd->n", self.ranked[new[at, column]], queries[at])
@@ -156,15 +169,15 @@ class Graph:
                 nodes.append(found)
                 waiting, width = waiting[full], min(4 * width, n)
             row, node = np.concatenate(rows), np.concatenate(nodes)
+            share = np.bincount(row, minlength=len(queries))[audit][exact.any(1)] / exact.sum(1)[exact.any(1)]
             audited = np.isin(row, audit).sum()
-            if beam >= n or audited >= RECALL * exact.sum():
+            if beam >= n or audited >= RECALL * exact.sum() and share.sum() >= MEAN_RECALL * len(share):
                 return row, self.order[node]
             beam *= 2
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    lists = column.combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    lists = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
@@ -177,22 +190,37 @@ def _build(table: pa.Table) -> pa.Table:
     import pickle
 
     table = table.sort_by("node")
-    vectors = _matrix(table["embedding"])
-    graph = Graph(_unit(vectors))
-    content = pickle.dumps((table["node"].to_numpy(), table["copies"].to_numpy(), vectors, graph))
+    unit = _unit(_matrix(table["embedding"]))
+    graph = Graph(unit)
+    graph.ranked = graph.marks = None  # made again where the graph is used
+    content = pickle.dumps((table["node"].to_numpy(), table["copies"].to_numpy(), unit, graph))
     return pa.table({"shard": table["shard"][:1], "graph": pa.array([content], pa.large_binary()).cast(pa.binary())})
 
 
-def _query(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Links of a block of queries with a shard: their number by query, and links enough to connect the same nodes."""
+def _search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of queries with the graph of the shard that comes before them."""
     import pickle
 
-    empty = {"node": pa.array([], pa.int64()), "n_links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())}
-    if not left.num_rows or not right.num_rows:
-        return pa.table(empty)
-    nodes, copies, vectors, graph = pickle.loads(right["graph"][0].as_py())
-    own, queries = left["node"].to_numpy(), _matrix(left["embedding"])
-    unit, others = _unit(queries), _unit(vectors)
+    name, shard = None, ()
+    for batch in batches:
+        # A batch can hold the end of one shard's queries and the beginning of another's.
+        graphs = np.flatnonzero(batch.column("graph").is_valid().to_numpy(zero_copy_only=False)).tolist()
+        cuts = sorted({0, *graphs, batch.num_rows})
+        for a, b in zip(cuts, cuts[1:]):
+            part = batch.slice(a, b - a)
+            if a in graphs:
+                name, shard = part.column("name")[0], pickle.loads(part.column("graph")[0].as_buffer())
+                shard[3].ranked = shard[2][shard[3].order].astype(np.float32)
+                part = part.slice(1)
+            # A shard without vectors has no graph.
+            part = part.filter(pc.equal(part.column("name"), name)) if name else part.slice(0, 0)
+            if part.num_rows:
+                yield _links(part.column("node").to_numpy(), _matrix(part.column("embedding")), *shard)
+
+
+def _links(own: np.ndarray, queries: np.ndarray, nodes: np.ndarray, copies: np.ndarray, others: np.ndarray, graph: Graph) -> pa.RecordBatch:
+    """Number of links by query, and links enough to connect the same nodes."""
+    unit = _unit(queries)
     row, at = graph.links_of(unit, SIMILAR - 1e-5)
     sure = np.concatenate([np.einsum("nd,nd->n", unit[row[i : i + 65536]], others[at[i : i + 65536]]) >= SIMILAR for i in range(0, len(row), 65536)] or [np.zeros(0, bool)])
     sure &= own[row] != nodes[at]
@@ -211,9 +239,9 @@ def _query(left: pa.Table, right: pa.Table) -> pa.Table:
             break
         label = least
     linked = np.flatnonzero(counts)
-    return pa.table({
-        "node": np.concatenate([own[linked], names]),
-        "n_links": np.concatenate([counts[linked], np.zeros(len(names), np.int64)]),
+    return pa.RecordBatch.from_pydict({
+        "node": pa.array(np.concatenate([own[linked], names])),
+        "n_links": pa.array(np.concatenate([counts[linked], np.zeros(len(names), np.int64)])),
         "other": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(names[label], pa.int64())]),
     })
 
@@ -231,15 +259,18 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     sound = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(values, lambda x: x != 0), F.lit(False))
     keyed = vectors.select("vec_id", F.when(sound, values).alias("embedding")).withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding"))).checkpoint()
     nodes = keyed.where("node IS NOT NULL").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_id")).withColumn("size", F.size("embedding")).checkpoint()
-    total = nodes.count()
-    shards, blocks = max(SHARDS, -(-total // SHARD_ROWS)), max(1, -(-total // BLOCK_ROWS))
+    total, size = nodes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shards = max(1, -(-8 * size // SHARD_BYTES))
+    # Every query visits every shard; a shard's queries are dealt to several tasks while there are cores for them.
+    blocks = max(1, min(-(-total // BLOCK_ROWS), COPIES * vectors.sparkSession.sparkContext.defaultParallelism // shards))
 
     dealt = nodes.withColumn("shard", F.struct("size", F.pmod(F.xxhash64("node"), F.lit(shards)).alias("at")))
-    graphs = dealt.select("shard", "node", "copies", "embedding").groupBy("shard").applyInArrow(_build, "shard struct<size: int, at: bigint>, graph binary").checkpoint()
-    asked = nodes.select("node", "embedding", F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("at"), "size")
-    asked = asked.select("node", "embedding", "block", F.struct("size", F.col("at").cast("long").alias("at")).alias("shard"))
-    copied = graphs.select("graph", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-    found = asked.groupBy("shard", "block").cogroup(copied.groupBy("shard", "block")).applyInArrow(_query, "node long, n_links long, other long").checkpoint()
+    graphs = dealt.select("shard", "node", "copies", "embedding").repartition(4 * shards, "shard").groupBy("shard").applyInArrow(_build, "shard struct<size: int, at: bigint>, graph binary").checkpoint()
+    copied = graphs.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "graph")
+    asked = nodes.select("node", "embedding", "size", F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("at"))
+    rows = copied.unionByName(asked.select(F.struct("size", "at").alias("shard"), "block", "node", "embedding"), allowMissingColumns=True)
+    met = rows.repartition(shards * blocks, "shard", "block").sortWithinPartitions("shard", "block", F.col("graph").isNull()).select(F.xxhash64("shard", "block").alias("name"), "graph", "node", "embedding")
+    found = met.mapInArrow(_search_all, "node long, n_links long, other long").checkpoint()
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n"))
     components = components_of_links(found.where("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
