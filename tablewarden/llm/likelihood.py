@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewarden.llm.words import Words, fold, sliced, sums, words_of
-from tablewarden.session import ensure_checkpoint_dir
+from tablewarden.llm.words import Words, fold, sliced, small_batches, sums, words_of
+from tablewarden.session import ensure_checkpoint_dir, fresh_dir
 
 #: Bytes of context; with the predicted byte they fit into a long.
 ORDER = 5
 #: Text in a chunk.
 CHUNK_BYTES = 48 << 20
+#: Slices whose words and grams wait to be counted together.
+_WAITING = 16
 #: What ends a word and a text.  No word holds these bytes.
 _SPACE, _END = 32, 10
 _WORD, _GRAM = 0, 1
@@ -62,10 +64,13 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and grams of each chunk with their counts in training documents."""
+    """Distinct words and grams of each chunk with their counts in training documents; chunks come one after the other."""
     found: dict[tuple[int, int], tuple[list, list]] = {}
     for batch in batches:
         for chunk in np.unique(batch.column("chunk").to_numpy()).tolist():
+            if found and (chunk, _WORD) not in found:
+                yield from _entries(found)
+                found.clear()
             own = batch.filter(pa.array(batch.column("chunk").to_numpy() == chunk))
             for part in sliced(own):
                 words = words_of(part.column("text"))
@@ -81,9 +86,15 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     held = found.setdefault((chunk, kind), ([], []))
                     held[0].extend(map(np.asarray, keys))
                     held[1].extend(map(np.asarray, n))
-                    if len(held[0]) > 16:
+                    if len(held[0]) > 2 * _WAITING:
                         merged = _merged(*held)
                         held[0][:], held[1][:] = [merged[0]], [merged[1]]
+    yield from _entries(found)
+    found.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _entries(found: dict[tuple[int, int], tuple[list, list]]) -> Iterator[pa.RecordBatch]:
     for (chunk, kind), held in found.items():
         keys, counts = _merged(*held)
         for a in range(0, len(keys), 100_000):
@@ -138,7 +149,7 @@ def _score(docs: pa.Table, entries: pa.Table) -> pa.Table:
         tables += [key[own], value[own]]
     word_keys, word_counts, gram_keys, gram_values = tables
     out = []
-    for batch in docs.combine_chunks().to_batches():
+    for batch in docs.to_batches():
         for part in sliced(batch):
             words = words_of(part.column("text"))
             counts = _lookup(word_keys, word_counts, words.hashes.view(np.int64))
@@ -165,10 +176,14 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    small_batches(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(spark.sparkContext.defaultParallelism, -(-size // CHUNK_BYTES))
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
-    held = dealt.repartition(chunks, "chunk").mapInArrow(_gather, "chunk long, kind int, key long, n long").checkpoint()
+    # A written table keeps the sorted keys in a fraction of a checkpoint's room.
+    path = fresh_dir(spark, "grams")
+    dealt.repartition(chunks, "chunk").sortWithinPartitions("chunk").mapInArrow(_gather, "chunk long, kind int, key long, n long").write.parquet(path)
+    held = spark.read.parquet(path)
     totals = held.groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
     words = totals.where(f"kind = {_WORD}")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()

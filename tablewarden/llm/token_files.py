@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewarden.llm.words import sliced
+from tablewarden.llm.words import sliced, small_batches
 from tablewarden.session import fresh_dir
 
 #: Ids in a block, and from how many on a chunk is closed.
@@ -119,6 +119,7 @@ def write_ids(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID)
     first, rows that repeat one stay apart.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     with open(vocabulary, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
     schema = spark.createDataFrame([], _CHUNK).schema

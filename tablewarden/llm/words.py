@@ -14,14 +14,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Text handled at once; bounds a task's numpy arrays (a longer text is handled alone).
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+
+#: Rows of texts that Python gets at once.
+BATCH_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -131,6 +134,16 @@ def sliced(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
         yield batch.slice(a, b - a)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand at most BATCH_ROWS rows to Python at once.
+
+    By default it hands over 10,000, which can be too many texts for a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], list], keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the columns of ``schema`` that ``compute`` makes from its texts.
 
@@ -138,6 +151,7 @@ def text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], lis
     name of a new column is replaced.  Texts reach ``compute`` in slices, so that a
     task's memory doesn't depend on the number or length of its documents.
     """
+    small_batches(docs.sparkSession)
     new = StructType.fromDDL(schema)
     added = {f.name.lower() for f in new}
     kept = [f for f in docs.schema if f.name.lower() not in added and (keep is None or f.name in keep)]
@@ -147,6 +161,8 @@ def text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], lis
             for part in sliced(batch, "_text"):
                 made = compute(part.column("_text"))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, made)], [*(f.name for f in kept), *new.names])
+        # The worker stays for other tasks, but needn't keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(*[docs[f.name] for f in kept], docs["text"].alias("_text"))
     return rows.mapInArrow(run, StructType([*kept, *new]))
