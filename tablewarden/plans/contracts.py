@@ -137,16 +137,17 @@ def normalized_number(c: str = "contract_no"):
 
 
 def number_duplicates(contracts: DataFrame) -> DataFrame:
-    """Normalized contract numbers held by two or more contracts."""
-    return (
-        contracts.where(F.col("contract_no").isNotNull())
-        .groupBy(normalized_number().alias("contract_no_norm"))
-        .agg(
-            F.count_distinct("contract_id").alias("contracts"),
-            F.sort_array(F.collect_set("contract_id")).alias("contract_ids"),
-            F.count_distinct("contract_no").alias("variants"),
-        )
-        .where(F.col("contracts") >= 2)
+    """Normalized contract numbers held by two or more contracts.
+
+    Shared numbers are found by their smallest and greatest contract first, so
+    that ids are only collected for those.
+    """
+    numbered = contracts.where(F.col("contract_no").isNotNull()).select(normalized_number().alias("contract_no_norm"), "contract_id", "contract_no")
+    shared = numbered.groupBy("contract_no_norm").agg(F.min("contract_id").alias("lo"), F.max("contract_id").alias("hi")).where("lo != hi")
+    return numbered.join(shared, "contract_no_norm", "left_semi").groupBy("contract_no_norm").agg(
+        F.count_distinct("contract_id").alias("contracts"),
+        F.sort_array(F.collect_set("contract_id")).alias("contract_ids"),
+        F.count_distinct("contract_no").alias("variants"),
     )
 
 
