@@ -7,7 +7,8 @@ tree ends as a star around its smallest node.  Path lengths shrink by a factor
 each time, so the number of rounds grows with the logarithm of the longest chain.
 
 Each step is an aggregation with a map-side part and a join that adaptive
-execution can broadcast or split.  Links are checkpointed to the shared folder
+execution can broadcast or split.  A graph of fewer than ``2 * TASK_LINKS`` links is
+read as one partition, which needs no shuffle at all.  Links are checkpointed to the shared folder
 after each round, which bounds the lineage and survives lost executors.
 """
 
@@ -22,16 +23,21 @@ from tablewarden.session import ensure_checkpoint_dir
 TASK_LINKS = 1_000_000
 
 
+def _each(links: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """A row ``(a, b)`` for each of ``pairs`` of columns; unlike a union, this keeps the partitions of ``links``."""
+    ends = F.explode(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
+    return links.select(ends.alias("_ends")).select("_ends.*")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = _each(links, ("a", "b"), ("b", "a"))
     smallest = both.groupBy("a").agg(F.min("b").alias("m"))
     return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(smallest.select("a", F.col("m").alias("b"))).distinct()
+    return _each(links.join(smallest, "a"), ("b", "m"), ("a", "m")).where("a != b").distinct()
 
 
 def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
