@@ -152,9 +152,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; all without words stay."""
-    groups = near_duplicate_groups(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("n_shingles").alias("_n"))
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), docs["doc_id"].alias("_doc"), F.xxhash64(docs["text"]).alias("_text"))
-    joined = keyed.join(groups, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")))
+    # Hashes are never null, so rows are joined and counted in the same partitions and move only once.
+    groups = near_duplicate_groups(docs).where("kept").groupBy(F.xxhash64("doc_id").alias("_doc"), F.col("text_key").alias("_text")).agg(F.max("n_shingles").alias("_n"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.xxhash64(docs["doc_id"]).alias("_doc"), F.xxhash64(docs["text"]).alias("_text"))
+    joined = keyed.join(groups, ["_doc", "_text"])
     first = F.row_number().over(Window.partitionBy("_doc", "_text").orderBy(F.lit(1)))
     return joined.withColumn("_first", first).where("_first = 1 OR _n = 0").select("_row.*")
 
