@@ -142,6 +142,46 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert {(r.doc_id, r.copy, r.taken) for r in order} == {(r.doc_id, r.copy, r.taken) for r in again}
 
 
+def test_mix_equals_a_plain_queue(spark):
+    # Made-up texts; one source fills up, one has no name, and some rows have no text.
+    names = ["a"] * 30 + ["b", "c", "c", "d"] + [None] * 6
+    rows = [(i, None if i % 17 == 0 else "w " * (1 + i * i % 23), names[i % len(names)]) for i in range(900)]
+    order = mixing.mix_order(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    size = {i: len((text or "").split()) for i, text, _ in rows}
+    sources = ["a", "b", "c", "d", None]
+    whole = {s: sum(size[i] for i, _, source in rows if source == s) for s in sources}
+    weight = dict(zip(sources, (3, 1, 2, 3, 1)))
+    budget, target, open_sources = 1.5 * sum(whole.values()), {}, set(sources)
+    while open_sources:
+        level = (budget - sum(target.values())) / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if 2 * whole[s] <= weight[s] * level}
+        target |= {s: 2 * whole[s] if full else weight[s] * level for s in full or open_sources}
+        open_sources -= full or open_sources
+    keys = {r.doc_id: r.key for r in order}
+    queue = []
+    for lane, s in enumerate(sources):
+        served = 0
+        for copy in range(2):
+            for i in sorted((i for i, _, source in rows if source == s), key=keys.get):
+                served += size[i]
+                queue.append((served / weight[s], lane, copy, keys[i], i))
+    total, taken = 0, set()
+    for _, _, copy, _, i in sorted(queue):
+        total += size[i]
+        if total <= budget:
+            taken.add((i, copy))
+    assert {(r.doc_id, r.copy) for r in order if r.taken} == taken and len(order) == 2 * len(rows)
+    assert {r.source: r.target for r in order} == pytest.approx(target)
+
+
+def test_languages_of_unseen_documents_are_told(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    truth = spark.read.parquet(f"{root}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
+    found = language.document_languages(spark, root).where("held_out AND lang_pred != 'und'").join(truth, "doc_id").collect()
+    right = sum(r.lang == r.lang_pred for r in found)
+    assert len(found) > 100 and right >= 0.95 * len(found), (right, len(found))
+
+
 def test_small_world_links_match_exact_search(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(300, 16))
