@@ -66,15 +66,9 @@ def _nfc_trim_udf():
     """
 
     def conform(s: pd.Series) -> pd.Series:
-        import unicodedata
-
-        def one(value):
-            if value is None:
-                return None
-            out = unicodedata.normalize("NFC", value.strip()).strip()
-            return out or None
-
-        return s.map(one, na_action="ignore").astype(object).where(s.notna(), None)
+        # Normalizing can bring white space to an end, so it is stripped again.
+        found = s.astype(object).str.strip().str.normalize("NFC").str.strip()
+        return found.where(found.notna() & (found != ""), None)
 
     return pandas_udf(conform, T.StringType())
 
