@@ -127,6 +127,15 @@ def test_shared_passages_cover_all_that_earlier_documents_hold(spark):
         assert _tokens(rows[r.doc_id])[r.start_word : r.end_word] == _tokens(rows[r.other_doc_id])[r.other_start : r.other_start + size]
 
 
+def test_repeated_words_make_few_passages(spark):
+    # Made-up texts of one word or a short phrase, over and over.
+    rows = [(1, "x " * 30_000), (2, "x " * 80_000), (3, "a b c " * 20_000), (4, "b c a " * 20_000), (5, "x " * 49)]
+    found = suffixes.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {(2, 1), (4, 3)} and len(found) <= 6
+    covered = {i: {k for r in found if r.doc_id == i for k in range(r.start_word, r.end_word)} for i in (2, 4)}
+    assert (len(covered[2]), len(covered[4])) == (80_000, 60_000)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 9)), ["big", "mid", "tiny"][0 if i % 20 else 1 + i % 40 // 20]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
