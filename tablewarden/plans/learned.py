@@ -12,7 +12,9 @@
   regression is trained on pairs Spark derives from the table: each contract
   against a copy of itself with typos in name, number and amount (matches)
   and against its neighbours in sorted order (non-matches); its accuracy is
-  measured on held-out pairs.
+  measured on held-out pairs.  Its joins are merge joins: both sides grow with
+  the table, and Spark's size estimates miss rows that ``explode`` adds, so it
+  would broadcast more than a driver holds.
 """
 
 from __future__ import annotations
@@ -127,20 +129,27 @@ def candidate_pairs(keys: DataFrame, most: int = GROUP) -> DataFrame:
     pairs = []
     for level in range(3):
         rows = rows.checkpoint()
-        sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").hint("merge")
         small = rows.select("key", "contract_id").join(sizes.where(F.col("members") <= most), "key")
-        pairs.append(small.select("key", F.col("contract_id").alias("a")).join(small.select("key", F.col("contract_id").alias("b")), "key").where("a < b").select("a", "b"))
+        groups = small.groupBy("key").agg(F.sort_array(F.collect_list("contract_id")).alias("ids"))
+        pairs.append(groups.select(F.explode(_pairs_of("ids")).alias("pair")).select("pair.*").where("a < b"))
         rows = rows.join(sizes.where(F.col("members") > most).select("key"), "key")
         if level < 2:
             further = F.filter(F.transform("parts", _with("key")), lambda x: x.isNotNull())
             rows = rows.select("contract_id", "num", "name", "parts", F.explode(F.array_distinct(further)).alias("key"))
     for order in ("num", "name"):
         placed = sequence_within_key(rows.select("key", "contract_id", order), ["key"], [order, "contract_id"], lag=["contract_id"], first=["contract_id"])
-        for other in ("_lag_contract_id", "_first_contract_id"):
-            pairs.append(placed.where(F.col(other) != F.col("contract_id")).select(F.least("contract_id", other).alias("a"), F.greatest("contract_id", other).alias("b")))
+        others = placed.select("contract_id", F.explode(F.array("_lag_contract_id", "_first_contract_id")).alias("other")).where("other != contract_id")
+        pairs.append(others.select(F.least("contract_id", "other").alias("a"), F.greatest("contract_id", "other").alias("b")))
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 
+def _pairs_of(ids: str) -> Column:
+    """All pairs ``(a, b)`` of an array's members, ``a`` before ``b``."""
+    later = lambda a, i: F.transform(F.slice(ids, i + 2, F.size(ids)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    return F.flatten(F.transform(ids, later))
+
+
 def _with(column: str):
     """Combine each hash of an array with ``column``; NULL stays."""
     return lambda h: F.when(h.isNotNull(), F.xxhash64(h, F.col(column)))
@@ -162,7 +171,7 @@ def neighbour_pairs(keys: DataFrame, width: int = 4) -> DataFrame:
             F.col("contract_id").alias("other"),
             F.explode(F.array(*[F.col("_pos") - k for k in range(1, width + 1)])).alias("_pos"),
         )
-        pairs.append(positioned.join(ahead, "_pos").select(
+        pairs.append(positioned.join(ahead.hint("merge"), "_pos").select(
             F.least("contract_id", "other").alias("a"), F.greatest("contract_id", "other").alias("b")
         ))
     return reduce(DataFrame.unionByName, pairs).distinct()
@@ -175,8 +184,8 @@ def _similarity(x: str, y: str):
 
 def pair_features(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Similarity features of ``pairs`` (``a, b``); ``left`` and ``right`` carry the matching keys of ``a`` and ``b``."""
-    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
-    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
+    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns]).hint("merge")
+    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns]).hint("merge")
     return pairs.join(l, F.col("a") == F.col("l_contract_id")).join(r, F.col("b") == F.col("r_contract_id")).select(
         F.col("l_contract_id").alias("contract_id_a"), F.col("r_contract_id").alias("contract_id_b"),
         F.coalesce(_similarity("l_num", "r_num"), F.lit(0.0)).alias("number_sim"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewarden.plans import contracts, receipts
+from tablewarden.plans import contracts, learned, receipts
 from tablewarden.plans.common import read
 
 
@@ -38,6 +38,15 @@ def test_scans_read_only_the_needed_receipt_columns(spark, small, build, unread)
     assert not any(c in scan for c in unread)
 
 
+def test_duplicate_matching_broadcasts_no_part_of_the_contracts(spark, small):
+    keys = learned.matching_keys(read(spark, small, "manage_contract"))
+    neighbours = learned.neighbour_pairs(keys)
+    for df in (neighbours, learned.candidate_pairs(keys), learned.pair_features(neighbours, keys, keys)):
+        joins = [line for line in _plan(df) if "Join" in line]
+        # Summaries of chunks have a row for each partition or key.
+        assert joins and not [line for line in joins if "BroadcastHashJoin" in line and "_k_chunk" not in line]
+
+
 def test_gate_lists_the_broken_rules_of_each_receipt(spark):
     rules = spark.createDataFrame([
         (5, "Receipt_Base", "NOT_NULL", "AMOUNT"), (3, "receipt_base", "NOT_NULL", "currency"), (4, "receipt_base", "NOT_NULL", "currency"),
