@@ -12,8 +12,11 @@ each document, and ``index`` with the place of each chunk in the sequence of all
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +33,18 @@ BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 18
 LEVEL = 3
 #: Words whose ids a task remembers; beyond that it starts afresh.
 REMEMBERED = 1_000_000
+#: Marks that can end a word.
+MARKS = string.punctuation.encode()
+#: The first character after the Latin letters.
+LATIN = 0x250
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
 _PLANES = "array<struct<n: int, planes: array<binary>>>"
 _CHUNK = f"shard int, chunk int, doc_ids array<bigint>, sizes array<int>, n_ids bigint, blocks {_PLANES}"
 
 
-#: Ids by word of the job that this Python worker serves; later tasks go on with them.
-_known: dict[str, dict[bytes, bytes]] = {}
-
-
+# A Python worker keeps the encoder and the words it knows for later tasks of the same run.
+@lru_cache(maxsize=1)
 def word_encoder(vocabulary: str, run: str = "") -> Callable[[str], bytes]:
     """Encode texts with a tokenizer that drops white space and splits words before marks.
 
@@ -54,45 +59,69 @@ def word_encoder(vocabulary: str, run: str = "") -> Callable[[str], bytes]:
     special = [t.content.lower().encode("utf-8") for t in tokenizer.get_added_tokens_decoder().values()]
     ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     ends_word[[i for t, i in tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
-    if run not in _known:
-        _known.clear()
-        _known[run] = {}
-    known = _known[run]
-
-    def ids_of(words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8") for w in words]
-        # A word of letters has one id that ends a word, so many of them can be encoded as one text.
-        plain = [i for i, t in enumerate(texts) if t.isalpha()]
-        ids = np.array([x for e in tokenizer.encode_batch_fast([" ".join(texts[i] for i in plain)], add_special_tokens=False) for x in e.ids], "<u4")
-        stops = 4 * (np.flatnonzero(ends_word[ids]) + 1)
-        if len(stops) != len(plain):
-            plain, stops = [], []
-        out: list[bytes] = [b""] * len(texts)
-        data, cuts = ids.tobytes(), [0, *map(int, stops)]
-        for i, a, b in zip(plain, cuts, cuts[1:]):
-            out[i] = data[a:b]
-        others = [i for i, t in enumerate(texts) if not plain or not t.isalpha()]
-        for i, e in zip(others, tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
-            out[i] = np.array(e.ids, "<u4").tobytes()
-        return out
-
-    one_case = ids_of([b"AZ"]) == ids_of([b"az"])
-    marks = dict(zip((b".", b","), ids_of([b".", b","])))
-    marks = marks if ids_of([b"az.", b"az,"]) == [ids_of([b"az"])[0] + m for m in marks.values()] else {}
+    known: dict[bytes, bytes] = {}
+
+    # Small Latin letters need no normalizing, and white space alone separates words of them.
+    content = json.loads(vocabulary)
+    steps = (content.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    content |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *(s for s in steps if s["type"] == "ByteLevel")]}}
+    bare = Tokenizer.from_str(json.dumps(content))
+
+    def joined(by: Tokenizer, words: list[bytes]) -> list[bytes] | None:
+        """Ids of words of letters, encoded as one text: each has one id that ends a word."""
+        ids = np.array(by.encode_batch_fast([b" ".join(words).decode("utf-8")], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *stops], stops)] if len(stops) == len(words) else None
+
+    def alone(words: list[bytes]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)]
+
+    letters = ["a" + c + d for c in map(chr, range(97, LATIN)) if c.isalpha() and c == c.lower() for d in ("", "e")]
+    letters = [w.encode("utf-8") for w in letters]
+    simple = joined(bare, letters) == alone(letters)
+    one_case = alone([b"AZ"]) == alone([b"az"])
+    # Ids of the marks that can follow a word of letters, None if they change its ids.
+    marks: dict[bytes, bytes | None] = {}
+
+    def learn(new: set[bytes]) -> None:
+        """Look up the ids of ``new`` words."""
+        marked, plain, wide, others = [], set(), set(), []
+        for w in new:
+            stem = w.rstrip(MARKS)
+            text = stem.decode("utf-8")
+            if not text.isalpha():
+                others.append(w)
+                continue
+            mark = w[len(stem) :]
+            if mark not in marks:
+                word, after, both = alone([b"az", mark, b"az" + mark])
+                marks[mark] = after if both == word + after else None
+            if marks[mark] is None:
+                others.append(w)
+                continue
+            if mark:
+                marked.append((w, stem, marks[mark]))
+            if stem not in known:
+                small = simple and text == text.lower() and (text.isascii() or ord(max(text)) < LATIN)
+                (plain if small else wide).add(stem)
+        for by, some in ((bare, list(plain)), (tokenizer, list(wide))):
+            if some:
+                known.update(zip(some, joined(by, some) or alone(some)))
+        if others:
+            known.update(zip(others, alone(others)))
+        known.update([(w, known[stem] + after) for w, stem, after in marked])
 
     def encode(text: str) -> bytes:
         data = text.encode("utf-8")
         lowered = data.lower()
         words = (lowered if one_case and not any(s in lowered for s in special) else data).split()
-        if any(w not in known for w in words):
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = {w for w in words if w not in known}
-            # A letter before a full stop or comma ends a word, whose ids may be known.
-            marked = {w for w in new if w[-1:] in marks and w[-2:-1].isalpha()}
-            plain = [w for w in (new - marked) | {w[:-1] for w in marked} if w not in known]
-            known.update(zip(plain, ids_of(plain)))
-            known.update((w, known[w[:-1]] + marks[w[-1:]]) for w in marked)
+        if len(known) > REMEMBERED:
+            known.clear()
+            marks.clear()
+        new = {w for w in words if w not in known}
+        if new:
+            learn(new)
         return b"".join(map(known.__getitem__, words))
 
     return encode

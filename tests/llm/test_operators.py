@@ -297,6 +297,21 @@ def test_special_marks_keep_their_case(texts):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizers
+def test_marks_and_latin_letters_keep_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(f"{TOKENIZERS}/{token_files.VOCABULARY}", encoding="utf-8") as file:
+        content = file.read()
+    encode, tokenizer = token_files.word_encoder(content, "letters"), Tokenizer.from_str(content)
+    assert token_files.word_encoder(content, "letters") is encode
+    # Made-up words: letters inside and outside Latin, composed or not, before all kinds of marks.
+    stems = ["straße", "él", "e\u0301l", "ŉa", "ǆ", "ΣΑΣ", "İz", "漢字", "한글", "a1", "i'm", "don't", "ªº", "x" * 300, ""]
+    marks = ["", ".", ",", "%%%", ".***", "'", "'s", "!?", "\u0338", "…", "|>", "<|endoftext|>"]
+    for text in [" ".join(s + m for s in stems for m in marks), *(s + m for s in stems for m in marks)]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_long_parts_are_segmented_like_short_ones(monkeypatch):
     names = [b"a", b"b", b"ab", b"ba", b"aba", b"bab"]
     scores = np.array([-3.0, -3.1, -4.0, -3.9, -7.2, -5.0, *[-50.0] * 256])
