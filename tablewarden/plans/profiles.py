@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,26 +16,42 @@ from tablewarden.session import fresh_dir
 from tablewarden.sources.schemas import CHECKED_TABLES, DECLARED
 
 
+def column_values(df: DataFrame) -> DataFrame:
+    """Each distinct value of each column with its number of rows: ``position, value_0, value_1, ..., n``.
+
+    Each data type of the table has a value column, which is NULL in the rows of other types.
+    A task holds a short row for each distinct value, however many columns the table has.
+    """
+    types = list(dict.fromkeys(f.dataType for f in df.schema.fields))
+    cells = []
+    for i, f in enumerate(df.schema.fields):
+        cells += [F.lit(i), *[F.col(f"`{f.name}`") if t == f.dataType else F.lit(None).cast(t) for t in types]]
+    names = ["position", *[f"value_{k}" for k in range(len(types))]]
+    return df.select(F.stack(F.lit(len(df.columns)), *cells).alias(*names)).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+
+
 def column_profile(table: str, df: DataFrame) -> DataFrame:
     """One row per column: rows, missing, blank, NaN and exact distinct present values.
 
-    All columns of the table are profiled by one aggregate over one scan.
+    All columns of the table are profiled over one scan, from their distinct values.
     """
-    stats = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        text = isinstance(f.dataType, T.StringType)
-        floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        present = F.when(c != "", c) if text else c
-        stats.append(F.struct(
-            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(is_missing(c, text=text)).alias("null_count"),
-            (F.count_if(is_blank(c)) if text else F.lit(0).cast("bigint")).alias("blank_count"),
-            (F.count_if(F.isnan(c)) if floating else F.lit(0).cast("bigint")).alias("nan_count"),
-            F.count_distinct(present).alias("distinct_count"),
-        ).alias(f"s{i}"))
-    return df.agg(*stats).select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(stats))])).alias("s")).select("s.*")
+    values = column_values(df)
+    kinds = [(F.col(f.name), f.dataType) for f in values.schema.fields if f.name.startswith("value_")]
+    missing = reduce(Column.__and__, [is_missing(c, text=isinstance(t, T.StringType)) for c, t in kinds])
+    blank = reduce(Column.__or__, [is_blank(c) for c, t in kinds if isinstance(t, T.StringType)], F.lit(False))
+    nan = reduce(Column.__or__, [F.isnan(c) for c, t in kinds if isinstance(t, (T.DoubleType, T.FloatType))], F.lit(False))
+    counted = values.groupBy("position").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(missing, F.col("n"))).alias("null_count"),
+        F.sum(F.when(blank, F.col("n"))).alias("blank_count"),
+        F.sum(F.when(nan, F.col("n"))).alias("nan_count"),
+        F.count_if(~missing).alias("distinct_count"),
+    )
+    # A table without rows has no values, but its columns are listed, too.
+    columns = df.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(F.array(*map(F.lit, df.columns))).alias("position", "column_name"))
+    return columns.join(F.broadcast(counted), "position", "left").select(
+        F.lit(table).alias("table_name"), "column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in counted.columns[1:]]
+    )
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

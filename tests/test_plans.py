@@ -1,8 +1,11 @@
 """The plans keep hot contracts small before they meet a join."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from tablewarden.plans import contracts, learned, receipts
+from tablewarden.plans import contracts, learned, profiles, receipts
 from tablewarden.plans.common import read
 
 
@@ -47,6 +50,14 @@ def test_duplicate_matching_broadcasts_no_part_of_the_contracts(spark, small):
         assert joins and not [line for line in joins if "BroadcastHashJoin" in line and "_k_chunk" not in line]
 
 
+def test_profile_groups_rows_that_are_as_short_in_wide_tables(spark):
+    numbers = spark.range(5).select(*[(F.col("id") % k).alias(f"c{k}") for k in range(1, 13)])
+    lines = _plan(profiles.column_profile("numbers", numbers))
+    keys = [m[1].split(", ") for line in lines if (m := re.search(r"Aggregate\(keys=\[(.*?)\], functions", line))]
+    assert keys and max(map(len, keys)) == 2  # a position and a value
+    assert [r.distinct_count for r in profiles.column_profile("numbers", numbers).orderBy(F.expr("int(substr(column_name, 2))")).collect()] == [1, 2, 3, 4] + [5] * 8
+
+
 def test_gate_lists_the_broken_rules_of_each_receipt(spark):
     rules = spark.createDataFrame([
         (5, "Receipt_Base", "NOT_NULL", "AMOUNT"), (3, "receipt_base", "NOT_NULL", "currency"), (4, "receipt_base", "NOT_NULL", "currency"),

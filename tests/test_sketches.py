@@ -70,3 +70,15 @@ def test_sampled_missing_rates_are_close_on_a_large_table(spark):
     got = {r.column_name: r for r in sampled_missing_rates(df, 0.01, seed=11).collect()}
     assert abs(got["a"].missing_rate - 0.2) < 0.01 and abs(got["t"].missing_rate - 0.5) < 0.02
     assert 3000 < got["a"].sampled < 5000
+
+
+def test_profile_of_missing_blank_and_repeated_values(spark):
+    nan = float("nan")
+    rows = [(1, "a", 0.0, None), (1, "a", 0.0, None), (None, "", -0.0, None), (None, None, nan, None), (2, " ", nan, None), (2, "\u3000\t", None, None)]
+    df = spark.createDataFrame(rows, "`a.b` bigint, t string, d double, none string").repartition(3)
+
+    def counts(of):
+        return {r.column_name: tuple(r)[2:] for r in profiles.column_profile("odd", of).collect()}
+
+    assert counts(df) == {"a.b": (6, 2, 0, 0, 2), "t": (6, 2, 2, 0, 3), "d": (6, 1, 0, 2, 2), "none": (6, 6, 0, 0, 0)}
+    assert counts(df.where("false")) == dict.fromkeys(df.columns, (0, 0, 0, 0, 0))
