@@ -99,7 +99,7 @@ def _entries(found: dict[tuple[int, int], tuple[list, list]]) -> Iterator[pa.Rec
         keys, counts = _merged(*held)
         for a in range(0, len(keys), 100_000):
             part = keys[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), chunk, np.int64)), pa.array(np.full(len(part), kind, np.int32)), pa.array(part.astype(np.int64)), pa.array(counts[a : a + 100_000].astype(np.int64))], ["chunk", "kind", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), chunk, np.int32)), pa.array(np.full(len(part), kind, np.int32)), pa.array(part.astype(np.int64)), pa.array(counts[a : a + 100_000].astype(np.int64))], ["chunk", "kind", "key", "n"])
 
 
 def byte_probabilities(grams: DataFrame) -> DataFrame:
@@ -179,16 +179,18 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     small_batches(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(spark.sparkContext.defaultParallelism, -(-size // CHUNK_BYTES))
-    dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
+    dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
+    # A partition for each chunk: hashed chunks can share one, whose task then holds several.
+    dealt = dealt.repartitionById(chunks, "chunk")
     # A written table keeps the sorted keys in a fraction of a checkpoint's room.
     path = fresh_dir(spark, "grams")
-    dealt.repartition(chunks, "chunk").sortWithinPartitions("chunk").mapInArrow(_gather, "chunk long, kind int, key long, n long").write.parquet(path)
+    dealt.mapInArrow(_gather, "chunk int, kind int, key long, n long").write.parquet(path)
     held = spark.read.parquet(path)
     totals = held.groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
     words = totals.where(f"kind = {_WORD}")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     values = words.select("kind", "key", F.col("n").cast("double").alias("value")).union(byte_probabilities(totals.where(f"kind = {_GRAM}")).select(F.lit(_GRAM).alias("kind"), "key", "value"))
-    entries = held.select("chunk", "kind", "key").join(values, ["kind", "key"])
+    entries = held.select("chunk", "kind", "key").join(values, ["kind", "key"]).repartitionById(chunks, "chunk")
     scored = dealt.groupBy("chunk").cogroup(entries.groupBy("chunk")).applyInArrow(_score, "doc_id long, learned boolean, n_tokens long, n_known long, log_counts double, score double")
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))
     return scored.select("doc_id", "learned", "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

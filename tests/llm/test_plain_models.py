@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewarden.llm import likelihood, quality, toxicity
 
@@ -114,3 +115,17 @@ def test_toxicity_scores_equal_plain_sums_over_pairs(spark):
         own = sorted({place[b] for b in toxicity.term_buckets(pa.array([text], pa.string()))[0].tolist() if b in place})
         total = model.bias + sum(model.weights[a] for a in own) + sum(float(model.factors[a] @ model.factors[b]) for a, b in combinations(own, 2))
         assert got[i] == pytest.approx(1 / (1 + math.exp(-total)), abs=1e-9), text
+
+
+def test_each_chunk_of_texts_is_scored_alone_in_its_partition(spark, monkeypatch):
+    texts = [(i, f"made up text {i} " * 5) for i in range(300)] + [(None, None), (None, None), (7, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = likelihood.score_texts(docs, docs["doc_id"] % 2 == 0).collect()
+    monkeypatch.setattr(likelihood, "CHUNK_BYTES", sum(len(t or "") for _, t in texts) // 20 + 1)
+    scored = likelihood.score_texts(docs, docs["doc_id"] % 2 == 0)
+    assert len({r.p for r in scored.select(F.spark_partition_id().alias("p")).collect()}) == 20
+
+    def rounded(rows):
+        return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+
+    assert rounded(scored.collect()) == rounded(whole)
