@@ -50,14 +50,25 @@ def test_duplicate_matching_broadcasts_no_part_of_the_contracts(spark, small):
         assert joins and not [line for line in joins if "BroadcastHashJoin" in line and "_k_chunk" not in line]
 
 
+def _most_keys(df):
+    return max(len(m[1].split(", ")) for line in _plan(df) if (m := re.search(r"Aggregate\(keys=\[(.*?)\], functions", line)))
+
+
 def test_profile_groups_rows_that_are_as_short_in_wide_tables(spark):
     numbers = spark.range(5).select(*[(F.col("id") % k).alias(f"c{k}") for k in range(1, 13)])
-    lines = _plan(profiles.column_profile("numbers", numbers))
-    keys = [m[1].split(", ") for line in lines if (m := re.search(r"Aggregate\(keys=\[(.*?)\], functions", line))]
-    assert keys and max(map(len, keys)) == 2  # a position and a value
+    assert _most_keys(profiles.column_profile("numbers", numbers)) == 2  # a position and a value
     assert [r.distinct_count for r in profiles.column_profile("numbers", numbers).orderBy(F.expr("int(substr(column_name, 2))")).collect()] == [1, 2, 3, 4] + [5] * 8
 
 
+def test_appended_profile_groups_short_rows_and_keeps_one_copy(spark, scratch):
+    numbers = spark.range(5).select(*[(F.col("id") % k).alias(f"c{k}") for k in range(1, 13)])
+    for at in ("2024-02-01 08:30:15", "2024-02-02 08:30:15", "2024-02-01 08:30:15"):
+        appended = profiles.append_profile(profiles.column_profile("numbers", numbers), f"{scratch}/history", at)
+        assert _most_keys(appended) == 2
+    history = profiles.read_profile_history(spark, f"{scratch}/history").groupBy("profiled_at").agg(F.count("*").alias("n"), F.sum("distinct_count").alias("d"))
+    assert [(r.n, r.d) for r in history.collect()] == [(12, 50)] * 2
+
+
 def test_gate_lists_the_broken_rules_of_each_receipt(spark):
     rules = spark.createDataFrame([
         (5, "Receipt_Base", "NOT_NULL", "AMOUNT"), (3, "receipt_base", "NOT_NULL", "currency"), (4, "receipt_base", "NOT_NULL", "currency"),
